@@ -23,18 +23,24 @@ USABLE_USERS = ("select user_id, features as uf from user_vectors "
 USABLE_ITEMS = ("select item_id, features as itf from item_vectors "
                 "where features is not null and len(features) > 0")
 
-# Test rows of the hash split joined to the stored vectors.
-JAP_CTES = f"""
+# Valid ratings and the two sides of the hash split.
+SPLIT_CTES = f"""
 valid as ({VALID}),
 split as ({SPLIT.format(src="valid")}),
 train as (select * from split where side = 'train'),
-test as (select * from split where side = 'test'),
+test as (select * from split where side = 'test')
+"""
+
+# Test rows joined to the vectors in user_vectors and item_vectors.
+SCORE_CTES = f"""
 uv as ({USABLE_USERS}),
 iv as ({USABLE_ITEMS}),
-jap as (select t.user_id, t.item_id, t.rating, list_dot_product(uv.uf, iv.itf) as prediction
+jap as (select t.user_id, t.item_id, t.rating, list_sum(list_transform(list_zip(uv.uf, iv.itf), lambda x: x[1] * x[2])) as prediction
         from test t join uv using (user_id) join iv using (item_id))
 """
 
+JAP_CTES = SPLIT_CTES + "," + SCORE_CTES
+
 KS = "ks as (select range::int as k from range({lo}, {hi} + 1))"
 
 # Held-out per (user, k) from jap.
@@ -73,7 +79,7 @@ cand as (
   select cu.user_id, cat.item_id,
          coalesce(case when u.features is not null and len(u.features) > 0
                         and cat.features is not null and len(cat.features) > 0
-                       then list_dot_product(u.features, cat.features) end, 0.0) as prediction
+                       then list_sum(list_transform(list_zip(u.features, cat.features), lambda x: x[1] * x[2])) end, 0.0) as prediction
   from cu cross join cat
   left join user_vectors u on u.user_id = cu.user_id
   left join seen s on s.user_id = cu.user_id and s.item_id = cat.item_id

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankwise.operators.ranking import IDEAL_ORDER, PREDICTED_ORDER, k_range, rank_within_user
+from rankwise.operators.ranking import ideal_order, k_range, predicted_order, rank_within_user
 
 REPORT_COLUMNS = ["metric", "protocol", "k", "value"]
 REPORT_SCHEMA = "metric string, protocol string, k int, value double"
@@ -30,12 +30,14 @@ def _gains(positioned: Column) -> Column:
 
 
 def gain_lists(df: DataFrame, k_max: int, gain: str = "rating",
-               predicted_order: tuple[Column, ...] = PREDICTED_ORDER,
-               ideal_order: tuple[Column, ...] = IDEAL_ORDER) -> DataFrame:
+               pred_order: tuple[Column, ...] | None = None,
+               best_order: tuple[Column, ...] | None = None) -> DataFrame:
     """user_id, gains, ideal: each user's first ``k_max`` gains in predicted and in ideal order."""
-    pred = (rank_within_user(df, predicted_order, k_max, "_pos")
+    pred_order = pred_order or predicted_order()
+    best_order = best_order or ideal_order()
+    pred = (rank_within_user(df, pred_order, k_max, "_pos")
             .select("user_id", F.lit(0).alias("_kind"), "_pos", F.col(gain).alias("_gain")))
-    ideal = (rank_within_user(df, ideal_order, k_max, "_pos")
+    ideal = (rank_within_user(df, best_order, k_max, "_pos")
              .select("user_id", F.lit(1).alias("_kind"), "_pos", F.col(gain).alias("_gain")))
     entry = F.struct(F.col("_pos").alias("position"), F.col("_gain").alias("gain"))
     return (pred.unionByName(ideal).groupBy("user_id")

@@ -11,10 +11,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Predicted order: highest prediction first, lower item id on ties, then higher rating.
-PREDICTED_ORDER = (F.desc("prediction"), F.asc("item_id"), F.desc("rating"))
-# Ideal order: highest true rating first; ties are free, broken by item id for stability.
-IDEAL_ORDER = (F.desc("rating"), F.asc("item_id"), F.desc("prediction"))
+def predicted_order() -> tuple[Column, ...]:
+    """Highest prediction first, lower item id on ties, then higher rating."""
+    return (F.desc("prediction"), F.asc("item_id"), F.desc("rating"))
+
+
+def ideal_order() -> tuple[Column, ...]:
+    """Highest true rating first; ties are free, broken by item id for stability."""
+    return (F.desc("rating"), F.asc("item_id"), F.desc("prediction"))
 
 
 def check_k(k: int) -> int:
@@ -41,12 +45,12 @@ def rank_within_user(df: DataFrame, order: tuple[Column, ...], k: int | None,
 
 def top_k_by_prediction(labelled: DataFrame, k: int) -> DataFrame:
     """Each user's k highest-predicted rows (all of them when fewer), with ``position``."""
-    return rank_within_user(labelled, PREDICTED_ORDER, k)
+    return rank_within_user(labelled, predicted_order(), k)
 
 
 def ideal_top_k(labelled: DataFrame, k: int) -> DataFrame:
     """Each user's k highest-rated rows: the best possible ranking."""
-    return rank_within_user(labelled, IDEAL_ORDER, k)
+    return rank_within_user(labelled, ideal_order(), k)
 
 
 def flatten_supplied_lists(lists: DataFrame) -> DataFrame:

@@ -31,9 +31,6 @@ HELD_OUT_THRESHOLD = 4.0
 CATALOG_THRESHOLD = 3.5
 SUPPLIED_THRESHOLD = 3.5
 
-# Supplied ranking: prediction descending, item id ascending, then gain descending.
-SUPPLIED_ORDER = (F.desc("prediction"), F.asc("item_id"), F.desc("rating"))
-GAIN_ORDER = (F.desc("rating"), F.asc("item_id"), F.desc("prediction"))
 
 
 # ---------------------------------------------------------------- held-out
@@ -136,7 +133,8 @@ def supplied_per_user(scores: DataFrame, truth: DataFrame, k_min: int = 1, k_max
     """
     lo, hi = k_range(k_min, k_max)
     labelled = label_scores(usable_scores(scores).select("user_id", "item_id", "prediction"), truth)
-    lists = gain_lists(labelled, hi, "rating", SUPPLIED_ORDER, GAIN_ORDER)
+    # Supplied ranking: prediction descending, item id ascending, then gain descending.
+    lists = gain_lists(labelled, hi, "rating")
     return sweep_rows(lists, lo, hi, threshold, precision_over_k=True)
 
 

@@ -12,21 +12,22 @@ latest version of each pair across the change folders.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rankwise.operators.prepare import is_valid
 from rankwise.streaming import stream_path
 
-_KEY = F.struct(F.col("rated_at").isNotNull().alias("known"), F.col("rated_at").alias("t"),
-                F.col("rating").alias("r"))
+def _latest_key() -> Column:
+    return F.struct(F.col("rated_at").isNotNull().alias("known"), F.col("rated_at").alias("t"),
+                    F.col("rating").alias("r"))
 
 
 def latest_per_pair(stream: DataFrame) -> DataFrame:
     """Streaming aggregate of valid rows: user_id, item_id, best (known, t, r)."""
     return (stream.where(is_valid())
-            .groupBy("user_id", "item_id").agg(F.max(_KEY).alias("best")))
+            .groupBy("user_id", "item_id").agg(F.max(_latest_key()).alias("best")))
 
 
 def start_upsert(spark: SparkSession, source: str, schema, table_dir: str, checkpoint: str,
