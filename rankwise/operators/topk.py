@@ -38,9 +38,15 @@ from rankwise.session import default_parallelism
 # executors need numpy and pyarrow but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-USER_BLOCK_ROWS = 1024
-ITEM_BLOCK_ROWS = 4096
-CANDIDATE_BLOCK_ROWS = 256
+# Rows per block: they set how often factors are copied (items once per user
+# block, users once per item block), not task memory, which the chunk bounds.
+USER_BLOCK_ROWS = 8192
+ITEM_BLOCK_ROWS = 8192
+# Users scored at once inside a block: a (chunk x item block) score matrix.
+CHUNK_ROWS = 512
+# The pair generator emits every cell of a block, so its blocks stay small.
+CANDIDATE_USER_ROWS = 256
+CANDIDATE_ITEM_ROWS = 4096
 
 _RESULT_SCHEMA = "user_id bigint, item_id bigint, prediction double"
 _PAIR_SCHEMA = "user_id bigint, item_id bigint"
@@ -50,16 +56,22 @@ def _block(col: str, n: int):
     return F.pmod(F.xxhash64(F.col(col)), F.lit(n)).cast("int")
 
 
-def _rank(user_factors: DataFrame, item_factors: DataFrame) -> int:
-    """The common length of all usable vectors; differing lengths fail."""
-    lengths = (user_factors.where(usable("features")).select(F.size("features").alias("n"))
-               .unionByName(item_factors.where(usable("features")).select(F.size("features").alias("n")))
-               .agg(F.min("n").alias("lo"), F.max("n").alias("hi")).first())
-    if lengths["lo"] is None:
-        return 0
-    if lengths["lo"] != lengths["hi"]:
-        raise ValueError(f"factor vectors differ in length: {lengths['lo']} and {lengths['hi']}")
-    return int(lengths["lo"])
+def _profile(user_rows: DataFrame, item_rows: DataFrame) -> tuple[int, int, int]:
+    """(users, items, rank) in one pass; usable vectors of different lengths fail."""
+    n = F.when(usable("features"), F.size("features"))
+    stats = (user_rows.select(F.lit(0).alias("side"), n.alias("n"))
+             .unionByName(item_rows.select(F.lit(1).alias("side"), n.alias("n")))
+             .groupBy("side").agg(F.count(F.lit(1)).alias("rows"), F.min("n").alias("lo"),
+                                  F.max("n").alias("hi"))
+             .collect())
+    by_side = {r["side"]: r for r in stats}
+    rows = [by_side[s]["rows"] if s in by_side else 0 for s in (0, 1)]
+    bounds = [(r["lo"], r["hi"]) for r in stats if r["lo"] is not None]
+    lo = min((b[0] for b in bounds), default=None)
+    hi = max((b[1] for b in bounds), default=None)
+    if lo is not None and lo != hi:
+        raise ValueError(f"factor vectors differ in length: {lo} and {hi}")
+    return int(rows[0]), int(rows[1]), int(lo or 0)
 
 
 def _block_counts(spark, n_users: int, n_items: int, user_rows: int, item_rows: int) -> tuple[int, int]:
@@ -85,17 +97,26 @@ def _matrix(features: pa.ChunkedArray, n: int, rank: int) -> np.ndarray:
     return out
 
 
-def _seen_mask(seen: pa.Table, user_ids: np.ndarray, item_ids: np.ndarray) -> np.ndarray:
-    """Boolean (users x items) mask of the seen pairs that fall in this block pair."""
-    mask = np.zeros((len(user_ids), len(item_ids)), dtype=bool)
+def _seen_cells(seen: pa.Table, user_ids: np.ndarray, item_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(row, column) of each seen pair that falls in this block pair, ordered by row."""
     if seen.num_rows == 0 or len(user_ids) == 0 or len(item_ids) == 0:
-        return mask
+        empty = np.zeros(0, dtype=np.int64)
+        return empty, empty
     seen_u = np.asarray(seen.column("seen_user").to_numpy(), dtype=np.int64)
     seen_i = np.asarray(seen.column("seen_item").to_numpy(), dtype=np.int64)
     r = np.minimum(np.searchsorted(user_ids, seen_u), len(user_ids) - 1)
     c = np.minimum(np.searchsorted(item_ids, seen_i), len(item_ids) - 1)
     ok = (user_ids[r] == seen_u) & (item_ids[c] == seen_i)
-    mask[r[ok], c[ok]] = True
+    r, c = r[ok], c[ok]
+    order = np.argsort(r, kind="stable")
+    return r[order], c[order]
+
+
+def _chunk_mask(cells: tuple[np.ndarray, np.ndarray], start: int, stop: int, n_cols: int) -> np.ndarray:
+    rows, cols = cells
+    lo, hi = np.searchsorted(rows, start), np.searchsorted(rows, stop)
+    mask = np.zeros((stop - start, n_cols), dtype=bool)
+    mask[rows[lo:hi] - start, cols[lo:hi]] = True
     return mask
 
 
@@ -112,51 +133,73 @@ def _sorted_ids(table: pa.Table, col: str) -> tuple[np.ndarray, np.ndarray]:
     return ids[order], order
 
 
-def top_k_rows(scores: np.ndarray, excluded: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each row's best ``k`` columns by score, ties to the lower column; excluded cells never chosen.
+def top_k_rows(scores: np.ndarray, excluded_rows: np.ndarray, excluded_cols: np.ndarray,
+               k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each row's best ``k`` columns by score, ties to the lower column.
 
-    Columns must be in ascending id order.  Returns (row, column, position)
-    arrays ordered by row then position.  NaN scores rank above every number,
-    as in Spark's descending sort.
+    Columns must be in ascending id order; the (row, column) cells listed in
+    ``excluded_*`` are never chosen.  NaN ranks above every number, as in
+    Spark's descending sort.  Returns (row, column, position) ordered by row,
+    then position.
     """
     n_rows, n_cols = scores.shape
+    empty = np.zeros(0, dtype=np.int64)
     if n_rows == 0 or n_cols == 0 or k <= 0:
-        empty = np.zeros(0, dtype=np.int64)
         return empty, empty, empty
-    key = np.where(np.isnan(scores), np.inf, scores)
-    key = np.where(excluded, -np.inf, key)
+    neg = -scores
+    nan = np.isnan(scores)
+    if nan.any():
+        neg[nan] = -np.inf
+    blocked = np.zeros(0, dtype=np.int64)
+    if len(excluded_rows):
+        neg[excluded_rows, excluded_cols] = np.inf
+        blocked = np.unique(excluded_rows.astype(np.int64) * n_cols + excluded_cols)
     kk = min(k, n_cols)
-    neg = -key
-    threshold = np.partition(neg, kk - 1, axis=1)[:, kk - 1:kk]
-    better = neg < threshold
-    tie = neg == threshold
-    need = kk - better.sum(axis=1, keepdims=True)
-    chosen = better | (tie & (np.cumsum(tie, axis=1) <= need))
-    chosen &= ~excluded
-    rows, cols = np.nonzero(chosen)
-    order = np.lexsort((cols, neg[rows, cols], rows))
+    threshold = np.partition(neg, kk - 1, axis=1)[:, kk - 1]
+    # Candidates at or above each row's k-th value, in row-major (so ascending column) order.
+    rows, cols = np.nonzero(neg <= threshold[:, None])
+    values = neg[rows, cols]
+    tie = values == threshold[rows]
+    better = np.bincount(rows[~tie], minlength=n_rows)
+    tie_seen = np.cumsum(tie)
+    # Ties met in earlier rows, so that tie_seen - earlier is the rank of a tie within its row.
+    earlier = np.concatenate(([0], tie_seen))[np.searchsorted(rows, np.arange(n_rows))]
+    keep = ~tie | (tie_seen - earlier[rows] <= kk - better[rows])
+    rows, cols, values = rows[keep], cols[keep], values[keep]
+    if len(blocked):
+        allowed = ~np.isin(rows.astype(np.int64) * n_cols + cols, blocked, assume_unique=False)
+        rows, cols, values = rows[allowed], cols[allowed], values[allowed]
+    order = np.lexsort((cols, values, rows))
     rows, cols = rows[order], cols[order]
-    starts = np.searchsorted(rows, rows, side="left")
-    positions = np.arange(len(rows)) - starts + 1
+    positions = np.arange(len(rows)) - np.searchsorted(rows, rows, side="left") + 1
     return rows, cols, positions
 
 
-def _block_top_k(k: int, rank: int):
+def _concat(parts: list[np.ndarray], dtype) -> np.ndarray:
+    return np.concatenate(parts) if parts else np.zeros(0, dtype)
+
+
+def _block_top_k(k: int, rank: int, chunk_rows: int = CHUNK_ROWS):
     def run(left: pa.Table, right: pa.Table) -> pa.Table:
         users, seen = _split_left(left)
         user_ids, u_order = _sorted_ids(users, "user_id")
         item_ids, i_order = _sorted_ids(right, "item_id")
-        if len(user_ids) == 0 or len(item_ids) == 0:
-            return pa.table({"user_id": pa.array([], pa.int64()), "item_id": pa.array([], pa.int64()),
-                             "prediction": pa.array([], pa.float64())})
-        U = _matrix(users.column("features"), users.num_rows, rank)[u_order]
-        V = _matrix(right.column("features"), right.num_rows, rank)[i_order]
-        scores = U @ V.T + 0.0
-        excluded = _seen_mask(seen, user_ids, item_ids)
-        r, c, _ = top_k_rows(scores, excluded, k)
-        return pa.table({"user_id": pa.array(user_ids[r], pa.int64()),
-                         "item_id": pa.array(item_ids[c], pa.int64()),
-                         "prediction": pa.array(scores[r, c], pa.float64())})
+        out_u, out_i, out_p = [], [], []
+        if len(user_ids) and len(item_ids):
+            U = _matrix(users.column("features"), users.num_rows, rank)[u_order]
+            Vt = np.ascontiguousarray(_matrix(right.column("features"), right.num_rows, rank)[i_order].T)
+            seen_rows, seen_cols = _seen_cells(seen, user_ids, item_ids)
+            for start in range(0, len(user_ids), chunk_rows):
+                stop = min(start + chunk_rows, len(user_ids))
+                scores = U[start:stop] @ Vt + 0.0
+                lo, hi = np.searchsorted(seen_rows, start), np.searchsorted(seen_rows, stop)
+                r, c, _ = top_k_rows(scores, seen_rows[lo:hi] - start, seen_cols[lo:hi], k)
+                out_u.append(user_ids[start + r])
+                out_i.append(item_ids[c])
+                out_p.append(scores[r, c])
+        return pa.table({"user_id": pa.array(_concat(out_u, np.int64), pa.int64()),
+                         "item_id": pa.array(_concat(out_i, np.int64), pa.int64()),
+                         "prediction": pa.array(_concat(out_p, np.float64), pa.float64())})
     return run
 
 
@@ -165,7 +208,7 @@ def _block_pairs():
         users, seen = _split_left(left)
         user_ids, _ = _sorted_ids(users, "user_id")
         item_ids, _ = _sorted_ids(right, "item_id")
-        excluded = _seen_mask(seen, user_ids, item_ids)
+        excluded = _chunk_mask(_seen_cells(seen, user_ids, item_ids), 0, len(user_ids), len(item_ids))
         r, c = np.nonzero(~excluded)
         return pa.table({"user_id": pa.array(user_ids[r], pa.int64()),
                          "item_id": pa.array(item_ids[c], pa.int64())})
@@ -220,9 +263,7 @@ def recommend_top_k(users: DataFrame, user_factors: DataFrame, items: DataFrame,
     user_rows_df = (users.select("user_id").distinct()
                     .join(user_factors.select("user_id", F.col("features").cast("array<double>")
                                               .alias("features")), "user_id", "left"))
-    rank = _rank(user_rows_df, item_rows_df)
-    n_users = user_rows_df.count()
-    n_items = item_rows_df.count()
+    n_users, n_items, rank = _profile(user_rows_df, item_rows_df)
     n_ub, n_ib = _block_counts(spark, n_users, n_items, user_rows, item_rows)
     left, right = _co_partition(_left_side(user_rows_df, seen, n_ub, n_ib, True),
                                 _right_side(item_rows_df, n_ub, n_ib, True), n_ub * n_ib)
@@ -234,7 +275,7 @@ def recommend_top_k(users: DataFrame, user_factors: DataFrame, items: DataFrame,
 
 
 def unseen_pairs(users: DataFrame, items: DataFrame, seen: DataFrame,
-                 user_rows: int = CANDIDATE_BLOCK_ROWS, item_rows: int = ITEM_BLOCK_ROWS) -> DataFrame:
+                 user_rows: int = CANDIDATE_USER_ROWS, item_rows: int = CANDIDATE_ITEM_ROWS) -> DataFrame:
     """Every (user, catalog item) pair not in ``seen``, generated block by block.
 
     The output is users x items minus seen by definition; no larger

@@ -63,10 +63,27 @@ def test_unseen_pairs_equal_difference(spark):
 
 
 def test_kernel_ties_and_exclusions():
-    scores = np.array([[1.0, 2.0, 2.0, 2.0, 0.5], [0.0, 0.0, 0.0, 0.0, 0.0]])
-    excluded = np.array([[False, False, True, False, False], [True, True, True, True, False]])
-    rows, cols, pos = top_k_rows(scores, excluded, 3)
-    assert list(zip(rows, cols, pos)) == [(0, 1, 1), (0, 3, 2), (0, 0, 3), (1, 4, 1)]
+    scores = np.array([[1.0, 2.0, 2.0, 2.0, 0.5], [0.0, 0.0, 0.0, 0.0, 0.0], [0.0, 1.0, 1.0, 1.0, 1.0]])
+    excluded_rows, excluded_cols = np.array([0, 1, 1, 1, 1]), np.array([2, 0, 1, 2, 3])
+    rows, cols, pos = top_k_rows(scores, excluded_rows, excluded_cols, 3)
+    assert list(zip(rows, cols, pos)) == [(0, 1, 1), (0, 3, 2), (0, 0, 3), (1, 4, 1),
+                                          (2, 1, 1), (2, 2, 2), (2, 3, 3)]
+
+
+def test_kernel_matches_full_sort():
+    rng = np.random.default_rng(3)
+    scores = rng.integers(-3, 4, (60, 40)) / 8.0
+    scores[5] = 0.0
+    scores[7, 3] = np.nan
+    cells = [(r, c) for r in range(60) for c in range(40) if rng.random() < 0.2]
+    er, ec = np.array([r for r, _ in cells]), np.array([c for _, c in cells])
+    rows, cols, pos = top_k_rows(scores, er, ec, 6)
+    blocked = set(cells)
+    for r in range(60):
+        key = lambda c: (-np.inf if np.isnan(scores[r, c]) else -scores[r, c], c)
+        want = sorted((c for c in range(40) if (r, c) not in blocked), key=key)[:6]
+        assert list(cols[rows == r]) == want, r
+        assert list(pos[rows == r]) == list(range(1, len(want) + 1))
 
 
 def test_different_lengths_fail(spark):
