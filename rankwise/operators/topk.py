@@ -77,8 +77,8 @@ def _profile(user_rows: DataFrame, item_rows: DataFrame) -> tuple[int, int, int]
 def _block_counts(spark, n_users: int, n_items: int, user_rows: int, item_rows: int) -> tuple[int, int]:
     n_ub = max(1, math.ceil(n_users / user_rows))
     n_ib = max(1, math.ceil(n_items / item_rows))
-    # Give every core some work when the problem is small.
-    while n_ub * n_ib < default_parallelism(spark) and n_ub < max(1, n_users // 64):
+    # Give every core at least two blocks when the problem is small.
+    while n_ub * n_ib < 2 * default_parallelism(spark) and n_ub < max(1, n_users // 64):
         n_ub *= 2
     return n_ub, n_ib
 
