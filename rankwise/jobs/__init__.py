@@ -3,7 +3,7 @@
 A data folder holds the tables described in ``sources.tables``.  Jobs that
 must leave tables behind (clean ratings, quarantines, factor models,
 reports, recommendations) write them under the session's workspace (see
-``rankwise.session``), in ``<workspace>/<job>/<data folder tag>/``, and
+``rankwise.session``), in ``<workspace>/rankwise/<job>/<data folder tag>/``, and
 return what they wrote, read back.
 
 Metric values in reports are rounded to ``REPORT_DIGITS`` decimals so that
@@ -25,5 +25,5 @@ def data_tag(data_dir: str) -> str:
 
 
 def output_dir(spark: SparkSession, job: str, data_dir: str) -> str:
-    """``<workspace>/<job>/<data folder tag>``: where a job's tables go."""
-    return f"{workspace(spark)}/{job}/{data_tag(data_dir)}"
+    """``<workspace>/rankwise/<job>/<data folder tag>``: where a job's tables go."""
+    return f"{workspace(spark)}/rankwise/{job}/{data_tag(data_dir)}"

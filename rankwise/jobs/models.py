@@ -50,3 +50,9 @@ def train_implicit_als(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = prep.to_implicit_ratings(read_table(spark, data_dir, "ratings"))
     train, _ = prep.sides(prep.train_test_split(rows, 0.8, 0, "hash"))
     return _train_and_write(spark, train, IMPLICIT, output_dir(spark, "train_implicit_als", data_dir))
+
+
+LOAD_FACTOR_MODEL_SQL = """
+select 'user' as side, user_id as id, features from user_vectors
+union all select 'item', item_id, features from item_vectors
+"""

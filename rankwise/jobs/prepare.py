@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankwise.jobs import output_dir
+from rankwise.jobs.lines import QUARANTINE_RATING_LINES_SQL
 from rankwise.jobs.sql import DEDUPED, SPLIT, VALID
 from rankwise.operators import prepare as prep
 from rankwise.operators.als import validate_factor_tables as _validate_factors
@@ -124,6 +125,16 @@ def merge_rating_lines_into_ratings(spark: SparkSession, data_dir: str) -> DataF
     return spark.read.parquet(f"{out}/ratings")
 
 
+MERGE_RATING_LINES_INTO_RATINGS_SQL = f"""
+with q as ({QUARANTINE_RATING_LINES_SQL}),
+valid as ({VALID}),
+both_sides as (select user_id, item_id, rating, rated_at from valid
+               union all select user_id, item_id, rating, rated_at from q where status = 'ok'),
+merged as ({DEDUPED.format(src="both_sides")})
+select user_id, item_id, rating, rated_at from merged
+"""
+
+
 def train_test_split_hash(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid rows labelled 'train' or 'test' by the seeded MD5 bucket (seed 0, ratio 0.8)."""
     return hash_split(spark, data_dir).select("user_id", "item_id", "rating", "rated_at", "side")

@@ -114,8 +114,7 @@ select 'precision', 'catalog', ks.k, round((select avg(precision) from cpv where
 
 # Supplied per (user, k) over a score table {scores}(user_id, item_id, prediction) and truth.
 SUPPLIED_CTES = """
-valid as ({valid}),
-truth as ({deduped}),
+{valid_cte}truth as ({deduped}),
 sc as (select user_id, item_id, prediction from {scores}
        where prediction is not null and not isnan(prediction)),
 slab as (select sc.user_id, sc.item_id, sc.prediction, coalesce(t.rating, 0.0) as gain
@@ -158,5 +157,6 @@ def catalog_ctes(hi: int = 20, test: str = "test") -> str:
     return CATALOG_CTES.format(hi=hi, deduped_test=DEDUPED.format(src=test))
 
 
-def supplied_ctes(scores: str = "external_scores") -> str:
-    return SUPPLIED_CTES.format(valid=VALID, deduped=DEDUPED.format(src="valid"), scores=scores)
+def supplied_ctes(scores: str = "external_scores", with_valid: bool = True) -> str:
+    valid_cte = f"valid as ({VALID}),\n" if with_valid else ""
+    return SUPPLIED_CTES.format(valid_cte=valid_cte, deduped=DEDUPED.format(src="valid"), scores=scores)

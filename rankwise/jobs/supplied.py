@@ -14,7 +14,8 @@ from rankwise.jobs import REPORT_DIGITS, output_dir
 from rankwise.jobs.catalog import _sides
 from rankwise.jobs.heldout import labelled_test
 from rankwise.jobs.prepare import valid_ratings
-from rankwise.jobs.sql import DEDUPED, SUPPLIED_REPORT, VALID, supplied_ctes, with_ks
+from rankwise.jobs.sql import (DEDUPED, HELDOUT_CTES, JAP_CTES, SUPPLIED_REPORT, VALID, catalog_ctes,
+                               supplied_ctes, with_ks)
 from rankwise.operators import prepare as prep
 from rankwise.operators import scoring
 from rankwise.operators.metrics import round_values
@@ -168,3 +169,11 @@ def per_user_metric_table(spark: SparkSession, data_dir: str) -> DataFrame:
     table = round_values(held.unionByName(cat).unionByName(sup), REPORT_DIGITS, ("ndcg", "precision"))
     table.write.mode("overwrite").partitionBy("protocol").parquet(out)
     return spark.read.parquet(out).select("user_id", "protocol", F.col("k").cast("int"), "ndcg", "precision")
+
+
+PER_USER_METRIC_TABLE_SQL = f"""
+with {JAP_CTES}, {with_ks(10, 10)}, {HELDOUT_CTES}, {catalog_ctes(10)}, {supplied_ctes(with_valid=False)}
+select user_id, 'held_out' as protocol, k, round(ndcg, 6) as ndcg, round(precision, 6) as precision from hpv
+union all select user_id, 'catalog', k, round(ndcg, 6), round(precision, 6) from cpv
+union all select user_id, 'supplied', k, round(ndcg, 6), round(precision, 6) from spv
+"""

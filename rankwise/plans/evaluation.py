@@ -81,7 +81,9 @@ def catalog_per_user(users: DataFrame, user_factors: DataFrame, catalog: DataFra
     truth rows.  ``recommendations`` may pass a precomputed top-``k_max``.
     """
     lo, hi = k_range(k_min, k_max)
-    users = users.select("user_id").distinct()
+    # The user list feeds the ranking, the truth, the trained counts and the final join;
+    # a reliable checkpoint derives it once (one id column, small next to the ratings).
+    users = users.select("user_id").distinct().checkpoint(eager=True)
     if recommendations is None:
         recommendations = recommend_top_k(users, user_factors, catalog, train, hi)
     truth = catalog_truth(users, catalog, train, test)
