@@ -40,10 +40,13 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Rows per block: they set how often factors are copied (items once per user
 # block, users once per item block), not task memory, which the chunk bounds.
-USER_BLOCK_ROWS = 8192
-ITEM_BLOCK_ROWS = 8192
-# Users scored at once inside a block: a (chunk x item block) score matrix.
-CHUNK_ROWS = 512
+USER_BLOCK_ROWS = 16384
+ITEM_BLOCK_ROWS = 16384
+# Score cells held at once inside a task: rows of the user block are scored in
+# chunks of CHUNK_CELLS // (items in the block), about 32 MB of doubles.
+CHUNK_CELLS = 4 * 1024 * 1024
+# Block pairs per core at most; beyond that several block pairs share a task.
+PARTITIONS_PER_CORE = 32
 # The pair generator emits every cell of a block, so its blocks stay small.
 CANDIDATE_USER_ROWS = 256
 CANDIDATE_ITEM_ROWS = 4096
@@ -179,7 +182,7 @@ def _concat(parts: list[np.ndarray], dtype) -> np.ndarray:
     return np.concatenate(parts) if parts else np.zeros(0, dtype)
 
 
-def _block_top_k(k: int, rank: int, chunk_rows: int = CHUNK_ROWS):
+def _block_top_k(k: int, rank: int, chunk_cells: int = CHUNK_CELLS):
     def run(left: pa.Table, right: pa.Table) -> pa.Table:
         users, seen = _split_left(left)
         user_ids, u_order = _sorted_ids(users, "user_id")
@@ -189,6 +192,7 @@ def _block_top_k(k: int, rank: int, chunk_rows: int = CHUNK_ROWS):
             U = _matrix(users.column("features"), users.num_rows, rank)[u_order]
             Vt = np.ascontiguousarray(_matrix(right.column("features"), right.num_rows, rank)[i_order].T)
             seen_rows, seen_cols = _seen_cells(seen, user_ids, item_ids)
+            chunk_rows = max(1, chunk_cells // len(item_ids))
             for start in range(0, len(user_ids), chunk_rows):
                 stop = min(start + chunk_rows, len(user_ids))
                 scores = U[start:stop] @ Vt + 0.0
@@ -241,14 +245,17 @@ def _co_partition(left: DataFrame, right: DataFrame, n_blocks: int) -> tuple[Dat
     """Hash both sides by block pair into a fixed partition count.
 
     The block inputs are small in bytes but heavy in compute, so AQE would
-    coalesce them into a few tasks; an explicit count keeps one task per
-    block pair, and the cogroup reuses this partitioning without another shuffle.
+    coalesce them into a few tasks; an explicit count keeps about one task per
+    block pair (capped per core, so a huge problem does not flood the
+    scheduler), and the cogroup reuses this partitioning without another shuffle.
     """
-    return left.repartition(n_blocks, "ub", "ib"), right.repartition(n_blocks, "ub", "ib")
+    n = max(1, min(n_blocks, PARTITIONS_PER_CORE * default_parallelism(left.sparkSession)))
+    return left.repartition(n, "ub", "ib"), right.repartition(n, "ub", "ib")
 
 
 def recommend_top_k(users: DataFrame, user_factors: DataFrame, items: DataFrame, seen: DataFrame,
-                    k: int, user_rows: int = USER_BLOCK_ROWS, item_rows: int = ITEM_BLOCK_ROWS) -> DataFrame:
+                    k: int, user_rows: int = USER_BLOCK_ROWS, item_rows: int = ITEM_BLOCK_ROWS,
+                    chunk_cells: int = CHUNK_CELLS) -> DataFrame:
     """Each user's best ``k`` items not in ``seen``: user_id, item_id, prediction, position.
 
     ``users`` lists whom to rank for (distinct user_id); ``user_factors`` gives
@@ -268,7 +275,7 @@ def recommend_top_k(users: DataFrame, user_factors: DataFrame, items: DataFrame,
     left, right = _co_partition(_left_side(user_rows_df, seen, n_ub, n_ib, True),
                                 _right_side(item_rows_df, n_ub, n_ib, True), n_ub * n_ib)
     per_block = (left.groupBy("ub", "ib").cogroup(right.groupBy("ub", "ib"))
-                 .applyInArrow(_block_top_k(int(k), rank), _RESULT_SCHEMA))
+                 .applyInArrow(_block_top_k(int(k), rank, int(chunk_cells)), _RESULT_SCHEMA))
     w = Window.partitionBy("user_id").orderBy(F.desc("prediction"), F.asc("item_id"))
     return (per_block.withColumn("position", F.row_number().over(w))
             .where(F.col("position") <= int(k)))

@@ -23,8 +23,8 @@ def _brute(users, ufac, items, ifac, seen, k):
     return out
 
 
-@pytest.mark.parametrize("seed", [0, 1])
-def test_blocked_equals_brute_force(spark, seed):
+@pytest.mark.parametrize("seed,chunk_cells", [(0, 4 * 1024 * 1024), (1, 50)])
+def test_blocked_equals_brute_force(spark, seed, chunk_cells):
     rng = np.random.default_rng(seed)
     users = list(range(1, 120))
     items = list(range(1000, 1090))
@@ -40,7 +40,7 @@ def test_blocked_equals_brute_force(spark, seed):
     itf = spark.createDataFrame([(i, v) for i, v in ifac.items()], "item_id bigint, features array<double>")
     sdf = spark.createDataFrame(sorted(seen) + sorted(seen)[:50], "user_id bigint, item_id bigint")
     udf = spark.createDataFrame([(u,) for u in users], "user_id bigint")
-    got = recommend_top_k(udf, uf, itf, sdf, k, user_rows=16, item_rows=32).collect()
+    got = recommend_top_k(udf, uf, itf, sdf, k, user_rows=16, item_rows=32, chunk_cells=chunk_cells).collect()
     by_user = {}
     for r in sorted(got, key=lambda r: (r["user_id"], r["position"])):
         by_user.setdefault(r["user_id"], []).append((r["item_id"], r["prediction"]))
