@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from rankwise.jobs import REPORT_DIGITS, output_dir
 from rankwise.jobs.lines import quarantine_lines, rating_lines
-from rankwise.jobs.models import save_factor_model, model_root
-from rankwise.jobs.prepare import hash_split, valid_ratings
-from rankwise.jobs.sql import CATALOG_REPORT, COUNTS_AND_ERRORS, HELDOUT_CTES, HELDOUT_REPORT, JAP_CTES, catalog_ctes, with_ks
+from rankwise.jobs.models import model_root, save_factor_model
+from rankwise.jobs.sql import (CATALOG_REPORT, COUNTS_AND_ERRORS, HELDOUT_CTES, HELDOUT_REPORT, JAP_CTES,
+                               catalog_ctes, with_ks)
 from rankwise.operators import prepare as prep
 from rankwise.operators.metrics import round_values
 from rankwise.plans.experiment import ExperimentConfig, parameter_grid, run_experiment

@@ -120,7 +120,7 @@ def train_test_split(ratings: DataFrame, ratio: float = 0.8, seed: int = 0,
 
     ``hash`` (default) depends only on (seed, user, item): reproducible under any
     partitioning, and all repeats of a pair share a side.  ``random`` draws
-    per row as the original experiment did; it is reproducible only for the
+    independently per row; it is reproducible only for the
     same input layout, so persist it before reuse.
     """
     if method == "hash":
