@@ -1,6 +1,6 @@
 """Experiment jobs: the explicit and implicit runs, their variants, and the stored-model report.
 
-Each experiment runs in ``<workspace>/<job>/<data tag>/<run id>``, where the
+Each experiment runs in ``<workspace>/rankwise/<job>/<data tag>/<run id>``, where the
 run id is a hash of the options, so re-running a job resumes (or reuses)
 that run's finished stages.
 """
@@ -62,7 +62,7 @@ def explicit_experiment_from_lines(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def implicit_experiment_from_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documented main run: raw lines as implicit interactions, bad lines set aside."""
+    """The main implicit run at scale: raw lines as interactions of strength 5.0, bad lines set aside."""
     out = output_dir(spark, "implicit_experiment_from_lines", data_dir)
     labelled = raw.implicit_lines(rating_lines(spark, data_dir))
     labelled.write.mode("overwrite").partitionBy("status").parquet(f"{out}/parsed")
