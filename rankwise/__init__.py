@@ -21,4 +21,4 @@ Sub-packages:
 * ``jobs``       one entry point per named job, each taking a data folder
 """
 
-__version__ = "0.1.0"
+__version__ = "0.1.1"
