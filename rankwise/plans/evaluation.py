@@ -131,9 +131,13 @@ def supplied_per_user(scores: DataFrame, truth: DataFrame, k_min: int = 1, k_max
                       threshold: float = SUPPLIED_THRESHOLD) -> DataFrame:
     """Per (user, k) values for an outside recommender's score rows against one-per-pair truth.
 
-    Users are those with at least one usable score; seen items are not removed.
+    ``scores`` is flat (user_id, item_id, prediction) or grouped (user_id,
+    items array<struct<item_id, prediction>>).  Users are those with at least
+    one usable score; seen items are not removed.
     """
     lo, hi = k_range(k_min, k_max)
+    if "items" in scores.columns and "item_id" not in scores.columns:
+        scores = supplied_lists_as_scores(scores)
     labelled = label_scores(usable_scores(scores).select("user_id", "item_id", "prediction"), truth)
     # Supplied ranking: prediction descending, item id ascending, then gain descending.
     lists = gain_lists(labelled, hi, "rating")

@@ -7,7 +7,8 @@ import pytest
 from rankwise.operators.prepare import dedupe_ratings
 from rankwise.operators.ranking import k_range, top_k_by_prediction
 from rankwise.operators.scoring import join_actual_predicted, predict_pairs, score_with_factors
-from rankwise.plans.evaluation import catalog_per_user, catalog_users, heldout_report
+from rankwise.operators.ranking import group_supplied_scores
+from rankwise.plans.evaluation import catalog_per_user, catalog_users, heldout_report, supplied_report
 from rankwise.plans.experiment import ExperimentConfig
 
 FACTORS = "user_id bigint, features array<double>"
@@ -106,3 +107,12 @@ def test_k_range_and_options():
         with pytest.raises(ValueError):
             ExperimentConfig(**bad).check()
     assert ExperimentConfig(k_min=20, k_max=1).check().k_min == 1
+
+
+def test_grouped_and_flat_scores_agree(spark):
+    scores = spark.createDataFrame([(1, 10, 0.9), (1, 20, 0.8), (1, 20, 0.8), (2, 10, float("nan")), (2, 30, 0.1)],
+                                   "user_id bigint, item_id bigint, prediction double")
+    truth = spark.createDataFrame([(1, 20, 4.0), (2, 30, 5.0)], RATINGS)
+    flat = sorted(map(tuple, supplied_report(scores, truth, 1, 3).collect()))
+    grouped = sorted(map(tuple, supplied_report(group_supplied_scores(scores), truth, 1, 3).collect()))
+    assert flat == grouped
