@@ -65,11 +65,10 @@ def implicit_experiment_from_lines(spark: SparkSession, data_dir: str) -> DataFr
     """The main implicit run at scale: raw lines as interactions of strength 5.0, bad lines set aside."""
     out = output_dir(spark, "implicit_experiment_from_lines", data_dir)
     labelled = raw.implicit_lines(rating_lines(spark, data_dir))
-    labelled.write.mode("overwrite").partitionBy("status").parquet(f"{out}/parsed")
-    stored = spark.read.parquet(f"{out}/parsed")
-    stored.where(F.col("status") == "bad").select("line", "reason").write.mode("overwrite").parquet(
-        f"{out}/quarantine")
-    interactions = stored.where(F.col("status") == "ok").select("user_id", "item_id", "rating")
+    # One write; the status=bad folder is the quarantine.
+    labelled.write.mode("overwrite").partitionBy("status").parquet(f"{out}/lines")
+    interactions = (spark.read.parquet(f"{out}/lines").where(F.col("status") == "ok")
+                    .select("user_id", "item_id", "rating"))
     return _run(spark, data_dir, "implicit_experiment_from_lines", interactions, IMPLICIT,
                 table_path(data_dir, "rating_lines"))
 

@@ -41,16 +41,16 @@ def approx_dataset_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label every ratings row; write ok rows to a clean table and bad rows to a quarantine."""
+    """Label every ratings row, written once partitioned by status.
+
+    ``<out>/ratings/status=ok`` is the clean table and ``<out>/ratings/status=bad``
+    the quarantine, each row with its reason.
+    """
     out = output_dir(spark, "validate_ratings", data_dir)
     labelled = prep.validate_ratings(read_table(spark, data_dir, "ratings"))
-    labelled.write.mode("overwrite").partitionBy("status").parquet(f"{out}/labelled")
-    stored = spark.read.parquet(f"{out}/labelled")
+    labelled.write.mode("overwrite").partitionBy("status").parquet(f"{out}/ratings")
     cols = ["user_id", "item_id", "rating", "rated_at", "loaded_at"]
-    stored.where(F.col("status") == "ok").select(*cols).write.mode("overwrite").parquet(f"{out}/clean")
-    (stored.where(F.col("status") == "bad").select(*cols, "reason")
-     .write.mode("overwrite").parquet(f"{out}/quarantine"))
-    return stored.select(*cols, "status", "reason")
+    return spark.read.parquet(f"{out}/ratings").select(*cols, "status", "reason")
 
 
 VALIDATE_RATINGS_SQL = """
@@ -109,16 +109,15 @@ select user_id, item_id, rating, rated_at from deduped
 def merge_rating_lines_into_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the parsed good lines of the raw file into the deduplicated ratings table.
 
-    Bad lines go to a quarantine; the merged table is written, replacing the
-    previous one, and merging the same file again gives the same table.
+    Lines are written once partitioned by status (bad ones are the quarantine);
+    the merged table is written, replacing the previous one, and merging the
+    same file again gives the same table.
     """
     out = output_dir(spark, "merge_rating_lines_into_ratings", data_dir)
-    parsed = quarantine_rating_lines(read_table(spark, data_dir, "rating_lines"))
-    parsed.write.mode("overwrite").partitionBy("status").parquet(f"{out}/parsed")
-    stored = spark.read.parquet(f"{out}/parsed")
-    stored.where(F.col("status") == "bad").select("line", "reason").write.mode("overwrite").parquet(
-        f"{out}/quarantine")
-    incoming = stored.where(F.col("status") == "ok").select("user_id", "item_id", "rating", "rated_at")
+    lines = quarantine_rating_lines(read_table(spark, data_dir, "rating_lines"))
+    lines.write.mode("overwrite").partitionBy("status").parquet(f"{out}/lines")
+    incoming = (spark.read.parquet(f"{out}/lines").where(F.col("status") == "ok")
+                .select("user_id", "item_id", "rating", "rated_at"))
     existing = valid_ratings(spark, data_dir).select("user_id", "item_id", "rating", "rated_at")
     merged = prep.merge_ratings(existing, incoming)
     merged.write.mode("overwrite").parquet(f"{out}/ratings")
