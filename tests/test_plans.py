@@ -27,3 +27,21 @@ def test_supplied_sweep_has_no_python(spark, data_root):
     plan = _plan(supplied.supplied_scores_evaluation(spark, os.path.join(data_root, "sf0.001")))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "WindowGroupLimit" in plan
+
+
+def test_no_pair_explosion_in_catalog_plans(spark, data_root):
+    from rankwise.jobs import catalog, experiments, recommend
+
+    from rankwise.sources.tables import item_factors, read_table, user_factors
+
+    sf_dir = os.path.join(data_root, "sf0.001")
+
+    def report(spark, d):
+        return experiments.given_model_report(spark, read_table(spark, d, "ratings"), user_factors(spark, d),
+                                              item_factors(spark, d))
+
+    for job in (catalog.recommend_unseen, catalog.sweep_catalog, recommend.recommend_for_user_subset,
+                catalog.unseen_candidates, report):
+        df = job(spark, sf_dir)
+        plan = df._jdf.queryExecution().optimizedPlan().toString() + _plan(df)
+        assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, job.__name__
