@@ -29,6 +29,17 @@ def _gains(positioned: Column) -> Column:
     return F.transform(F.sort_array(positioned), lambda x: x["gain"])
 
 
+def spread_by_user(df: DataFrame) -> DataFrame:
+    """Hash rows by user into one partition per core before a per-user sweep.
+
+    The ranked rows are few bytes per user but the sweep computes every k for
+    each of them; AQE sizes partitions by bytes and would fold the stage into
+    one task, so the count is pinned (the following groupBy reuses it).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(max(1, cores), "user_id")
+
+
 def gain_lists(df: DataFrame, k_max: int, gain: str = "rating",
                pred_order: tuple[Column, ...] | None = None,
                best_order: tuple[Column, ...] | None = None) -> DataFrame:
@@ -40,7 +51,7 @@ def gain_lists(df: DataFrame, k_max: int, gain: str = "rating",
     ideal = (rank_within_user(df, best_order, k_max, "_pos")
              .select("user_id", F.lit(1).alias("_kind"), "_pos", F.col(gain).alias("_gain")))
     entry = F.struct(F.col("_pos").alias("position"), F.col("_gain").alias("gain"))
-    return (pred.unionByName(ideal).groupBy("user_id")
+    return (spread_by_user(pred.unionByName(ideal)).groupBy("user_id")
             .agg(F.collect_list(F.when(F.col("_kind") == 0, entry)).alias("_p"),
                  F.collect_list(F.when(F.col("_kind") == 1, entry)).alias("_i"))
             .select("user_id", _gains(F.col("_p")).alias("gains"), _gains(F.col("_i")).alias("ideal")))

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rankwise.operators.metrics import gain_lists, mean_report, sweep_rows
+from rankwise.operators.metrics import gain_lists, mean_report, spread_by_user, sweep_rows
 from rankwise.operators.prepare import dedupe_ratings
 from rankwise.operators.ranking import k_range, rank_within_user
 from rankwise.operators.scoring import label_scores, usable_scores
@@ -90,7 +90,7 @@ def catalog_per_user(users: DataFrame, user_factors: DataFrame, catalog: DataFra
 
     pred = (recommendations.join(truth, ["user_id", "item_id"], "left")
             .select("user_id", "position", F.coalesce("rating", F.lit(0.0)).alias("gain")))
-    pred_lists = pred.groupBy("user_id").agg(
+    pred_lists = spread_by_user(pred).groupBy("user_id").agg(
         F.transform(F.sort_array(F.collect_list(F.struct("position", "gain"))),
                     lambda x: x["gain"]).alias("gains"))
 
