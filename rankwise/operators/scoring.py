@@ -66,3 +66,14 @@ def label_scores(scores: DataFrame, truth: DataFrame) -> DataFrame:
     return (scores.join(t, ["user_id", "item_id"], "left")
             .select("user_id", "item_id", F.coalesce("_truth", F.lit(0.0)).alias("rating"),
                     "prediction"))
+
+
+def predict_with_model(model, pairs: DataFrame) -> DataFrame:
+    """Score distinct pairs with a fitted ``ALSModel`` via Spark ML; pairs it cannot score are dropped.
+
+    The same values as ``predict_pairs`` on ``factor_tables(model)``, up to the
+    model's single-precision arithmetic.
+    """
+    distinct = pairs.select("user_id", "item_id").distinct()
+    scored = model.copy().setColdStartStrategy("drop").transform(distinct)
+    return scored.select("user_id", "item_id", F.col("prediction").cast("double").alias("prediction"))

@@ -78,3 +78,18 @@ def test_resumed_experiment_equals_uninterrupted(spark, data_root, scratch):
     assert a.keys() == b.keys()
     for k in a:
         assert a[k] == pytest.approx(b[k], abs=1e-9), k
+
+
+def test_model_transform_agrees_with_factor_tables(spark):
+    from rankwise.operators.scoring import predict_pairs, predict_with_model
+
+    rows = [(u, i, float(1 + (u * i) % 5)) for u in range(1, 25) for i in range(1, 15) if (u + i) % 3]
+    train = spark.createDataFrame(rows, "user_id bigint, item_id bigint, rating double")
+    model = fit_als(train, AlsParams(rank=3, iterations=5))
+    pairs = spark.createDataFrame([(1, 2), (1, 2), (3, 4), (99, 1), (2, 99)], "user_id bigint, item_id bigint")
+    users, items = factor_tables(model)
+    via_model = {(r["user_id"], r["item_id"]): r["prediction"] for r in predict_with_model(model, pairs).collect()}
+    via_tables = {(r["user_id"], r["item_id"]): r["prediction"] for r in predict_pairs(pairs, users, items).collect()}
+    assert via_model.keys() == via_tables.keys() == {(1, 2), (3, 4)}
+    for key, value in via_tables.items():
+        assert via_model[key] == pytest.approx(value, rel=1e-5, abs=1e-5)
