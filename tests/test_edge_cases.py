@@ -116,3 +116,15 @@ def test_grouped_and_flat_scores_agree(spark):
     flat = sorted(map(tuple, supplied_report(scores, truth, 1, 3).collect()))
     grouped = sorted(map(tuple, supplied_report(group_supplied_scores(scores), truth, 1, 3).collect()))
     assert flat == grouped
+
+
+def test_empty_test_gives_null_catalog_values(spark):
+    from rankwise.plans.evaluation import catalog_report
+
+    uf = spark.createDataFrame([(1, [1.0])], FACTORS)
+    itf = spark.createDataFrame([(10, [1.0]), (20, [2.0])], ITEMS)
+    train = spark.createDataFrame([(1, 10, 4.0)], RATINGS)
+    empty = spark.createDataFrame([], RATINGS)
+    per_user = catalog_per_user(catalog_users(train, empty), uf, itf, train, empty, 1, 3)
+    report = catalog_report(per_user, 1, 3).collect()
+    assert len(report) == 6 and all(r["value"] is None for r in report)
