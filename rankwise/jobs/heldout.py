@@ -188,3 +188,12 @@ def ideal_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's 10 best test rows by true rating, with their position."""
     return _ideal_top_k(labelled_test(spark, data_dir), 10).select(
         "user_id", "item_id", "rating", "prediction", F.col("position").cast("int"))
+
+
+# Ties among equal ratings are free; this states the tie-break the job uses (item id, then prediction).
+IDEAL_TOP_K_SQL = f"""
+with {JAP_CTES}
+select user_id, item_id, rating, prediction, position::int as position from (
+  select *, row_number() over (partition by user_id order by rating desc, item_id asc, prediction desc)
+            as position from jap) where position <= 10
+"""
