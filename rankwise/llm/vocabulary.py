@@ -30,9 +30,13 @@ def read_byte_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, lines)}
 
 
-def distinct_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """Distinct white-space separated words, the number of each word in text order, and where texts begin."""
-    lists = pc.utf8_split_whitespace(pc.fill_null(texts, "").cast(pa.large_string()))
+def distinct_words(texts: pa.Array, at_spaces: bool = False) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Distinct white-space separated words, the number of each word in text order, and where texts begin.
+
+    ``at_spaces`` cuts at plain spaces only and leaves other white space inside the words.
+    """
+    texts = pc.fill_null(texts, "").cast(pa.large_string())
+    lists = pc.split_pattern(texts, " ") if at_spaces else pc.utf8_split_whitespace(texts)
     words = lists.flatten()
     full = pc.greater(pc.binary_length(words), 0)  # white space at either end leaves an empty string
     before = np.concatenate([[0], np.cumsum(full.to_numpy(zero_copy_only=False))]).astype(np.int64)
