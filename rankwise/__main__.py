@@ -36,6 +36,7 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--split", choices=("hash", "random"), default="hash")
     p.add_argument("--partitions", type=int, default=None, help="repartition the input to this many parts")
     p.add_argument("--checkpoint-dir", default=None, help="checkpoint folder when the session has none")
+    p.add_argument("--resume", action="store_true", help="go on with a stopped run in the run folder")
     p.add_argument("--strict", action="store_true", help="fail on the first unparseable line")
     return p
 
@@ -63,7 +64,7 @@ def main(argv: list[str] | None = None) -> None:
                               checkpoint_dir=args.checkpoint_dir).check()
     spark = SparkSession.builder.appName("rankwise-experiment").getOrCreate()
     ratings = load_ratings(spark, args.input, args.implicit, args.strict, args.partitions)
-    report = run_experiment(spark, ratings, config, args.run_dir)
+    report = run_experiment(spark, ratings, config, args.run_dir, resume=args.resume)
     report.orderBy(F.col("protocol").asc_nulls_first(), "metric", "k").show(200, truncate=False)
 
 

@@ -5,10 +5,6 @@ must leave tables behind (clean ratings, quarantines, factor models,
 reports, recommendations) write them under the session's workspace (see
 ``rankwise.session``), in ``<workspace>/rankwise/<job>/<data folder tag>/``, and
 return what they wrote, read back.
-
-Metric values in reports are rounded to ``REPORT_DIGITS`` decimals so that
-runs on different engines or partitionings compare equal; pass your own
-digits (or None) to the library functions for full precision.
 """
 
 from __future__ import annotations
@@ -17,8 +13,6 @@ from pyspark.sql import SparkSession
 
 from rankwise.session import workspace
 
-REPORT_DIGITS = 6
-
 
 def data_tag(data_dir: str) -> str:
     return data_dir.rstrip("/").replace("/", "-").lstrip("-") or "data"

@@ -1,26 +1,25 @@
 """Experiment jobs: the explicit and implicit runs, their variants, and the stored-model report.
 
-Each experiment runs in ``<workspace>/rankwise/<job>/<data tag>/<run id>``, where the
-run id is a hash of the options, so re-running a job resumes (or reuses)
-that run's finished stages.
+Each run has a new folder, ``<workspace>/rankwise/<job>/<data tag>/<random id>``.
 """
 
 from __future__ import annotations
 
 from dataclasses import replace
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankwise.jobs import REPORT_DIGITS, output_dir
+from rankwise.jobs import output_dir
 from rankwise.jobs.lines import quarantine_lines, rating_lines
 from rankwise.jobs.models import model_root, save_factor_model
 from rankwise.jobs.sql import (CATALOG_REPORT, COUNTS_AND_ERRORS, HELDOUT_CTES, HELDOUT_REPORT, JAP_CTES,
                                catalog_ctes, with_ks)
 from rankwise.operators import prepare as prep
-from rankwise.operators.metrics import round_values
 from rankwise.plans.experiment import ExperimentConfig, parameter_grid, run_experiment
 from rankwise.plans.report import ReportSpec, evaluation_report
+from rankwise.session import stored
 from rankwise.sources import lines as raw
 from rankwise.sources import models
 from rankwise.sources.tables import item_factors, read_table, table_path, user_factors
@@ -29,12 +28,12 @@ EXPLICIT = ExperimentConfig()
 IMPLICIT = ExperimentConfig(implicit=True)
 
 
-def _run(spark: SparkSession, data_dir: str, job: str, ratings: DataFrame, config: ExperimentConfig,
-         dataset: str | None = None) -> DataFrame:
-    config = config.check()
-    run_dir = f"{output_dir(spark, job, data_dir)}/{config.run_id(dataset or data_dir)}"
-    report = run_experiment(spark, ratings, config, run_dir)
-    return round_values(report, REPORT_DIGITS)
+def _new_folder(spark: SparkSession, job: str, data_dir: str) -> str:
+    return f"{output_dir(spark, job, data_dir)}/{uuid4().hex}"
+
+
+def _run(spark: SparkSession, data_dir: str, job: str, ratings: DataFrame, config: ExperimentConfig) -> DataFrame:
+    return run_experiment(spark, ratings, config, _new_folder(spark, job, data_dir))
 
 
 def explicit_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,8 +56,7 @@ def explicit_experiment_from_lines(spark: SparkSession, data_dir: str) -> DataFr
     """The explicit experiment fed by the raw file; bad lines are set aside in a quarantine."""
     parsed, _ = quarantine_lines(spark, data_dir, "explicit_experiment_from_lines")
     ratings = parsed.where(F.col("status") == "ok").select("user_id", "item_id", "rating", "rated_at")
-    return _run(spark, data_dir, "explicit_experiment_from_lines", ratings, EXPLICIT,
-                table_path(data_dir, "rating_lines"))
+    return _run(spark, data_dir, "explicit_experiment_from_lines", ratings, EXPLICIT)
 
 
 def implicit_experiment_from_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,11 +64,9 @@ def implicit_experiment_from_lines(spark: SparkSession, data_dir: str) -> DataFr
     out = output_dir(spark, "implicit_experiment_from_lines", data_dir)
     labelled = raw.implicit_lines(rating_lines(spark, data_dir))
     # One write; the status=bad folder is the quarantine.
-    labelled.write.mode("overwrite").partitionBy("status").parquet(f"{out}/lines")
-    interactions = (spark.read.parquet(f"{out}/lines").where(F.col("status") == "ok")
+    interactions = (stored(labelled, f"{out}/lines", "status").where(F.col("status") == "ok")
                     .select("user_id", "item_id", "rating"))
-    return _run(spark, data_dir, "implicit_experiment_from_lines", interactions, IMPLICIT,
-                table_path(data_dir, "rating_lines"))
+    return _run(spark, data_dir, "implicit_experiment_from_lines", interactions, IMPLICIT)
 
 
 def experiment_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,18 +75,17 @@ def experiment_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     The resumed run reads the written factors back instead of retraining, so
     its report equals an uninterrupted run's.
     """
-    config = EXPLICIT.check()
-    run_dir = f"{output_dir(spark, 'experiment_restart', data_dir)}/{config.run_id(data_dir)}"
+    run_dir = _new_folder(spark, "experiment_restart", data_dir)
     ratings = read_table(spark, data_dir, "ratings")
-    run_experiment(spark, ratings, config, run_dir, stop_after="factors")
-    return round_values(run_experiment(spark, ratings, config, run_dir), REPORT_DIGITS)
+    run_experiment(spark, ratings, EXPLICIT, run_dir, stop_after="factors")
+    return run_experiment(spark, ratings, EXPLICIT, run_dir, resume=True)
 
 
 def parameter_grid_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The explicit report for rank in {10, 20, 40} x reg in {0.01, 0.1}, 10 iterations, one split."""
-    run_dir = output_dir(spark, "parameter_grid_experiment", data_dir)
+    run_dir = _new_folder(spark, "parameter_grid_experiment", data_dir)
     report = parameter_grid(spark, read_table(spark, data_dir, "ratings"), run_dir)
-    return round_values(report, REPORT_DIGITS).select(
+    return report.select(
         F.col("rank").cast("int"), F.col("reg").cast("double"), "metric", "protocol", "k", "value")
 
 
@@ -99,8 +94,7 @@ def given_model_report(spark: SparkSession, ratings: DataFrame, users: DataFrame
     """The explicit report on valid ratings with a given pair of factor tables."""
     valid = prep.valid_ratings(ratings).select("user_id", "item_id", "rating", "rated_at")
     train, test = prep.sides(prep.train_test_split(valid, 0.8, 0, "hash"))
-    report = evaluation_report(valid, train, test, users, items, spec)
-    return round_values(report, REPORT_DIGITS)
+    return evaluation_report(valid, train, test, users, items, spec)
 
 
 def given_model_experiment(spark: SparkSession, data_dir: str) -> DataFrame:

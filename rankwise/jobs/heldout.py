@@ -9,13 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankwise.jobs import REPORT_DIGITS
 from rankwise.jobs.prepare import hash_split
 from rankwise.jobs.sql import (HELDOUT_CTES, HELDOUT_REPORT, JAP_CTES, USABLE_ITEMS,
                                USABLE_USERS, with_ks)
 from rankwise.operators import prepare as prep
 from rankwise.operators import scoring
-from rankwise.operators.metrics import error_report, round_values
+from rankwise.operators.metrics import error_report
 from rankwise.operators.ranking import ideal_top_k as _ideal_top_k
 from rankwise.operators.ranking import top_k_by_prediction as _top_k
 from rankwise.plans.evaluation import heldout_per_user, heldout_report
@@ -76,32 +75,32 @@ select user_id, item_id, rating, prediction from jap
 def mse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean squared error of the stored model on scorable test rows."""
     report = error_report(labelled_test(spark, data_dir)).where(F.col("metric") == "mse")
-    return round_values(report, REPORT_DIGITS)
+    return report
 
 
 MSE_SQL = f"""
 with {JAP_CTES}
 select 'mse' as metric, null::varchar as protocol, null::int as k,
-       round(avg((rating - prediction) * (rating - prediction)), 6) as value from jap
+       avg((rating - prediction) * (rating - prediction)) as value from jap
 """
 
 
 def mae(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean absolute error of the stored model on scorable test rows."""
     report = error_report(labelled_test(spark, data_dir)).where(F.col("metric") == "mae")
-    return round_values(report, REPORT_DIGITS)
+    return report
 
 
 MAE_SQL = f"""
 with {JAP_CTES}
 select 'mae' as metric, null::varchar as protocol, null::int as k,
-       round(avg(abs(rating - prediction)), 6) as value from jap
+       avg(abs(rating - prediction)) as value from jap
 """
 
 
 def _per_user(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
     per_user = heldout_per_user(labelled_test(spark, data_dir), 1, 20)
-    return round_values(per_user.select("user_id", "k", F.col(column).alias("value")), REPORT_DIGITS)
+    return per_user.select("user_id", "k", F.col(column).alias("value"))
 
 
 def dcg_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +110,7 @@ def dcg_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DCG_BY_USER_SQL = f"""
 with {JAP_CTES}, {with_ks()}, {HELDOUT_CTES}
-select user_id, k, round(dcg, 6) as value from hpv
+select user_id, k, dcg as value from hpv
 """
 
 
@@ -122,7 +121,7 @@ def ndcg_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
 
 NDCG_BY_USER_SQL = f"""
 with {JAP_CTES}, {with_ks()}, {HELDOUT_CTES}
-select user_id, k, round(ndcg, 6) as value from hpv
+select user_id, k, ndcg as value from hpv
 """
 
 
@@ -133,13 +132,13 @@ def precision_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PRECISION_BY_USER_SQL = f"""
 with {JAP_CTES}, {with_ks()}, {HELDOUT_CTES}
-select user_id, k, round(precision, 6) as value from hpv
+select user_id, k, precision as value from hpv
 """
 
 
 def sweep_heldout(spark: SparkSession, data_dir: str, k_min: int = 1, k_max: int = 20) -> DataFrame:
     """Held-out NDCG and precision for every k in the range, from one ranking pass."""
-    return round_values(heldout_report(labelled_test(spark, data_dir), k_min, k_max), REPORT_DIGITS)
+    return heldout_report(labelled_test(spark, data_dir), k_min, k_max)
 
 
 SWEEP_HELDOUT_SQL = f"""

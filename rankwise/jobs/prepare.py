@@ -10,6 +10,7 @@ from rankwise.jobs.lines import QUARANTINE_RATING_LINES_SQL
 from rankwise.jobs.sql import DEDUPED, SPLIT, VALID
 from rankwise.operators import prepare as prep
 from rankwise.operators.als import validate_factor_tables as _validate_factors
+from rankwise.session import stored
 from rankwise.sources.lines import quarantine_rating_lines
 from rankwise.sources.tables import item_factors, read_table, user_factors
 
@@ -48,9 +49,9 @@ def validate_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     out = output_dir(spark, "validate_ratings", data_dir)
     labelled = prep.validate_ratings(read_table(spark, data_dir, "ratings"))
-    labelled.write.mode("overwrite").partitionBy("status").parquet(f"{out}/ratings")
+    stored_rows = stored(labelled, f"{out}/ratings", "status")
     cols = ["user_id", "item_id", "rating", "rated_at", "loaded_at"]
-    return spark.read.parquet(f"{out}/ratings").select(*cols, "status", "reason")
+    return stored_rows.select(*cols, "status", "reason")
 
 
 VALIDATE_RATINGS_SQL = """
@@ -115,13 +116,11 @@ def merge_rating_lines_into_ratings(spark: SparkSession, data_dir: str) -> DataF
     """
     out = output_dir(spark, "merge_rating_lines_into_ratings", data_dir)
     lines = quarantine_rating_lines(read_table(spark, data_dir, "rating_lines"))
-    lines.write.mode("overwrite").partitionBy("status").parquet(f"{out}/lines")
-    incoming = (spark.read.parquet(f"{out}/lines").where(F.col("status") == "ok")
+    incoming = (stored(lines, f"{out}/lines", "status").where(F.col("status") == "ok")
                 .select("user_id", "item_id", "rating", "rated_at"))
     existing = valid_ratings(spark, data_dir).select("user_id", "item_id", "rating", "rated_at")
     merged = prep.merge_ratings(existing, incoming)
-    merged.write.mode("overwrite").parquet(f"{out}/ratings")
-    return spark.read.parquet(f"{out}/ratings")
+    return stored(merged, f"{out}/ratings")
 
 
 MERGE_RATING_LINES_INTO_RATINGS_SQL = f"""
@@ -149,8 +148,7 @@ def train_test_split_random(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid rows split row by row at random with seed 0, 80% train; written, then read back."""
     out = output_dir(spark, "train_test_split_random", data_dir)
     split = prep.train_test_split(valid_ratings(spark, data_dir), 0.8, 0, "random")
-    split.select("user_id", "item_id", "rating", "rated_at", "side").write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    return stored(split.select("user_id", "item_id", "rating", "rated_at", "side"), out)
 
 
 def user_histories(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from rankwise.jobs.prepare import valid_ratings
 from rankwise.operators import prepare as prep
 from rankwise.operators.als import AlsParams, factor_sides
 from rankwise.plans import recommend as rec
+from rankwise.session import stored
 from rankwise.sources.tables import item_factors, read_table, user_factors
 
 IMPLICIT = AlsParams(rank=20, iterations=100, reg=0.01, seed=0, implicit=True, alpha=0.01)
@@ -17,8 +18,7 @@ EXPLICIT = AlsParams(rank=20, iterations=100, reg=0.01, seed=0)
 
 
 def _write(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return stored(df, path)
 
 
 def _positions(df: DataFrame) -> DataFrame:
@@ -67,10 +67,9 @@ def trained_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     out = output_dir(spark, "trained_recommendations", data_dir)
     interactions = prep.to_implicit_ratings(read_table(spark, data_dir, "ratings"))
     users, items = rec.train_factors(interactions, IMPLICIT)
-    factor_sides(users, items).write.mode("overwrite").partitionBy("side").parquet(f"{out}/factors")
-    stored = spark.read.parquet(f"{out}/factors")
-    users = stored.where(F.col("side") == "user").select(F.col("id").alias("user_id"), "features")
-    items = stored.where(F.col("side") == "item").select(F.col("id").alias("item_id"), "features")
+    factors = stored(factor_sides(users, items), f"{out}/factors", "side")
+    users = factors.where(F.col("side") == "user").select(F.col("id").alias("user_id"), "features")
+    items = factors.where(F.col("side") == "item").select(F.col("id").alias("item_id"), "features")
     recs = rec.recommend_with_model(interactions, users, items, 10)
     return _positions(_write(recs, f"{out}/recommendations"))
 
@@ -79,9 +78,8 @@ def trained_pair_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explicit ALS on all valid ratings, then a prediction for every requested row (NULL if unknown)."""
     out = output_dir(spark, "trained_pair_predictions", data_dir)
     users, items = rec.train_factors(valid_ratings(spark, data_dir), EXPLICIT)
-    factor_sides(users, items).write.mode("overwrite").partitionBy("side").parquet(f"{out}/factors")
-    stored = spark.read.parquet(f"{out}/factors")
-    users = stored.where(F.col("side") == "user").select(F.col("id").alias("user_id"), "features")
-    items = stored.where(F.col("side") == "item").select(F.col("id").alias("item_id"), "features")
+    factors = stored(factor_sides(users, items), f"{out}/factors", "side")
+    users = factors.where(F.col("side") == "user").select(F.col("id").alias("user_id"), "features")
+    items = factors.where(F.col("side") == "item").select(F.col("id").alias("item_id"), "features")
     preds = rec.predict_requested(read_table(spark, data_dir, "qualifying_pairs"), users, items)
     return _write(preds, f"{out}/predictions")

@@ -63,10 +63,10 @@ hpv as (select user_id, k, dcg,
 
 HELDOUT_REPORT = """
 select 'ndcg' as metric, 'held_out' as protocol, ks.k,
-       round((select avg(coalesce(ndcg, 0)) from hpv where hpv.k = ks.k), 6) as value from ks
+       (select avg(coalesce(ndcg, 0)) from hpv where hpv.k = ks.k) as value from ks
 union all
 select 'precision', 'held_out', ks.k,
-       round((select avg(precision) from hpv where hpv.k = ks.k), 6) from ks
+       (select avg(precision) from hpv where hpv.k = ks.k) from ks
 """
 
 # Catalog per (user, k): users in train and test, candidates = catalog minus train,
@@ -107,9 +107,9 @@ cpv as (select cu.user_id, ks.k,
 
 CATALOG_REPORT = """
 select 'ndcg' as metric, 'catalog' as protocol, ks.k,
-       round((select avg(ndcg) from cpv where cpv.k = ks.k), 6) as value from ks
+       (select avg(ndcg) from cpv where cpv.k = ks.k) as value from ks
 union all
-select 'precision', 'catalog', ks.k, round((select avg(precision) from cpv where cpv.k = ks.k), 6) from ks
+select 'precision', 'catalog', ks.k, (select avg(precision) from cpv where cpv.k = ks.k) from ks
 """
 
 # Supplied per (user, k) over a score table {scores}(user_id, item_id, prediction) and truth.
@@ -134,9 +134,9 @@ spv as (select user_id, k, case when idcg <> 0 then dcg / idcg end as ndcg, hits
 
 SUPPLIED_REPORT = """
 select 'ndcg' as metric, 'supplied' as protocol, ks.k,
-       round((select avg(coalesce(ndcg, 0)) from spv where spv.k = ks.k), 6) as value from ks
+       (select avg(coalesce(ndcg, 0)) from spv where spv.k = ks.k) as value from ks
 union all
-select 'precision', 'supplied', ks.k, round((select avg(precision) from spv where spv.k = ks.k), 6) from ks
+select 'precision', 'supplied', ks.k, (select avg(precision) from spv where spv.k = ks.k) from ks
 """
 
 COUNTS_AND_ERRORS = """
@@ -144,8 +144,8 @@ select 'n_users' as metric, null::varchar as protocol, null::int as k,
        (select count(distinct user_id) from valid)::double as value
 union all select 'n_items', null, null, (select count(distinct item_id) from valid)::double
 union all select 'n_ratings', null, null, (select count(*) from valid)::double
-union all select 'mse', null, null, round((select avg((rating - prediction) * (rating - prediction)) from jap), 6)
-union all select 'mae', null, null, round((select avg(abs(rating - prediction)) from jap), 6)
+union all select 'mse', null, null, (select avg((rating - prediction) * (rating - prediction)) from jap)
+union all select 'mae', null, null, (select avg(abs(rating - prediction)) from jap)
 """
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankwise.jobs import REPORT_DIGITS, output_dir
+from rankwise.jobs import output_dir
 from rankwise.jobs.catalog import _sides
 from rankwise.jobs.heldout import labelled_test
 from rankwise.jobs.prepare import valid_ratings
@@ -18,11 +18,11 @@ from rankwise.jobs.sql import (DEDUPED, HELDOUT_CTES, JAP_CTES, SUPPLIED_REPORT,
                                supplied_ctes, with_ks)
 from rankwise.operators import prepare as prep
 from rankwise.operators import scoring
-from rankwise.operators.metrics import round_values
 from rankwise.operators.ranking import flatten_supplied_lists as _flatten
 from rankwise.operators.ranking import group_supplied_scores as _group
 from rankwise.plans.evaluation import (CATALOG, HELD_OUT, SUPPLIED, catalog_per_user, catalog_users,
                                        heldout_per_user, supplied_per_user, supplied_report)
+from rankwise.session import stored
 from rankwise.sources.tables import item_factors, read_table, user_factors
 
 
@@ -87,12 +87,13 @@ where s.prediction is not null and not isnan(s.prediction)
 
 def supplied_sweep(spark: SparkSession, data_dir: str, scores: DataFrame, k_min: int = 1,
                    k_max: int = 20) -> DataFrame:
-    return round_values(supplied_report(scores, truth(spark, data_dir), k_min, k_max), REPORT_DIGITS)
+    return supplied_report(scores, truth(spark, data_dir), k_min, k_max)
 
 
 def supplied_scores_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Supplied NDCG and precision of the flat outside scores for k 1-20."""
-    return supplied_sweep(spark, data_dir, flat_scores(spark, data_dir))
+    """Supplied NDCG and precision of the flat outside scores for k 1-20; the report is written."""
+    report = supplied_sweep(spark, data_dir, flat_scores(spark, data_dir))
+    return stored(report, output_dir(spark, "supplied_scores_evaluation", data_dir))
 
 
 def _supplied_sql(scores: str, lo: int, hi: int, metric: str | None = None) -> str:
@@ -105,8 +106,9 @@ SUPPLIED_SCORES_EVALUATION_SQL = _supplied_sql("external_scores", 1, 20)
 
 
 def supplied_lists_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Supplied NDCG and precision of the per-user outside lists for k 1-20."""
-    return supplied_sweep(spark, data_dir, list_scores(spark, data_dir))
+    """Supplied NDCG and precision of the per-user outside lists for k 1-20; the report is written."""
+    report = supplied_sweep(spark, data_dir, list_scores(spark, data_dir))
+    return stored(report, output_dir(spark, "supplied_lists_evaluation", data_dir))
 
 
 SUPPLIED_LISTS_EVALUATION_SQL = (
@@ -166,14 +168,13 @@ def per_user_metric_table(spark: SparkSession, data_dir: str) -> DataFrame:
         "user_id", F.lit(CATALOG).alias("protocol"), "k", "ndcg", "precision")
     sup = supplied_per_user(flat_scores(spark, data_dir), truth(spark, data_dir), 10, 10).select(
         "user_id", F.lit(SUPPLIED).alias("protocol"), "k", "ndcg", "precision")
-    table = round_values(held.unionByName(cat).unionByName(sup), REPORT_DIGITS, ("ndcg", "precision"))
-    table.write.mode("overwrite").partitionBy("protocol").parquet(out)
-    return spark.read.parquet(out).select("user_id", "protocol", F.col("k").cast("int"), "ndcg", "precision")
+    table = held.unionByName(cat).unionByName(sup)
+    return stored(table, out, "protocol").select("user_id", "protocol", F.col("k").cast("int"), "ndcg", "precision")
 
 
 PER_USER_METRIC_TABLE_SQL = f"""
 with {JAP_CTES}, {with_ks(10, 10)}, {HELDOUT_CTES}, {catalog_ctes(10)}, {supplied_ctes(with_valid=False)}
-select user_id, 'held_out' as protocol, k, round(ndcg, 6) as ndcg, round(precision, 6) as precision from hpv
-union all select user_id, 'catalog', k, round(ndcg, 6), round(precision, 6) from cpv
-union all select user_id, 'supplied', k, round(ndcg, 6), round(precision, 6) from spv
+select user_id, 'held_out' as protocol, k, ndcg, precision from hpv
+union all select user_id, 'catalog', k, ndcg, precision from cpv
+union all select user_id, 'supplied', k, ndcg, precision from spv
 """

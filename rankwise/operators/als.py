@@ -11,10 +11,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankwise.session import default_parallelism, ensure_checkpoint_dir
+from rankwise.session import ensure_checkpoint_dir
 
 
 @dataclass(frozen=True)
@@ -40,16 +40,19 @@ class AlsParams:
         return self
 
 
-def _blocks(spark: SparkSession, blocks: int | None) -> int:
-    # ml.ALS has no automatic block count; follow the cluster's parallelism.
-    return int(blocks) if blocks else max(2, min(default_parallelism(spark), 1024))
+def block_count(rows: int) -> int:
+    """Blocks for a number of training rows: small ones up to 64, from then on as many as keep them at 2 million rows.
+
+    It depends on the data only, so that a model does not change with the cluster.
+    """
+    return max(2, min(64, -(-rows // 50_000)), -(-rows // 2_000_000))
 
 
 def fit_als(train: DataFrame, params: AlsParams):
     """Fit ``pyspark.ml.recommendation.ALS`` on (user_id, item_id, rating) rows.
 
     Repeated pairs are all used: in explicit mode each is one observation, in
-    implicit mode each adds its confidence ``1 + alpha * rating``.
+    implicit mode their strengths add up to one observation of preference 1.
     Regularization is scaled by each vector's number of ratings (ALS-WR).
     """
     from pyspark.ml.recommendation import ALS
@@ -57,7 +60,10 @@ def fit_als(train: DataFrame, params: AlsParams):
     params.check()
     spark = train.sparkSession
     ensure_checkpoint_dir(spark)
-    b = _blocks(spark, params.blocks)
+    train = train.select("user_id", "item_id", F.col("rating").cast("double").alias("rating"))
+    if params.implicit:
+        train = train.groupBy("user_id", "item_id").agg(F.sum("rating").alias("rating"))
+    b = int(params.blocks or block_count(train.count()))
     als = ALS(
         rank=int(params.rank), maxIter=int(params.iterations), regParam=float(params.reg),
         seed=int(params.seed), implicitPrefs=bool(params.implicit), alpha=float(params.alpha),

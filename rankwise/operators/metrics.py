@@ -142,11 +142,3 @@ def count_report(stats: DataFrame) -> DataFrame:
         F.struct(F.lit("n_ratings").alias("metric"), F.col("n_ratings").cast("double").alias("value")),
     )).alias("_m")).select(F.col("_m.metric").alias("metric"), F.lit(None).cast("string").alias("protocol"),
                            F.lit(None).cast("int").alias("k"), F.col("_m.value").alias("value"))
-
-
-def round_values(df: DataFrame, digits: int | None, columns: tuple[str, ...] = ("value",)) -> DataFrame:
-    """Round metric columns for stable comparison across engines; ``None`` keeps full precision."""
-    if digits is None:
-        return df
-    return df.select(*[F.round(F.col(c), digits).alias(c) if c in columns else F.col(c)
-                       for c in df.columns])

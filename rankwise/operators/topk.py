@@ -55,6 +55,11 @@ _RESULT_SCHEMA = "user_id bigint, item_id bigint, prediction double"
 _PAIR_SCHEMA = "user_id bigint, item_id bigint"
 
 
+def _with_long_ids(table: DataFrame) -> DataFrame:
+    """Ids as bigint: blocks are dealt by hash, and equal numbers of other types hash differently."""
+    return table.withColumns({c: F.col(c).cast("bigint") for c in ("user_id", "item_id") if c in table.columns})
+
+
 def _block(col: str, n: int):
     return F.pmod(F.xxhash64(F.col(col)), F.lit(n)).cast("int")
 
@@ -266,6 +271,7 @@ def recommend_top_k(users: DataFrame, user_factors: DataFrame, items: DataFrame,
     if int(k) < 1:
         raise ValueError(f"k must be at least 1, got {k}")
     spark = users.sparkSession
+    users, user_factors, items, seen = (_with_long_ids(t) for t in (users, user_factors, items, seen))
     item_rows_df = items.select("item_id", F.col("features").cast("array<double>").alias("features"))
     user_rows_df = (users.select("user_id").distinct()
                     .join(user_factors.select("user_id", F.col("features").cast("array<double>")
@@ -289,6 +295,7 @@ def unseen_pairs(users: DataFrame, items: DataFrame, seen: DataFrame,
     intermediate is built and each task emits one bounded block.
     """
     spark = users.sparkSession
+    users, items, seen = (_with_long_ids(t) for t in (users, items, seen))
     u = users.select("user_id").distinct()
     i = items.select("item_id").distinct()
     n_ub, n_ib = _block_counts(spark, u.count(), i.count(), user_rows, item_rows)

@@ -22,6 +22,7 @@ from rankwise.operators.prepare import dedupe_ratings
 from rankwise.operators.ranking import k_range, rank_within_user
 from rankwise.operators.scoring import label_scores, usable_scores
 from rankwise.operators.topk import recommend_top_k
+from rankwise.session import ensure_checkpoint_dir
 
 HELD_OUT = "held_out"
 CATALOG = "catalog"
@@ -83,6 +84,7 @@ def catalog_per_user(users: DataFrame, user_factors: DataFrame, catalog: DataFra
     lo, hi = k_range(k_min, k_max)
     # The user list feeds the ranking, the truth, the trained counts and the final join;
     # a reliable checkpoint derives it once (one id column, small next to the ratings).
+    ensure_checkpoint_dir(users.sparkSession)
     users = users.select("user_id").distinct().checkpoint(eager=True)
     if recommendations is None:
         recommendations = recommend_top_k(users, user_factors, catalog, train, hi)

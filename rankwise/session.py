@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 WORKSPACE_CONF = "rankwise.workspace"
 
@@ -82,5 +82,11 @@ def written(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, path.rstrip("/") + "/_SUCCESS")
 
 
+def stored(df: DataFrame, path: str, *partition_by: str) -> DataFrame:
+    """Write ``df`` to ``path`` and return it read back; a table without rows keeps its columns."""
+    df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def default_parallelism(spark: SparkSession) -> int:
     return max(1, int(spark.sparkContext.defaultParallelism))

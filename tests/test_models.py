@@ -69,7 +69,11 @@ def test_resumed_experiment_equals_uninterrupted(spark, data_root, scratch):
     whole = run_experiment(spark, ratings, config, os.path.join(scratch, "whole"))
     stopped = os.path.join(scratch, "stopped")
     assert run_experiment(spark, ratings, config, stopped, stop_after="factors") is None
-    resumed = run_experiment(spark, ratings, config, stopped)
+    with pytest.raises(ValueError, match="already holds a run"):
+        run_experiment(spark, ratings, config, stopped)
+    with pytest.raises(ValueError, match="other options or ratings"):
+        run_experiment(spark, ratings.limit(500), config, stopped, resume=True)
+    resumed = run_experiment(spark, ratings, config, stopped, resume=True)
     def key(r):
         return r["metric"], r["protocol"] or "", r["k"] or 0
 
