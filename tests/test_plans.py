@@ -24,7 +24,8 @@ def test_heldout_sweep_is_bounded_and_jvm_only(spark, data_root):
 
 
 def test_supplied_sweep_has_no_python(spark, data_root):
-    plan = _plan(supplied.supplied_scores_evaluation(spark, os.path.join(data_root, "sf0.001")))
+    sf_dir = os.path.join(data_root, "sf0.001")
+    plan = _plan(supplied.supplied_sweep(spark, sf_dir, supplied.flat_scores(spark, sf_dir)))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "WindowGroupLimit" in plan
 
