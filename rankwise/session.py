@@ -82,6 +82,13 @@ def written(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, path.rstrip("/") + "/_SUCCESS")
 
 
+def written_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders matching a glob pattern to which a Spark write completed."""
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    found = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marker)
+    return [status.getPath().getParent().toString() for status in found or []]
+
+
 def stored(df: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write ``df`` to ``path`` and return it read back; a table without rows keeps its columns."""
     df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)

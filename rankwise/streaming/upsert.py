@@ -1,13 +1,14 @@
 """Keep the latest rating per (user, item) as ratings stream in.
 
-The stream is a stateful aggregation: the state store holds one row per
-pair, the maximum of (time known, rated_at, rating).  That maximum does not
-depend on arrival order or batch boundaries, so late rows win exactly when
-their rating time is later.  In update mode each micro-batch emits the
-pairs it changed; ``foreachBatch`` writes them to ``changes/batch=<id>``,
-overwriting that one folder, so a replayed batch after a restart replaces
-its own output instead of adding to it.  Reading the table takes the
-latest version of each pair across the change folders.
+Each micro-batch is reduced to one row per pair, the maximum of (time known,
+rated_at, rating), and written to ``changes/batch=<id>``.  A batch replayed
+after a restart replaces its own folder.  Reading the table takes the maximum
+over all batches, which does not depend on arrival order or batch boundaries,
+so late rows win exactly when their rating time is later.  The stream itself
+keeps no state.
+
+``write_snapshot`` merges the batches so far.  Later reads start from the newest
+snapshot and take only the batches after it; older folders may then be deleted.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rankwise.operators.prepare import is_valid
+from rankwise.session import written_folders
 from rankwise.streaming import stream_path
 
 def _latest_key() -> Column:
@@ -24,9 +26,9 @@ def _latest_key() -> Column:
                     F.col("rating").alias("r"))
 
 
-def latest_per_pair(stream: DataFrame) -> DataFrame:
-    """Streaming aggregate of valid rows: user_id, item_id, best (known, t, r)."""
-    return (stream.where(is_valid())
+def latest_per_pair(ratings: DataFrame) -> DataFrame:
+    """Valid rows reduced to user_id, item_id, best (known, t, r)."""
+    return (ratings.where(is_valid())
             .groupBy("user_id", "item_id").agg(F.max(_latest_key()).alias("best")))
 
 
@@ -40,18 +42,35 @@ def start_upsert(spark: SparkSession, source: str, schema, table_dir: str, check
     changes = f"{table_dir.rstrip('/')}/changes"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        (batch.select("user_id", "item_id", "best")
-         .write.mode("overwrite").parquet(f"{changes}/batch={batch_id}"))
+        latest_per_pair(batch).write.mode("overwrite").parquet(f"{changes}/batch={batch_id}")
 
-    writer = (latest_per_pair(stream).writeStream.outputMode("update")
+    writer = (stream.writeStream
               .option("checkpointLocation", checkpoint).foreachBatch(write_batch))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
+def _merged(spark: SparkSession, table_dir: str) -> tuple[DataFrame, int | None]:
+    """Best row per pair from the newest snapshot and the batches after it, and that snapshot's last batch."""
+    table_dir = table_dir.rstrip("/")
+    changes = spark.read.parquet(f"{table_dir}/changes")
+    done = [int(path.rsplit("=", 1)[1]) for path in written_folders(spark, f"{table_dir}/snapshots/last_batch=*")]
+    rows = changes.select("user_id", "item_id", "best")
+    if done:
+        rows = changes.where(F.col("batch") > max(done)).select("user_id", "item_id", "best").unionByName(
+            spark.read.parquet(f"{table_dir}/snapshots/last_batch={max(done)}"))
+    return rows.groupBy("user_id", "item_id").agg(F.max("best").alias("best")), max(done, default=None)
+
+
+def write_snapshot(spark: SparkSession, table_dir: str) -> None:
+    """Merge all batches so far into a new snapshot; call it while the stream is stopped."""
+    merged, done = _merged(spark, table_dir)
+    last = spark.read.parquet(f"{table_dir.rstrip('/')}/changes").agg(F.max("batch")).first()[0]
+    if last is not None and last != done:
+        merged.write.mode("overwrite").parquet(f"{table_dir.rstrip('/')}/snapshots/last_batch={last}")
+
+
 def read_upserted(spark: SparkSession, table_dir: str) -> DataFrame:
     """The current table: one row per pair, user_id, item_id, rating, rated_at."""
-    changes = spark.read.parquet(f"{table_dir.rstrip('/')}/changes")
-    return (changes.groupBy("user_id", "item_id").agg(F.max("best").alias("best"))
-            .select("user_id", "item_id", F.col("best.r").alias("rating"),
-                    F.col("best.t").alias("rated_at")))
+    return _merged(spark, table_dir)[0].select(
+        "user_id", "item_id", F.col("best.r").alias("rating"), F.col("best.t").alias("rated_at"))

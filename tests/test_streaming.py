@@ -12,7 +12,7 @@ from rankwise.sources.lines import quarantine_rating_lines
 from rankwise.sources.tables import read_table
 from rankwise.streaming.ingest import read_ingested, start_ingest
 from rankwise.streaming.profile import read_profile, start_profile
-from rankwise.streaming.upsert import read_upserted, start_upsert
+from rankwise.streaming.upsert import read_upserted, start_upsert, write_snapshot
 
 
 def _arrivals(df, order_col, parts, folder):
@@ -44,11 +44,15 @@ def test_upsert_survives_restarts(spark, data_root, scratch):
     source, table, ckpt = (os.path.join(scratch, n) for n in ("source", "table", "ckpt"))
     _publish(paths[:2], source)
     start_upsert(spark, source, ratings.schema, table, ckpt, max_files_per_trigger=1).awaitTermination()
+    write_snapshot(spark, table)
     _publish(paths[2:], source)
     start_upsert(spark, source, ratings.schema, table, ckpt, max_files_per_trigger=1).awaitTermination()
     start_upsert(spark, source, ratings.schema, table, ckpt).awaitTermination()
     want = prep.dedupe_ratings(prep.valid_ratings(ratings).select("user_id", "item_id", "rating", "rated_at"))
     assert _sorted(read_upserted(spark, table)) == _sorted(want)
+    write_snapshot(spark, table)
+    assert _sorted(read_upserted(spark, table)) == _sorted(want)
+    assert sorted(os.listdir(os.path.join(table, "snapshots"))) == ["last_batch=1", "last_batch=3"]
 
 
 def test_ingest_each_line_once(spark, data_root, scratch):
