@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from rankwise.jobs.lines import QUARANTINE_RATING_LINES_SQL
 from rankwise.jobs.sql import DEDUPED, SPLIT, VALID
 from rankwise.operators import prepare as prep
 from rankwise.operators.als import validate_factor_tables as _validate_factors
-from rankwise.session import stored
+from rankwise.session import stored, workspace
 from rankwise.sources.lines import quarantine_rating_lines
 from rankwise.sources.tables import item_factors, read_table, user_factors
 
@@ -24,6 +26,12 @@ def hash_split(spark: SparkSession, data_dir: str, seed: int = 0, ratio: float =
     return prep.train_test_split(valid_ratings(spark, data_dir), ratio, seed, "hash")
 
 
+def written_sides(spark: SparkSession, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Train and test rows of the hash split (seed 0, ratio 0.8), written once for reports that read them often."""
+    split = prep.train_test_split(rows, 0.8, 0, "hash")
+    return prep.sides(stored(split, f"{workspace(spark)}/rankwise/splits/{uuid4().hex}", "side"))
+
+
 def dataset_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct users, distinct items and rows of the valid ratings."""
     return prep.dataset_stats(valid_ratings(spark, data_dir))

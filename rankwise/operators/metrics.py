@@ -8,7 +8,7 @@ For one user, let g1, g2, ... be the gains of the candidates in ranked order.
 * Precision@k counts gains at or above a threshold among the first min(k, n).
 
 Each user's ranking is computed once at the largest k as a bounded array of
-gains; every smaller k is a slice of it, so a sweep costs one ranking pass.
+gains; its running sums hold the values of every smaller k.
 The three protocols differ in the threshold, the precision denominator and
 how undefined users enter the mean (see ``plans.evaluation``).
 """
@@ -29,21 +29,15 @@ def _gains(positioned: Column) -> Column:
     return F.transform(F.sort_array(positioned), lambda x: x["gain"])
 
 
-def spread_by_user(df: DataFrame) -> DataFrame:
-    """Hash rows by user into one partition per core before a per-user sweep.
-
-    The ranked rows are few bytes per user but the sweep computes every k for
-    each of them; AQE sizes partitions by bytes and would fold the stage into
-    one task, so the count is pinned (the following groupBy reuses it).
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(max(1, cores), "user_id")
-
-
 def gain_lists(df: DataFrame, k_max: int, gain: str = "rating",
                pred_order: tuple[Column, ...] | None = None,
                best_order: tuple[Column, ...] | None = None) -> DataFrame:
-    """user_id, gains, ideal: each user's first ``k_max`` gains in predicted and in ideal order."""
+    """user_id, gains, ideal: each user's first ``k_max`` gains in predicted and in ideal order.
+
+    The rows are computed and shuffled once, by user and item, and both rankings read them.  A heavy
+    user's rows thus lie in many tasks, each of which passes on at most ``k_max`` of them.
+    """
+    df = df.repartition("user_id", "item_id")
     pred_order = pred_order or predicted_order()
     best_order = best_order or ideal_order()
     pred = (rank_within_user(df, pred_order, k_max, "_pos")
@@ -51,20 +45,20 @@ def gain_lists(df: DataFrame, k_max: int, gain: str = "rating",
     ideal = (rank_within_user(df, best_order, k_max, "_pos")
              .select("user_id", F.lit(1).alias("_kind"), "_pos", F.col(gain).alias("_gain")))
     entry = F.struct(F.col("_pos").alias("position"), F.col("_gain").alias("gain"))
-    return (spread_by_user(pred.unionByName(ideal)).groupBy("user_id")
+    return (pred.unionByName(ideal).groupBy("user_id")
             .agg(F.collect_list(F.when(F.col("_kind") == 0, entry)).alias("_p"),
                  F.collect_list(F.when(F.col("_kind") == 1, entry)).alias("_i"))
             .select("user_id", _gains(F.col("_p")).alias("gains"), _gains(F.col("_i")).alias("ideal")))
 
 
-def dcg_at(gains: Column, k: Column) -> Column:
-    head = F.slice(gains, 1, k)
-    discounted = F.transform(head, lambda g, i: g / F.log2(i + 2))
-    return F.aggregate(discounted, F.lit(0.0), lambda acc, v: acc + v)
+def _running_sums(values: Column, zero: Column) -> Column:
+    """``zero``, then the sum of the first 1, 2, ... values."""
+    return F.aggregate(values, F.array(zero),
+                       lambda sums, v: F.concat(sums, F.array(F.element_at(sums, -1) + v)))
 
 
-def hits_at(gains: Column, k: Column, threshold: float) -> Column:
-    return F.size(F.filter(F.slice(gains, 1, k), lambda g: g >= F.lit(float(threshold))))
+def _discounted(gains: Column) -> Column:
+    return F.transform(gains, lambda g, i: g / F.log2(i + 2))
 
 
 def sweep_rows(lists: DataFrame, k_min: int, k_max: int, threshold: float,
@@ -77,15 +71,18 @@ def sweep_rows(lists: DataFrame, k_min: int, k_max: int, threshold: float,
     lo, hi = k_range(k_min, k_max)
     gains = F.coalesce(F.col("gains"), F.array().cast("array<double>"))
     ideal = F.coalesce(F.col("ideal"), F.array().cast("array<double>"))
-    k = F.col("k")
-    rows = lists.select("user_id", gains.alias("_g"), ideal.alias("_ig"),
-                        F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias("k"))
-    dcg = dcg_at(F.col("_g"), k)
-    idcg = dcg_at(F.col("_ig"), k)
-    hits = hits_at(F.col("_g"), k, threshold)
-    shown = F.size(F.slice(F.col("_g"), 1, k))
-    out = rows.select("user_id", k.cast("int").alias("k"), dcg.alias("dcg"), idcg.alias("ideal_dcg"),
-                      hits.alias("hits"), shown.alias("shown"))
+    hits = F.transform(gains, lambda g: F.when(g >= F.lit(float(threshold)), 1).otherwise(0))
+    sums = lists.select("user_id", _running_sums(_discounted(gains), F.lit(0.0)).alias("_dcg"),
+                        _running_sums(_discounted(ideal), F.lit(0.0)).alias("_ideal"),
+                        _running_sums(hits, F.lit(0)).alias("_hits"))
+    rows = sums.select("*", F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias("k"))
+
+    def at_k(name: str) -> Column:
+        return F.element_at(name, F.least(F.col("k") + 1, F.size(name)))
+
+    out = rows.select("user_id", F.col("k").cast("int").alias("k"), at_k("_dcg").alias("dcg"),
+                      at_k("_ideal").alias("ideal_dcg"), at_k("_hits").alias("hits"),
+                      F.least(F.col("k"), F.size("_hits") - 1).alias("shown"))
     denominator = F.col("k") if precision_over_k else F.col("shown")
     return out.select(
         "*",

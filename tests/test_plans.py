@@ -23,6 +23,17 @@ def test_heldout_sweep_is_bounded_and_jvm_only(spark, data_root):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
+def test_heavy_users_are_spread_before_ranking(spark, data_root):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(heldout.sweep_heldout(spark, os.path.join(data_root, "sf0.001")))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    ranking = plan[plan.index("WindowGroupLimit"):]
+    assert "REPARTITION_BY_COL" in ranking[:ranking.index("SortMergeJoin")]
+    assert ranking.index("Exchange hashpartitioning(user_id") < ranking.index("REPARTITION_BY_COL")
+
+
 def test_supplied_sweep_has_no_python(spark, data_root):
     sf_dir = os.path.join(data_root, "sf0.001")
     plan = _plan(supplied.supplied_sweep(spark, sf_dir, supplied.flat_scores(spark, sf_dir)))
