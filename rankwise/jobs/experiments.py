@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from rankwise.jobs import output_dir
 from rankwise.jobs.lines import quarantine_lines, rating_lines
 from rankwise.jobs.models import model_root, save_factor_model
+from rankwise.jobs.prepare import valid_ratings, written_sides
 from rankwise.jobs.sql import (CATALOG_REPORT, COUNTS_AND_ERRORS, HELDOUT_CTES, HELDOUT_REPORT, JAP_CTES,
-                               catalog_ctes, with_ks)
+                               SCORE_CTES, SPLIT_CTES, catalog_ctes, with_ks)
 from rankwise.operators import prepare as prep
 from rankwise.plans.experiment import ExperimentConfig, parameter_grid, run_experiment
-from rankwise.plans.report import ReportSpec, evaluation_report
+from rankwise.plans.report import ReportSpec, baseline_report, evaluation_report
 from rankwise.session import stored
 from rankwise.sources import lines as raw
 from rankwise.sources import models
@@ -93,7 +94,7 @@ def given_model_report(spark: SparkSession, ratings: DataFrame, users: DataFrame
                        spec: ReportSpec = ReportSpec()) -> DataFrame:
     """The explicit report on valid ratings with a given pair of factor tables."""
     valid = prep.valid_ratings(ratings).select("user_id", "item_id", "rating", "rated_at")
-    train, test = prep.sides(prep.train_test_split(valid, 0.8, 0, "hash"))
+    train, test = written_sides(spark, valid)
     return evaluation_report(valid, train, test, users, items, spec)
 
 
@@ -114,6 +115,30 @@ union all {CATALOG_REPORT}
 """
 
 
+def baseline_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Item popularity and item mean ratings under the explicit protocols: the bar for a trained model."""
+    rows = valid_ratings(spark, data_dir).select("user_id", "item_id", "rating", "rated_at")
+    report = baseline_report(*written_sides(spark, rows))
+    return stored(report, output_dir(spark, "baseline_experiment", data_dir))
+
+
+def _baseline_sql(baseline: str, score: str, metrics: str) -> str:
+    """The explicit report with vectors of length 1: 1.0 for each user, the score for each item."""
+    return f"""
+select '{baseline}' as baseline, * from (
+  with {SPLIT_CTES},
+  user_vectors as (select distinct user_id, [1.0::double] as features from train),
+  item_vectors as (select item_id, [{score}::double] as features from train group by item_id),
+  {SCORE_CTES}, {with_ks()}, {HELDOUT_CTES}, {catalog_ctes()}
+  select * from ({COUNTS_AND_ERRORS} union all {HELDOUT_REPORT} union all {CATALOG_REPORT})
+  where metric in ({metrics}))
+"""
+
+
+BASELINE_EXPERIMENT_SQL = (_baseline_sql("popular", "count(distinct user_id)", "'ndcg', 'precision'") + " union all "
+                           + _baseline_sql("mean", "avg(rating)", "'ndcg', 'precision', 'mse', 'mae'"))
+
+
 def saved_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the stored vectors as a model folder, load it back and report on it as given_model_experiment."""
     save_factor_model(spark, data_dir)

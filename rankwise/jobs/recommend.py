@@ -62,6 +62,26 @@ RECOMMEND_FOR_USER_SUBSET_SQL = ("with req as (select distinct user_id from qual
                                  + _REC_CTES.format(users="req") + _REC_SELECT)
 
 
+def similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten items nearest to each item by the angle between their stored vectors."""
+    return rec.similar_items(item_factors(spark, data_dir), 10)
+
+
+SIMILAR_ITEMS_SQL = """
+with items as (
+  select item_id, features, sqrt(list_sum(list_transform(features, lambda x: x * x))) as length from item_vectors
+  where len(features) > 0 and len(list_filter(features, lambda x: x is null or isnan(x) or isinf(x))) = 0),
+pairs as (
+  select a.item_id, b.item_id as similar_id,
+         round(list_sum(list_transform(list_zip(a.features, b.features), lambda x: x[1] * x[2]))
+               / (a.length * b.length), 9) as similarity
+  from items a join items b on a.item_id <> b.item_id where a.length > 0 and b.length > 0)
+select item_id, position::int as position, similar_id, similarity from (
+  select *, row_number() over (partition by item_id order by similarity desc, similar_id) as position from pairs)
+where position <= 10
+"""
+
+
 def trained_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Implicit ALS on all interactions, then each user's top 10 items not yet interacted with."""
     out = output_dir(spark, "trained_recommendations", data_dir)

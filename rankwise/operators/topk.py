@@ -187,7 +187,7 @@ def _concat(parts: list[np.ndarray], dtype) -> np.ndarray:
     return np.concatenate(parts) if parts else np.zeros(0, dtype)
 
 
-def _block_top_k(k: int, rank: int, chunk_cells: int = CHUNK_CELLS):
+def _block_top_k(k: int, rank: int, chunk_cells: int = CHUNK_CELLS, decimals: int | None = None):
     def run(left: pa.Table, right: pa.Table) -> pa.Table:
         users, seen = _split_left(left)
         user_ids, u_order = _sorted_ids(users, "user_id")
@@ -200,7 +200,10 @@ def _block_top_k(k: int, rank: int, chunk_cells: int = CHUNK_CELLS):
             chunk_rows = max(1, chunk_cells // len(item_ids))
             for start in range(0, len(user_ids), chunk_rows):
                 stop = min(start + chunk_rows, len(user_ids))
-                scores = U[start:stop] @ Vt + 0.0
+                scores = U[start:stop] @ Vt
+                if decimals is not None:
+                    scores = np.round(scores, decimals)
+                scores += 0.0
                 lo, hi = np.searchsorted(seen_rows, start), np.searchsorted(seen_rows, stop)
                 r, c, _ = top_k_rows(scores, seen_rows[lo:hi] - start, seen_cols[lo:hi], k)
                 out_u.append(user_ids[start + r])
@@ -260,13 +263,14 @@ def _co_partition(left: DataFrame, right: DataFrame, n_blocks: int) -> tuple[Dat
 
 def recommend_top_k(users: DataFrame, user_factors: DataFrame, items: DataFrame, seen: DataFrame,
                     k: int, user_rows: int = USER_BLOCK_ROWS, item_rows: int = ITEM_BLOCK_ROWS,
-                    chunk_cells: int = CHUNK_CELLS) -> DataFrame:
+                    chunk_cells: int = CHUNK_CELLS, decimals: int | None = None) -> DataFrame:
     """Each user's best ``k`` items not in ``seen``: user_id, item_id, prediction, position.
 
     ``users`` lists whom to rank for (distinct user_id); ``user_factors`` gives
     their vectors, and a user without a usable one scores 0.0 everywhere.
     ``items`` (item_id, features) is the candidate catalog; an item without a
-    usable vector scores 0.0.  Ties go to the lower item id.
+    usable vector scores 0.0.  Ties go to the lower item id; scores are first
+    rounded to ``decimals``, if given.
     """
     if int(k) < 1:
         raise ValueError(f"k must be at least 1, got {k}")
@@ -281,7 +285,7 @@ def recommend_top_k(users: DataFrame, user_factors: DataFrame, items: DataFrame,
     left, right = _co_partition(_left_side(user_rows_df, seen, n_ub, n_ib, True),
                                 _right_side(item_rows_df, n_ub, n_ib, True), n_ub * n_ib)
     per_block = (left.groupBy("ub", "ib").cogroup(right.groupBy("ub", "ib"))
-                 .applyInArrow(_block_top_k(int(k), rank, int(chunk_cells)), _RESULT_SCHEMA))
+                 .applyInArrow(_block_top_k(int(k), rank, int(chunk_cells), decimals), _RESULT_SCHEMA))
     w = Window.partitionBy("user_id").orderBy(F.desc("prediction"), F.asc("item_id"))
     return (per_block.withColumn("position", F.row_number().over(w))
             .where(F.col("position") <= int(k)))

@@ -6,10 +6,10 @@ the users x items pairs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rankwise.functions.vectors import usable
+from rankwise.functions.vectors import dot, usable
 from rankwise.operators.als import AlsParams, factor_tables, fit_als
 from rankwise.operators.scoring import score_with_factors
 from rankwise.operators.topk import recommend_top_k
@@ -28,15 +28,44 @@ def recommend_for_users(users: DataFrame, ratings: DataFrame, user_factors: Data
     u = user_factors.where(usable("features"))
     wanted = users.select("user_id").distinct().join(u.select("user_id"), "user_id", "left_semi")
     items = item_factors.where(usable("features"))
-    recs = recommend_top_k(wanted, u, items, rated_pairs(ratings), k)
+    seen = rated_pairs(ratings).join(wanted, "user_id", "left_semi")
+    recs = recommend_top_k(wanted, u, items, seen, k)
     return recs.select(*REC_COLUMNS)
 
 
 def batch_recommendations(ratings: DataFrame, user_factors: DataFrame, item_factors: DataFrame,
                           k: int = 10) -> DataFrame:
     """Top ``k`` unrated items for every user with a usable vector."""
-    users = user_factors.where(usable("features")).select("user_id")
-    return recommend_for_users(users, ratings, user_factors, item_factors, k)
+    users = user_factors.where(usable("features"))
+    items = item_factors.where(usable("features"))
+    return recommend_top_k(users, users, items, rated_pairs(ratings), k).select(*REC_COLUMNS)
+
+
+def _directions(item_factors: DataFrame) -> DataFrame:
+    """Items whose vector has a direction, with that vector at length 1."""
+    def scaled(length: Column) -> Column:
+        return F.transform("features", lambda x: x / length)
+
+    # Dividing by the largest element first keeps the squares within range.
+    usable_values = F.forall("features", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
+    items = item_factors.where(usable("features") & usable_values).select(
+        "item_id", "features", F.array_max(F.transform("features", F.abs)).alias("largest")).where("largest > 0")
+    items = items.select("item_id", scaled(F.col("largest")).alias("features"))
+    return items.select("item_id", scaled(F.sqrt(dot("features", "features"))).alias("features"))
+
+
+def similar_items(item_factors: DataFrame, k: int = 10) -> DataFrame:
+    """Each item's ``k`` nearest others by cosine: item_id, position, similar_id, similarity.
+
+    Similarities are rounded to 9 decimals, so that equal angles tie; ties go to the lower id.  Items whose
+    vector is null, empty, all zero or not finite take no part.  Vectors of different lengths fail.
+    """
+    items = _directions(item_factors)
+    queries = items.withColumnRenamed("item_id", "user_id")
+    itself = items.select(F.col("item_id").alias("user_id"), "item_id")
+    return recommend_top_k(queries, queries, items, itself, k, decimals=9).select(
+        F.col("user_id").alias("item_id"), F.col("position").cast("int").alias("position"),
+        F.col("item_id").alias("similar_id"), F.col("prediction").alias("similarity"))
 
 
 def train_factors(interactions: DataFrame, params: AlsParams) -> tuple[DataFrame, DataFrame]:

@@ -30,24 +30,39 @@ class ReportSpec:
         return self
 
 
-def evaluation_report(ratings: DataFrame, train: DataFrame, test: DataFrame, user_factors: DataFrame,
-                      item_factors: DataFrame, spec: ReportSpec = ReportSpec()) -> DataFrame:
-    """Counts over ``ratings``, then (explicit) MSE, MAE and held-out sweeps, then catalog sweeps.
+def quality_report(train: DataFrame, test: DataFrame, user_factors: DataFrame, item_factors: DataFrame,
+                   spec: ReportSpec = ReportSpec()) -> DataFrame:
+    """(Explicit) MSE, MAE and held-out sweeps, then catalog sweeps.
 
     The catalog is every row of ``item_factors``; catalog users have train and test rows.
     """
     spec.check()
     lo, hi = k_range(spec.k_min, spec.k_max)
-    parts = [count_report(dataset_stats(ratings))]
+    users = catalog_users(train, test)
+    report = catalog_report(catalog_per_user(users, user_factors, item_factors, train, test, lo, hi), lo, hi)
     if spec.explicit:
         labelled = join_actual_predicted(test, user_factors, item_factors)
-        parts.append(error_report(labelled))
-        parts.append(heldout_report(labelled, lo, hi))
-    users = catalog_users(train, test)
-    per_user = catalog_per_user(users, user_factors, item_factors, train, test, lo, hi)
-    parts.append(catalog_report(per_user, lo, hi))
-    report = parts[0]
-    for p in parts[1:]:
-        report = report.unionByName(p)
+        report = error_report(labelled).unionByName(heldout_report(labelled, lo, hi)).unionByName(report)
     return report.select("metric", "protocol", F.col("k").cast("int").alias("k"),
                          F.col("value").cast("double").alias("value"))
+
+
+def baseline_report(train: DataFrame, test: DataFrame, spec: ReportSpec = ReportSpec()) -> DataFrame:
+    """``quality_report`` of two models that score an item alike for every user, with a ``baseline`` column.
+
+    'popular' scores by the item's number of training users, 'mean' by its mean training rating;
+    only the latter predicts ratings and so has errors.
+    """
+    users = train.select("user_id").distinct().withColumn("features", F.array(F.lit(1.0)))
+    scores = train.groupBy("item_id").agg(F.count_distinct("user_id").cast("double").alias("popular"),
+                                          F.avg("rating").alias("mean"))
+    popular, mean = (quality_report(train, test, users, scores.select("item_id", F.array(name).alias("features")), spec)
+                     .select(F.lit(name).alias("baseline"), "*") for name in ("popular", "mean"))
+    return popular.where(F.col("protocol").isNotNull()).unionByName(mean)
+
+
+def evaluation_report(ratings: DataFrame, train: DataFrame, test: DataFrame, user_factors: DataFrame,
+                      item_factors: DataFrame, spec: ReportSpec = ReportSpec()) -> DataFrame:
+    """Counts over ``ratings``, then the ``quality_report``."""
+    return count_report(dataset_stats(ratings)).unionByName(
+        quality_report(train, test, user_factors, item_factors, spec))

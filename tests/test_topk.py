@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from rankwise.operators.topk import recommend_top_k, top_k_rows, unseen_pairs
+from rankwise.plans.recommend import similar_items
 
 
 def _brute(users, ufac, items, ifac, seen, k):
@@ -91,3 +92,13 @@ def test_different_lengths_fail(spark):
     itf = spark.createDataFrame([(9, [1.0, 2.0, 3.0])], "item_id bigint, features array<double>")
     with pytest.raises(ValueError):
         recommend_top_k(uf.select("user_id"), uf, itf, uf.selectExpr("user_id", "9L as item_id").limit(0), 3)
+
+
+def test_similar_items_ignore_length_and_unusable_vectors(spark):
+    rows = [(1, [1.0, 0.0]), (2, [1e200, 0.0]), (3, [3.0, 3.0]), (4, [0.0, 5e-200]), (5, [0.0, 0.0]), (6, []), (7, None),
+            (8, [1.0, None]), (9, [float("nan"), 1.0]), (10, [float("inf"), 1.0])]
+    got = similar_items(spark.createDataFrame(rows, "item_id bigint, features array<double>"), 2).collect()
+    half = round(0.5 ** 0.5, 9)
+    assert sorted(map(tuple, got)) == [
+        (1, 1, 2, 1.0), (1, 2, 3, half), (2, 1, 1, 1.0), (2, 2, 3, half),
+        (3, 1, 1, half), (3, 2, 2, half), (4, 1, 3, half), (4, 2, 1, 0.0)]
