@@ -9,6 +9,7 @@ from rankwise.jobs import output_dir
 from rankwise.jobs.prepare import valid_ratings
 from rankwise.operators import prepare as prep
 from rankwise.operators.als import AlsParams, factor_sides
+from rankwise.operators.fold_in import predict_with_new_users
 from rankwise.plans import recommend as rec
 from rankwise.session import stored
 from rankwise.sources.tables import item_factors, read_table, user_factors
@@ -103,3 +104,9 @@ def trained_pair_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     items = factors.where(F.col("side") == "item").select(F.col("id").alias("item_id"), "features")
     preds = rec.predict_requested(read_table(spark, data_dir, "qualifying_pairs"), users, items)
     return _write(preds, f"{out}/predictions")
+
+
+def fold_in_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict all requested pairs; users who joined after training get a vector fitted to their own ratings."""
+    return predict_with_new_users(read_table(spark, data_dir, "qualifying_pairs"), read_table(spark, data_dir, "ratings"),
+                                  user_factors(spark, data_dir), item_factors(spark, data_dir))
