@@ -18,8 +18,10 @@ from rankwise.jobs.prepare import valid_ratings, written_sides
 from rankwise.jobs.sql import (CATALOG_REPORT, COUNTS_AND_ERRORS, HELDOUT_CTES, HELDOUT_REPORT, JAP_CTES,
                                SCORE_CTES, SPLIT_CTES, catalog_ctes, with_ks)
 from rankwise.operators import prepare as prep
-from rankwise.plans.experiment import ExperimentConfig, parameter_grid, run_experiment
-from rankwise.plans.report import ReportSpec, baseline_report, evaluation_report
+from rankwise.plans.backtest import yearly_backtest as _yearly_backtest
+from rankwise.plans.evaluation import whole_test_report
+from rankwise.plans.experiment import ExperimentConfig, interactions, parameter_grid, read_run, run_experiment
+from rankwise.plans.report import ReportSpec, baseline_report, compare_reports, evaluation_report
 from rankwise.session import stored
 from rankwise.sources import lines as raw
 from rankwise.sources import models
@@ -151,3 +153,54 @@ def saved_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SAVED_MODEL_EVALUATION_SQL = GIVEN_MODEL_EXPERIMENT_SQL
+
+
+def stored_whole_test_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog ranking by the stored vectors, with test items that they lack in the ideal."""
+    rows = valid_ratings(spark, data_dir).select("user_id", "item_id", "rating", "rated_at")
+    return whole_test_report(*written_sides(spark, rows), user_factors(spark, data_dir), item_factors(spark, data_dir))
+
+
+_WHOLE_TEST_IDEAL = """(select user_id, gain from lab union all
+  select user_id, rating from tt where user_id in (select user_id from cu) and item_id not in (select item_id from cat))"""
+
+STORED_WHOLE_TEST_REPORT_SQL = f"""
+with {JAP_CTES}, {with_ks()}, {catalog_ctes(ideal=_WHOLE_TEST_IDEAL)}
+select metric, k, value, (select count(*) from tt where user_id in (select user_id from cu)
+                          and item_id not in (select item_id from cat)) as outside_pairs
+from ({CATALOG_REPORT})
+"""
+
+
+def catalog_evaluation_with_trained_model_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A freshly trained model beside the stored one, each charged for test items that it cannot recommend."""
+    run_dir = _new_folder(spark, "catalog_evaluation_with_trained_model_items", data_dir)
+    run_experiment(spark, read_table(spark, data_dir, "ratings"), EXPLICIT, run_dir, stop_after="factors")
+    trained = whole_test_report(*read_run(spark, run_dir))
+    return trained.select(F.lit("trained").alias("source"), "*").unionByName(
+        stored_whole_test_report(spark, data_dir).select(F.lit("stored").alias("source"), "*"))
+
+
+def check_run(spark: SparkSession, ratings: DataFrame, config: ExperimentConfig, run_dir: str) -> DataFrame:
+    """Compare a finished run's written report with the values that its written factors give on ``ratings``."""
+    rows = interactions(ratings, config.implicit)
+    _, _, users, items = read_run(spark, run_dir)
+    recomputed = evaluation_report(rows, *written_sides(spark, rows), users, items,
+                                   ReportSpec(config.k_min, config.k_max, explicit=not config.implicit))
+    return compare_reports(spark.read.parquet(f"{run_dir}/report"), recomputed)
+
+
+def experiment_report_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run both experiments, then flag every reported value that their factors do not bear out."""
+    ratings = read_table(spark, data_dir, "ratings")
+    checks = []
+    for mode, config in (("explicit", EXPLICIT), ("implicit", IMPLICIT)):
+        run_dir = _new_folder(spark, f"experiment_report_check/{mode}", data_dir)
+        run_experiment(spark, ratings, config, run_dir)
+        checks.append(check_run(spark, ratings, config, run_dir).select(F.lit(mode).alias("mode"), "*"))
+    return stored(checks[0].unionByName(checks[1]), _new_folder(spark, "experiment_report_check/checked", data_dir))
+
+
+def yearly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each year, the explicit model trained on everything before it and judged on that year's ratings."""
+    return _yearly_backtest(spark, read_table(spark, data_dir, "ratings"), _new_folder(spark, "yearly_backtest", data_dir))

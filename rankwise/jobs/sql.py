@@ -91,7 +91,7 @@ cpr as (select user_id, gain,
           row_number() over (partition by user_id order by prediction desc, item_id asc) as pos
         from lab qualify pos <= {hi}),
 cir as (select user_id, gain, row_number() over (partition by user_id order by gain desc) as pos
-        from lab qualify pos <= {hi}),
+        from {ideal} qualify pos <= {hi}),
 cpk as (select cpr.user_id, ks.k, sum(gain / log2(pos + 1)) as dcg,
           sum(case when gain >= 3.5 then 1 else 0 end) as hits
         from cpr join ks on cpr.pos <= ks.k group by 1, 2),
@@ -153,8 +153,8 @@ def with_ks(lo: int = 1, hi: int = 20) -> str:
     return KS.format(lo=lo, hi=hi)
 
 
-def catalog_ctes(hi: int = 20, test: str = "test") -> str:
-    return CATALOG_CTES.format(hi=hi, deduped_test=DEDUPED.format(src=test))
+def catalog_ctes(hi: int = 20, test: str = "test", ideal: str = "lab") -> str:
+    return CATALOG_CTES.format(hi=hi, deduped_test=DEDUPED.format(src=test), ideal=ideal)
 
 
 def supplied_ctes(scores: str = "external_scores", with_valid: bool = True) -> str:

@@ -58,13 +58,23 @@ def catalog_users(train: DataFrame, test: DataFrame) -> DataFrame:
             .join(test.select("user_id").distinct(), "user_id", "left_semi"))
 
 
-def catalog_truth(users: DataFrame, catalog: DataFrame, train: DataFrame, test: DataFrame) -> DataFrame:
-    """Each catalog user's test gains on their candidates: one row per pair, latest then highest."""
+def _test_truth(users: DataFrame, test: DataFrame) -> DataFrame:
+    """Each catalog user's test gains: one row per pair, latest then highest."""
     truth_cols = ["user_id", "item_id", "rating"] + (["rated_at"] if "rated_at" in test.columns else [])
     truth = dedupe_ratings(test.select(*truth_cols), "rated_at" if "rated_at" in test.columns else None)
-    return (truth.join(catalog.select("item_id").distinct(), "item_id", "left_semi")
+    return truth.join(users, "user_id", "left_semi").select("user_id", "item_id", "rating")
+
+
+def catalog_truth(users: DataFrame, catalog: DataFrame, train: DataFrame, test: DataFrame) -> DataFrame:
+    """Each catalog user's test gains on their candidates."""
+    return (_test_truth(users, test).join(catalog.select("item_id").distinct(), "item_id", "left_semi")
             .join(train.select("user_id", "item_id"), ["user_id", "item_id"], "left_anti")
-            .join(users, "user_id", "left_semi")
+            .select("user_id", "item_id", "rating"))
+
+
+def outside_truth(users: DataFrame, catalog: DataFrame, test: DataFrame) -> DataFrame:
+    """Each catalog user's test gains on items that the catalog lacks."""
+    return (_test_truth(users, test).join(catalog.select("item_id").distinct(), "item_id", "left_anti")
             .select("user_id", "item_id", "rating"))
 
 
@@ -74,12 +84,14 @@ def _sorted_desc(values: Column) -> Column:
 
 def catalog_per_user(users: DataFrame, user_factors: DataFrame, catalog: DataFrame,
                      train: DataFrame, test: DataFrame, k_min: int = 1, k_max: int = 20,
-                     threshold: float = CATALOG_THRESHOLD, recommendations: DataFrame | None = None) -> DataFrame:
+                     threshold: float = CATALOG_THRESHOLD, recommendations: DataFrame | None = None,
+                     outside: DataFrame | None = None) -> DataFrame:
     """Per (user, k) values when each user's unseen catalog is ranked by the model.
 
     ``users``: the catalog users; ``catalog``: (item_id, features), every row a
     candidate, unusable vectors scoring 0.0; ``train``: seen pairs; ``test``:
-    truth rows.  ``recommendations`` may pass a precomputed top-``k_max``.
+    truth rows.  ``recommendations`` may pass a precomputed top-``k_max``.  Rows of ``outside``
+    (see ``outside_truth``) cannot be recommended but count in the ideal ranking.
     """
     lo, hi = k_range(k_min, k_max)
     # The user list feeds the ranking, the truth, the trained counts and the final join;
@@ -102,6 +114,9 @@ def catalog_per_user(users: DataFrame, user_factors: DataFrame, catalog: DataFra
                .join(users, "user_id", "left_semi")
                .groupBy("user_id").agg(F.count(F.lit(1)).alias("_trained")))
 
+    if outside is not None:
+        extra = outside.groupBy("user_id").agg(F.count(F.lit(1)).alias("_extra"))
+        truth = truth.unionByName(outside)
     # Only the best k_max positives and the k_max negatives nearest zero can reach the top k_max.
     pos = rank_within_user(truth.where(F.col("rating") > 0), (F.desc("rating"), F.asc("item_id")), hi, "_r")
     neg = rank_within_user(truth.where(F.col("rating") < 0), (F.desc("rating"), F.asc("item_id")), hi, "_r")
@@ -115,6 +130,9 @@ def catalog_per_user(users: DataFrame, user_factors: DataFrame, catalog: DataFra
              .join(trained, "user_id", "left").join(counts, "user_id", "left")
              .join(pos_lists, "user_id", "left").join(neg_lists, "user_id", "left"))
     n = F.lit(n_catalog) - F.coalesce("_trained", F.lit(0))
+    if outside is not None:
+        lists = lists.join(extra, "user_id", "left")
+        n = n + F.coalesce("_extra", F.lit(0))
     zeros = n - F.coalesce("_npos", F.lit(0)) - F.coalesce("_nneg", F.lit(0))
     ideal = F.slice(F.concat(F.coalesce("_pos", empty),
                              F.array_repeat(F.lit(0.0), F.greatest(F.lit(0), F.least(zeros, F.lit(hi))).cast("int")),
@@ -127,6 +145,18 @@ def catalog_report(per_user: DataFrame, k_min: int = 1, k_max: int = 20) -> Data
     return mean_report(per_user, CATALOG, k_min, k_max, undefined_ndcg_counts_zero=False)
 
 
+def whole_test_report(train: DataFrame, test: DataFrame, user_factors: DataFrame, catalog: DataFrame,
+                      k_min: int = 1, k_max: int = 20) -> DataFrame:
+    """``metric, k, value, outside_pairs``: the catalog report with test items outside the catalog in the ideal.
+
+    A model that cannot recommend what users went on to rate thus loses NDCG; ``outside_pairs`` counts these pairs.
+    """
+    users = catalog_users(train, test)
+    outside = outside_truth(users, catalog, test)
+    per_user = catalog_per_user(users, user_factors, catalog, train, test, k_min, k_max, outside=outside)
+    return catalog_report(per_user, k_min, k_max).select("metric", "k", "value", F.lit(outside.count()).alias("outside_pairs"))
+
+
 # ---------------------------------------------------------------- supplied
 
 def supplied_per_user(scores: DataFrame, truth: DataFrame, k_min: int = 1, k_max: int = 20,

@@ -66,3 +66,21 @@ def evaluation_report(ratings: DataFrame, train: DataFrame, test: DataFrame, use
     """Counts over ``ratings``, then the ``quality_report``."""
     return count_report(dataset_stats(ratings)).unionByName(
         quality_report(train, test, user_factors, item_factors, spec))
+
+
+def compare_reports(reported: DataFrame, recomputed: DataFrame, tolerance: float = 1e-9) -> DataFrame:
+    """``metric, protocol, k, reported, recomputed, agrees`` for every row of either report.
+
+    Values agree when both are null or differ by at most ``tolerance`` of the larger one; a row that one
+    side lacks never does.
+    """
+    key = ("metric", "protocol", "k")
+    sides = reported.select(*key, F.lit(0).alias("side"), "value").unionByName(
+        recomputed.select(*key, F.lit(1).alias("side"), "value"))
+    a, b = F.col("reported"), F.col("recomputed")
+    near = F.abs(a - b) <= tolerance * F.greatest(F.abs(a), F.abs(b))
+    return (sides.groupBy(*key).agg(F.max(F.when(F.col("side") == 0, F.col("value"))).alias("reported"),
+                                    F.max(F.when(F.col("side") == 1, F.col("value"))).alias("recomputed"),
+                                    F.count_distinct("side").alias("sides"))
+            .select(*key, "reported", "recomputed",
+                    ((F.col("sides") == 2) & F.coalesce(near, a.isNull() & b.isNull())).alias("agrees")))
