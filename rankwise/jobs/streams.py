@@ -16,30 +16,24 @@ from rankwise.streaming.profile import read_profile, start_profile
 from rankwise.streaming.upsert import read_upserted, start_upsert
 
 
-def _await(queries) -> None:
-    for q in queries:
-        q.awaitTermination()
-
-
 def stream_ratings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest rating per pair after streaming the whole ratings table; equals dedupe_ratings."""
     out = output_dir(spark, "stream_ratings_upsert", data_dir)
     schema = read_table(spark, data_dir, "ratings").schema
-    _await([start_upsert(spark, table_path(data_dir, "ratings"), schema, f"{out}/table", f"{out}/checkpoint")])
+    start_upsert(spark, table_path(data_dir, "ratings"), schema, f"{out}/table", f"{out}/checkpoint").awaitTermination()
     return read_upserted(spark, f"{out}/table")
 
 
 def stream_rating_lines_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw line after streaming the file: good rows and quarantined lines, each once."""
     out = output_dir(spark, "stream_rating_lines_ingest", data_dir)
-    _await(start_ingest(spark, table_path(data_dir, "rating_lines"), f"{out}/ratings", f"{out}/quarantine",
-                        f"{out}/checkpoint"))
-    return read_ingested(spark, f"{out}/ratings", f"{out}/quarantine")
+    start_ingest(spark, table_path(data_dir, "rating_lines"), f"{out}/lines", f"{out}/checkpoint").awaitTermination()
+    return read_ingested(spark, f"{out}/lines")
 
 
 def stream_dataset_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct users, distinct items and valid rows after streaming the whole ratings table."""
     out = output_dir(spark, "stream_dataset_stats", data_dir)
     schema = read_table(spark, data_dir, "ratings").schema
-    _await(start_profile(spark, table_path(data_dir, "ratings"), schema, f"{out}/profile", f"{out}/checkpoint"))
+    start_profile(spark, table_path(data_dir, "ratings"), schema, f"{out}/profile", f"{out}/checkpoint").awaitTermination()
     return read_profile(spark, f"{out}/profile")

@@ -45,8 +45,8 @@ ITEM_BLOCK_ROWS = 16384
 # Score cells held at once inside a task: rows of the user block are scored in
 # chunks of CHUNK_CELLS // (items in the block), about 32 MB of doubles.
 CHUNK_CELLS = 4 * 1024 * 1024
-# Block pairs per core at most; beyond that several block pairs share a task.
-PARTITIONS_PER_CORE = 32
+# Each block pair has a task of its own up to this many; beyond it, up to 16 share one.
+SINGLE_BLOCK_TASKS = 4096
 # The pair generator emits every cell of a block, so its blocks stay small.
 CANDIDATE_USER_ROWS = 256
 CANDIDATE_ITEM_ROWS = 4096
@@ -254,10 +254,10 @@ def _co_partition(left: DataFrame, right: DataFrame, n_blocks: int) -> tuple[Dat
 
     The block inputs are small in bytes but heavy in compute, so AQE would
     coalesce them into a few tasks; an explicit count keeps about one task per
-    block pair (capped per core, so a huge problem does not flood the
-    scheduler), and the cogroup reuses this partitioning without another shuffle.
+    block pair, or per 16 in a huge problem, and the cogroup reuses this
+    partitioning without another shuffle.
     """
-    n = max(1, min(n_blocks, PARTITIONS_PER_CORE * default_parallelism(left.sparkSession)))
+    n = max(1, min(n_blocks, SINGLE_BLOCK_TASKS), math.ceil(n_blocks / 16))
     return left.repartition(n, "ub", "ib"), right.repartition(n, "ub", "ib")
 
 

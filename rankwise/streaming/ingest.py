@@ -1,7 +1,7 @@
 """Ingest raw rating lines as they arrive: good rows to a table, bad lines to a quarantine.
 
-Two streaming queries read the same source with their own checkpoints and
-write through Spark's file sink, whose commit log makes each file appear
+One streaming query parses each line once and writes it under ``status=ok`` or
+``status=bad``.  The commit log of Spark's file sink makes each file count
 exactly once even when a batch is retried after a failure.  Parsing is the
 same ``quarantine_rating_lines`` the batch job uses.
 """
@@ -27,22 +27,17 @@ def line_stream(spark: SparkSession, source: str, max_files_per_trigger: int | N
     return reader.text(path).select(F.col("value").alias("line"))
 
 
-def start_ingest(spark: SparkSession, source: str, good_dir: str, bad_dir: str, checkpoint: str,
-                 max_files_per_trigger: int | None = None,
-                 available_now: bool = True) -> list[StreamingQuery]:
-    """Start both sinks; returns the two queries (good rows, quarantined lines)."""
+def start_ingest(spark: SparkSession, source: str, table_dir: str, checkpoint: str,
+                 max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Start the stream of lines at ``source`` into ``table_dir``, partitioned by ``status``."""
     parsed = quarantine_rating_lines(line_stream(spark, source, max_files_per_trigger))
-    queries = []
-    for status, out, name in (("ok", good_dir, "good"), ("bad", bad_dir, "bad")):
-        writer = (parsed.where(F.col("status") == status).select(*QUARANTINE_COLUMNS)
-                  .writeStream.format("parquet").outputMode("append")
-                  .option("path", out).option("checkpointLocation", f"{checkpoint.rstrip('/')}/{name}"))
-        writer = writer.trigger(availableNow=True) if available_now else writer
-        queries.append(writer.start())
-    return queries
-
-
-def read_ingested(spark: SparkSession, good_dir: str, bad_dir: str) -> DataFrame:
-    """Everything ingested so far: good rows and quarantined lines together."""
-    return (spark.read.parquet(good_dir).select(*QUARANTINE_COLUMNS)
-            .unionByName(spark.read.parquet(bad_dir).select(*QUARANTINE_COLUMNS)))
+    writer = (parsed.select(*QUARANTINE_COLUMNS).writeStream.format("parquet").outputMode("append")
+              .partitionBy("status").option("path", table_dir).option("checkpointLocation", checkpoint))
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
+
+
+def read_ingested(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Everything ingested so far; filter by ``status`` for the good rows ('ok') or the quarantine ('bad')."""
+    schema = quarantine_rating_lines(spark.createDataFrame([], "line string")).schema
+    return spark.read.schema(schema).parquet(table_dir).select(*QUARANTINE_COLUMNS)

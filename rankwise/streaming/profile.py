@@ -1,11 +1,8 @@
 """Keep the dataset profile (distinct users, distinct items, rows) current as ratings stream in.
 
-Distinct counts cannot be a streaming aggregate, so each id is deduplicated
-against the state store (``dropDuplicates``) and written once, ever, through
-the exactly-once file sink: the number of distinct users is the row count
-of that sink.  Row counts per micro-batch go to ``counts/batch=<id>``, each
-batch overwriting only its own folder, so replays after a restart do not
-double count.
+Each micro-batch is reduced to its distinct ids with their numbers of rows and written to
+``batch=<id>``; a batch replayed after a restart replaces its own folder.  Reading the profile merges
+the ids of all batches, so the stream itself keeps no state.
 """
 
 from __future__ import annotations
@@ -18,43 +15,32 @@ from rankwise.operators.prepare import is_valid
 from rankwise.streaming import stream_path
 
 
+def _ids(ratings: DataFrame) -> DataFrame:
+    """``kind, id, n``: distinct users and items of the valid rows and how many rows each has."""
+    both = F.array(*[F.struct(F.lit(kind).alias("kind"), F.col(f"{kind}_id").cast("bigint").alias("id"))
+                     for kind in ("user", "item")])
+    return ratings.where(is_valid()).select(F.inline(both)).groupBy("kind", "id").agg(F.count(F.lit(1)).alias("n"))
+
+
 def start_profile(spark: SparkSession, source: str, schema, out_dir: str, checkpoint: str,
-                  max_files_per_trigger: int | None = None,
-                  available_now: bool = True) -> list[StreamingQuery]:
-    """Start the three profile streams (users, items, row counts)."""
-    out_dir, checkpoint = out_dir.rstrip("/"), checkpoint.rstrip("/")
+                  max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Start the profile stream from Parquet files at ``source`` into ``out_dir``."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    valid = reader.parquet(stream_path(spark, source)).where(is_valid())
-
-    def trig(writer):
-        return writer.trigger(availableNow=True) if available_now else writer
-
-    queries = []
-    for col in ("user_id", "item_id"):
-        writer = (valid.select(col).dropDuplicates([col]).writeStream.format("parquet")
-                  .outputMode("append").option("path", f"{out_dir}/{col}")
-                  .option("checkpointLocation", f"{checkpoint}/{col}"))
-        queries.append(trig(writer).start())
 
-    def write_count(batch: DataFrame, batch_id: int) -> None:
-        (batch.agg(F.count(F.lit(1)).alias("n")).write.mode("overwrite")
-         .parquet(f"{out_dir}/counts/batch={batch_id}"))
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        _ids(batch).write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/batch={batch_id}")
 
-    writer = (valid.select("user_id").writeStream.outputMode("append")
-              .option("checkpointLocation", f"{checkpoint}/counts").foreachBatch(write_count))
-    queries.append(trig(writer).start())
-    return queries
+    writer = (reader.parquet(stream_path(spark, source)).writeStream
+              .option("checkpointLocation", checkpoint).foreachBatch(write_batch))
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
 
 
 def read_profile(spark: SparkSession, out_dir: str) -> DataFrame:
-    """One row: n_users, n_items, n_ratings as of the last committed batches."""
-    out_dir = out_dir.rstrip("/")
-    users = spark.read.parquet(f"{out_dir}/user_id").agg(F.count(F.lit(1)).alias("n_users"))
-    items = spark.read.parquet(f"{out_dir}/item_id").agg(F.count(F.lit(1)).alias("n_items"))
-    rows = (spark.read.parquet(f"{out_dir}/counts")
-            .agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n_ratings")))
-    # Three one-row aggregates side by side.
-    return (users.withColumn("_j", F.lit(1)).join(items.withColumn("_j", F.lit(1)), "_j")
-            .join(rows.withColumn("_j", F.lit(1)), "_j").drop("_j"))
+    """One row: n_users, n_items, n_ratings as of the last finished batch."""
+    ids = spark.read.parquet(out_dir).groupBy("kind", "id").agg(F.sum("n").alias("n"))
+    user = F.col("kind") == "user"
+    return ids.agg(F.count_if(user & F.col("id").isNotNull()).alias("n_users"), F.count_if(~user).alias("n_items"),
+                   F.coalesce(F.sum(F.when(user, F.col("n"))), F.lit(0)).cast("bigint").alias("n_ratings"))

@@ -63,15 +63,13 @@ def test_ingest_each_line_once(spark, data_root, scratch):
         spark.read.parquet(p).drop("_n").coalesce(1).write.parquet(p + "-lines")
     paths = [p + "-lines" for p in paths]
     source = os.path.join(scratch, "lines.parquet")
-    good, bad, ckpt = (os.path.join(scratch, n) for n in ("good", "bad", "ckpt"))
+    table, ckpt = (os.path.join(scratch, n) for n in ("table", "ckpt"))
     _publish(paths[:1], source)
-    for q in start_ingest(spark, source, good, bad, ckpt):
-        q.awaitTermination()
+    start_ingest(spark, source, table, ckpt).awaitTermination()
     _publish(paths[1:], source)
     for _ in range(2):
-        for q in start_ingest(spark, source, good, bad, ckpt, max_files_per_trigger=1):
-            q.awaitTermination()
-    assert _sorted(read_ingested(spark, good, bad)) == _sorted(quarantine_rating_lines(lines))
+        start_ingest(spark, source, table, ckpt, max_files_per_trigger=1).awaitTermination()
+    assert _sorted(read_ingested(spark, table)) == _sorted(quarantine_rating_lines(lines))
 
 
 def test_profile_does_not_double_count(spark, data_root, scratch):
@@ -79,12 +77,10 @@ def test_profile_does_not_double_count(spark, data_root, scratch):
     paths = _arrivals(ratings, "loaded_at", 3, os.path.join(scratch, "staged"))
     source, out, ckpt = (os.path.join(scratch, n) for n in ("source", "profile", "ckpt"))
     _publish(paths[:2], source)
-    for q in start_profile(spark, source, ratings.schema, out, ckpt, max_files_per_trigger=1):
-        q.awaitTermination()
+    start_profile(spark, source, ratings.schema, out, ckpt, max_files_per_trigger=1).awaitTermination()
     _publish(paths[2:], source)
     for _ in range(2):
-        for q in start_profile(spark, source, ratings.schema, out, ckpt):
-            q.awaitTermination()
+        start_profile(spark, source, ratings.schema, out, ckpt).awaitTermination()
     want = prep.dataset_stats(prep.valid_ratings(ratings)).first()
     got = read_profile(spark, out).first()
     assert (got["n_users"], got["n_items"], got["n_ratings"]) == tuple(want)
