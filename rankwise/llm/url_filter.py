@@ -2,7 +2,8 @@
 
 Trust starts at hosts with allowed pages and follows links forwards; distrust starts at
 hosts with blocked pages and follows links backwards, as who links to a bad host is
-suspect.  Both are personalized PageRanks over the graph of hosts.
+suspect.  Both are personalized PageRanks over the graph of hosts.  Trust also passes between
+a host and its parent domain; distrust does not, as a domain's other hosts may be another's.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 LINK = r"""(?i)\bhref\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s<>]+)"""
 DAMPING = 0.85
 STEPS = 10
+LEAST_DISTRUST = 0.5
 
 
 class Rule(NamedTuple):
@@ -58,7 +60,7 @@ def _by_rule(rules: Sequence[Rule], value) -> Column:
 def host_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
     """``source, target, links``: links between hosts, and between each host and its parent domains.
 
-    A parent domain shares the name of its hosts, so standing passes over it between them.
+    A parent domain shares the name of its hosts, so trust passes over it between them; ``hyperlinks`` leaves such links out.
     """
     seen = pages.select(url_host(F.col(url)).alias("source"), F.regexp_extract_all(F.col(html), F.lit(LINK), 1).alias("targets"))
     links = seen.where("source != ''").select("source", F.explode("targets").alias("target")).select(
@@ -69,16 +71,19 @@ def host_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFr
         F.slice(labels, n, F.size(labels)), "."))).alias("source")).distinct()
     parents = levels.select("source", F.regexp_extract("source", r"^[^.]*\.(.+)$", 1).alias("target")).where("target != ''")
     both = parents.union(parents.select("target", "source")).withColumn("links", F.lit(1).cast("long"))
-    return links.union(both).where("source != target").groupBy("source", "target").agg(F.sum("links").alias("links"))
+    return links.withColumn("hyperlinks", F.col("links")).union(both.withColumn("hyperlinks", F.lit(0).cast("long"))).where(
+        "source != target").groupBy("source", "target").agg(F.sum("links").alias("links"), F.sum("hyperlinks").alias("hyperlinks"))
 
 
-def propagate(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, steps: int = STEPS) -> DataFrame:
+def propagate(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, steps: int = STEPS, distrusted: DataFrame | None = None) -> DataFrame:
     """``host, trust, distrust`` from ``seeds`` (host, trusted, blocked: non-negative weights).
 
     Each column sums to at most 1.  Links weigh by their share of what leaves (trust) or reaches (distrust) a host.
+    Distrust follows the links in ``distrusted``, if given.
     """
+    back = links if distrusted is None else distrusted
     ways = links.select(F.lit("trust").alias("kind"), F.col("source").alias("host"), F.col("target").alias("to"), "links").union(
-        links.select(F.lit("distrust"), "target", "source", "links"))
+        back.select(F.lit("distrust"), "target", "source", "links"))
     ways = ways.join(ways.groupBy("kind", "host").agg(F.sum("links").alias("all")), ["kind", "host"])
     ways = settled(ways.select("kind", "host", "to", (F.col("links") / F.col("all")).alias("share")))
     start = seeds.select(F.explode(F.array(F.struct(F.lit("trust").alias("kind"), F.col("trusted").cast("double").alias("weight")),
@@ -96,19 +101,25 @@ def propagate(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, step
     return ranks.groupBy("host").agg(part("trust"), part("distrust"))
 
 
-def filter_urls(pages: DataFrame, rules: Sequence[Rule], threshold: float = 1.0, url: str = "url", html: str = "html") -> DataFrame:
+def filter_urls(pages: DataFrame, rules: Sequence[Rule], threshold: float = 1.0, url: str = "url", html: str = "html",
+                least: float = LEAST_DISTRUST) -> DataFrame:
     """Add ``host``, ``path``, ``rule`` and ``verdict`` to ``pages``, in place of any columns of these names.
 
     The longest fitting rule decides.  Pages without one are blocked when their host's distrust is more than
-    ``threshold`` times its trust, else allowed; so are hosts that no standing reaches.  A url
-    that is null or has no ``://`` has an empty host and path, fits no rule and is allowed.
+    ``threshold`` times its trust and more than it would have if a share ``least`` of its own pages were blocked
+    and no links led to blocked hosts; else they are allowed.  A url that is null or has no ``://`` has an
+    empty host and path, fits no rule and is allowed.
     """
     packed = pages.select(F.struct("*").alias("page"), url_host(F.col(url)).alias("host"), url_path(F.col(url)).alias("path"))
     ruled = packed.select("page", "host", "path", _by_rule(rules, lambda r: F.lit(r.name)).alias("rule"),
                           _by_rule(rules, lambda r: F.lit(r.verdict)).alias("ruled"))
-    seeds = ruled.where("rule is not null").groupBy("host").agg(F.count_if(F.col("ruled") == "allow").alias("trusted"),
-                                                                F.count_if(F.col("ruled") == "block").alias("blocked"))
-    standing = propagate(host_links(pages, url, html), seeds).where(F.col("distrust") > threshold * F.col("trust")).select("host", F.lit("block").alias("linked"))
+    share = lambda verdict: F.avg(F.when(F.col("ruled") == verdict, 1.0).otherwise(0.0))
+    seeds = settled(ruled.groupBy("host").agg(share("allow").alias("trusted"), share("block").alias("blocked")).where("trusted + blocked > 0"))
+    links = settled(host_links(pages, url, html))
+    hyperlinks = links.where("hyperlinks > 0").select("source", "target", F.col("hyperlinks").alias("links"))
+    whole = (1 - DAMPING) / (seeds.agg(F.sum("blocked")).first()[0] or 1.0)  # distrust of a host that is blocked as a whole and has no links
+    standing = propagate(links, seeds, distrusted=hyperlinks).where(
+        (F.col("distrust") > threshold * F.col("trust")) & (F.round(F.col("distrust") / whole, 6) > least)).select("host", F.lit("block").alias("linked"))
     judged = ruled.join(standing, "host", "left")
     return judged.select(*with_results(pages, "page", {"host": F.col("host"), "path": F.col("path"), "rule": F.col("rule"),
                                                        "verdict": F.coalesce("ruled", "linked", F.lit("allow"))}))

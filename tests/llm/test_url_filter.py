@@ -28,6 +28,14 @@ def test_standing_follows_links(spark):
     assert verdicts == {"good.a": "allow", "bad.c": "block", "fan.d": "block", "friend.b": "allow", "alone.e": "allow"}
 
 
+def test_clean_pages_beside_blocked_ones_stay_allowed(spark):
+    urls = ["http://a.example.com/de/1", "http://a.example.com/1", "http://a.example.com/2", "http://b.example.com/", "http://other.com/",
+            "http://c.example.com/de/1", "http://c.example.com/de/2", "http://c.example.com/1", "http://d.example.com/de/1", "http://d.example.com/1"]
+    pages = spark.createDataFrame([(u, "<a href=/x>") for u in urls], "url string, html string")
+    blocked = {r.url for r in filter_urls(pages, [Rule("block", "example.com", "/de/")]).collect() if r.verdict == "block"}
+    assert blocked == {u for u in urls if "/de/" in u} | {"http://c.example.com/1"}
+
+
 def test_ranks_match_power_iteration(spark):
     edges = [("a", "b", 1), ("a", "c", 3), ("b", "c", 1), ("c", "a", 2)]
     seeds = spark.createDataFrame([("a", 1, 0), ("b", 1, 0), ("c", 0, 5)], "host string, trusted long, blocked long")
