@@ -1,6 +1,6 @@
 """Turn raw documents into tokens for training, stage by stage.
 
-1. ``language``: documents without a recognizable language go.
+1. ``language``: documents without a recognizable language go; if none has a label to learn from, only those without letters.
 2. ``near_duplicates``: one document of each group of near-duplicates stays.
 3. ``repeated_passages``: passages that many documents share are cut out.
 4. ``mixing``: small sources are repeated more often than large ones.
@@ -28,8 +28,13 @@ LEAST_LANGUAGE_SCORE = 0.5
 
 
 def language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents whose text has letters and is more likely in one language than in all others together."""
+    """Keep documents whose text has letters and is more likely in one language than in all others together.
+
+    Without any labelled document there are no languages to compare, and letters are enough.
+    """
     model = fit_languages(docs, tokenizer_file(BYTE_RANKS))
+    if not model.languages:
+        return docs.where(docs.text.rlike(r"\p{L}"))
     judged = predict_languages(docs, model)
     return judged.where((judged.lang_pred != UNDETERMINED) & (judged.score >= LEAST_LANGUAGE_SCORE)).select(*docs.columns)
 
