@@ -20,7 +20,9 @@ from rankwise.sources.tables import read_table
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 LINK = r"""(?i)\bhref\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s<>]+)"""
 DAMPING = 0.85
-STEPS = 10
+TOLERANCE = 1e-9
+STEPS_AT_ONCE = 8
+LEAST_TASKS, LINKS_PER_TASK = 8, 50_000
 LEAST_DISTRUST = 0.5
 
 
@@ -75,11 +77,11 @@ def host_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFr
         "source != target").groupBy("source", "target").agg(F.sum("links").alias("links"), F.sum("hyperlinks").alias("hyperlinks"))
 
 
-def propagate(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, steps: int = STEPS, distrusted: DataFrame | None = None) -> DataFrame:
+def propagate(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE, distrusted: DataFrame | None = None) -> DataFrame:
     """``host, trust, distrust`` from ``seeds`` (host, trusted, blocked: non-negative weights).
 
     Each column sums to at most 1.  Links weigh by their share of what leaves (trust) or reaches (distrust) a host.
-    Distrust follows the links in ``distrusted``, if given.
+    Distrust follows the links in ``distrusted``, if given.  Steps go on until several of them together move less than ``tolerance``.
     """
     back = links if distrusted is None else distrusted
     ways = links.select(F.lit("trust").alias("kind"), F.col("source").alias("host"), F.col("target").alias("to"), "links").union(
@@ -91,12 +93,16 @@ def propagate(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, step
     start = start.where("s.weight > 0").select("s.kind", "host", "s.weight")
     sums = start.groupBy("kind").agg(F.sum("weight").alias("all"))
     start = settled(start.join(sums, "kind").select("kind", "host", (F.col("weight") / F.col("all")).alias("weight")))
-    ranks = start
-    for step in range(steps):
-        moved = ranks.join(ways, ["kind", "host"]).select("kind", F.col("to").alias("host"), (damping * F.col("weight") * F.col("share")).alias("weight"))
-        ranks = moved.union(start.withColumn("weight", (1 - damping) * F.col("weight"))).groupBy("kind", "host").agg(F.sum("weight").alias("weight"))
-        if step % 5 == 4:
-            ranks = settled(ranks)
+    tasks = max(LEAST_TASKS, ways.count() // LINKS_PER_TASK)  # a step over few links would else write mostly empty files
+    entering = start.withColumn("weight", (1 - damping) * F.col("weight")).coalesce(tasks)
+    ranks, total, change = entering, 0.0, tolerance
+    while change >= tolerance:  # from this start no rank ever falls, so the growth of their sum is the summed change
+        for _ in range(STEPS_AT_ONCE):
+            moved = ranks.join(ways, ["kind", "host"]).select("kind", F.col("to").alias("host"), (damping * F.col("weight") * F.col("share")).alias("weight"))
+            ranks = moved.union(entering).groupBy("kind", "host").agg(F.sum("weight").alias("weight")).coalesce(tasks)
+        ranks = settled(ranks)
+        reached = ranks.agg(F.sum("weight")).first()[0] or 0.0
+        total, change = reached, reached - total
     part = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("weight"))), F.lit(0.0)).alias(kind)
     return ranks.groupBy("host").agg(part("trust"), part("distrust"))
 

@@ -41,7 +41,7 @@ def test_ranks_match_power_iteration(spark):
     seeds = spark.createDataFrame([("a", 1, 0), ("b", 1, 0), ("c", 0, 5)], "host string, trusted long, blocked long")
     rows = {r.host: r.trust for r in propagate(spark.createDataFrame(edges, "source string, target string, links long"), seeds).collect()}
     rank = start = {"a": 0.5, "b": 0.5, "c": 0.0}
-    for _ in range(10):
+    for _ in range(300):
         rank = {h: 0.15 * start[h] + 0.85 * sum(rank[s] * n / sum(m for x, _, m in edges if x == s) for s, t, n in edges if t == h) for h in rank}
     assert all(abs(rows[h] - rank[h]) < 1e-9 for h in rank)
 
