@@ -1,8 +1,8 @@
 """A sparse document-term matrix of a corpus, kept as shards of compressed sparse rows.
 
 1. Each run of documents becomes a shard with a dictionary of its own, and is written.
-2. The dictionaries of all shards are merged: words are dealt into buckets by hash and numbered in
-   order there, so that a word has the same number in every shard.  A shard names a word once,
+2. The dictionaries of all shards are merged: words are dealt into buckets by hash and numbered
+   there, so that a word has the same number in every shard.  A shard names a word once,
    however often it stands there, so common words make no large groups.
 3. Each shard gets the numbers of its own words back.
 
@@ -18,16 +18,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructType
 
 from rankwise.llm.vocabulary import distinct_words
-from rankwise.llm.words import portions
+from rankwise.llm.words import Words, portions
 from rankwise.session import stored
 
-SHARD_BYTES = 16 << 20
-BUCKET_WORDS = 1 << 16
+SHARD_BYTES = 8 << 20
+BUCKET_WORDS = 1 << 18
 
 
 def plain_spaces(texts: pa.Array) -> pa.Array:
@@ -63,10 +63,42 @@ def _local_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             shard += 1
 
 
+def _split(lengths: np.ndarray, values: pa.Array) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(lengths)).astype(np.int32)), values)
+
+
+def _by_bucket(buckets: int):
+    """Deal the words of each shard into buckets: one row per bucket and shard."""
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for shard, words in zip(batch.column("shard"), batch.column("words")):
+                words = words.values.cast(pa.large_string())
+                edges = np.frombuffer(words.buffers()[1], np.int64)[words.offset:words.offset + len(words) + 1]
+                data = np.frombuffer(words.buffers()[2] or b"", np.uint8)
+                bucket = Words(data, edges[:-1], edges[1:], np.zeros(1)).hashes() % np.uint64(buckets)
+                order = np.argsort(bucket, kind="stable")
+                names, sizes = np.unique(bucket, return_counts=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(names.astype(np.int64)), pa.array([shard.as_py()] * len(names), pa.int64()), _split(sizes, pa.array(order.astype(np.int32))),
+                     _split(sizes, words.take(pa.array(order)).cast(pa.string()))], names=["bucket", "shard", "at", "words"])
+    return deal
+
+
+def _numbered(buckets: int):
+    """Number the words of one bucket, in order of shards, so that a repeated task gives the same numbers."""
+    def number(bucket: pa.Table) -> pa.Table:
+        bucket = bucket.sort_by("shard").combine_chunks()
+        words = bucket["words"].chunk(0)
+        terms = words.flatten().dictionary_encode().indices.to_numpy().astype(np.int64) * buckets + bucket["bucket"][0].as_py()
+        return bucket.select(["shard", "at"]).append_column("terms", _split(words.value_lengths().to_numpy(), pa.array(terms)))
+    return number
+
+
 def _renumbered(numbers: pa.Table, shard: pa.Table) -> pa.Table:
     """A shard whose terms are numbered by the dictionary of the whole corpus."""
-    known = np.zeros(len(numbers), dtype=np.int64)
-    known[numbers["at"].to_numpy()] = numbers["term"].to_numpy()
+    at, terms = (numbers[c].combine_chunks().flatten().to_numpy() for c in ("at", "terms"))
+    known = np.zeros(len(at), dtype=np.int64)
+    known[at] = terms
     terms = known[shard["terms"].combine_chunks().flatten().to_numpy()]
     return shard.select(["rows", "starts", "counts"]).add_column(2, "terms", _one_list(pa.array(terms)))
 
@@ -85,10 +117,8 @@ def term_matrix(docs: DataFrame, path: str, text: str = "text") -> DataFrame:
              .add("terms", numbers).add("counts", numbers).add("words", ArrayType(StringType())).add("n_words", LongType()))
     shards = stored(rows.mapInArrow(_local_shards, local), path)
     buckets = max(1, ceil((shards.agg(F.sum("n_words")).first()[0] or 0) / BUCKET_WORDS))
-    bucket = F.pmod(F.xxhash64("word"), F.lit(buckets).cast("long"))
-    place = F.dense_rank().over(Window.partitionBy("bucket").orderBy("word"))
-    words = shards.select("shard", F.posexplode("words").alias("at", "word")).withColumn("bucket", bucket)
-    numbered = words.select("shard", "at", ((place - 1) * F.lit(buckets).cast("long") + F.col("bucket")).alias("term"))
+    words = shards.select("shard", "words").mapInArrow(_by_bucket(buckets), "bucket long, shard long, at array<int>, words array<string>")
+    numbered = words.groupBy("bucket").applyInArrow(_numbered(buckets), "shard long, at array<int>, terms array<long>")
     return numbered.groupBy("shard").cogroup(shards.drop("words", "n_words").groupBy("shard")).applyInArrow(
         _renumbered, StructType([shards.schema["rows"]]).add("starts", numbers).add("terms", ArrayType(LongType())).add("counts", numbers))
 
