@@ -178,7 +178,8 @@ def predict_languages(docs: DataFrame, model: LanguageModel, text: str = "text")
             return _judged(np.where(known, names[best], UNDETERMINED).tolist(), np.where(known, score, 0.0))
         return in_portions(texts, PORTION_BYTES, judge)
 
-    packed = docs.select(F.struct("*").alias("doc"), F.arrow_udf(predict, "lang_pred string, score double")(_letters(text)).alias("said"))
+    spoken = F.when(F.col(text).rlike(r"\p{L}"), _letters(text))  # marks alone say nothing
+    packed = docs.select(F.struct("*").alias("doc"), F.arrow_udf(predict, "lang_pred string, score double")(spoken).alias("said"))
     return packed.select(*with_results(docs, "doc", {c: F.col("said")[c] for c in ("lang_pred", "score")}))
 
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from itertools import chain
 from zlib import crc32
 
 import numpy as np
@@ -23,7 +24,9 @@ from rankwise.session import workspace
 from rankwise.sources.tables import read_table
 
 END_ID = 1
-PORTION_BYTES = 8 << 20
+PORTION_BYTES = 2 << 20
+WORDS_AT_ONCE = 4096
+BROADCAST_PARTS = 1_000_000
 SCHEMA = "part int, start long, doc_ids array<long>, sizes array<long>, ids binary"
 
 
@@ -33,10 +36,13 @@ def encode_words(tokenizer, texts: pa.Array, end_id: int) -> tuple[np.ndarray, n
     For tokenizers that drop white space: every distinct word between spaces is encoded once.
     """
     words, index, offsets = distinct_words(texts, at_spaces=True)
-    known = [e.ids for e in tokenizer.encode_batch_fast(words.to_pylist(), add_special_tokens=False)] + [[end_id]]
-    size = np.array([len(k) for k in known], dtype=np.int64)
-    flat = np.array([i for k in known for i in k], dtype=np.int64)
-    order = np.insert(index.astype(np.int64), offsets[1:], len(known) - 1)
+    sizes, known = [], []
+    for first in range(0, len(words), WORDS_AT_ONCE):
+        part = [e.ids for e in tokenizer.encode_batch_fast(words.slice(first, WORDS_AT_ONCE).to_pylist(), add_special_tokens=False)]
+        sizes.append(np.fromiter(map(len, part), np.int64, len(part)))
+        known.append(np.fromiter(chain.from_iterable(part), np.int64))
+    size, flat = np.concatenate([*sizes, [1]]), np.concatenate([*known, [end_id]])
+    order = np.insert(index.astype(np.int64), offsets[1:], len(words))
     each = size[order]
     ends = np.cumsum(each)
     ids = flat[np.arange(ends[-1]) - np.repeat(ends - each - (np.cumsum(size) - size)[order], each)]
@@ -90,8 +96,11 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     runs = spark.read.schema(SCHEMA).parquet(path)
     parts = runs.groupBy("part").agg(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b)).alias("n"))
     before = F.coalesce(F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    parts = parts.select("part", before.alias("before"))
+    if (runs.agg(F.max("part")).first()[0] or 0) < BROADCAST_PARTS:
+        parts = F.broadcast(parts)
     documents = runs.mapInArrow(_read, "part int, start long, doc_id long, ids array<int>")
-    return documents.join(parts.select("part", before.alias("before")), "part").select(
+    return documents.join(parts, "part").select(
         "doc_id", (F.col("start") + F.col("before")).alias("start"), "ids")
 
 

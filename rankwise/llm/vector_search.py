@@ -34,7 +34,7 @@ def _similar_order(rows: np.ndarray, size: int) -> np.ndarray:
     order, parts = np.arange(len(rows)), [(0, len(rows))]
     while parts:
         first, last = parts.pop()
-        if last - first > size:
+        if last - first > size and rows.shape[1]:
             own = order[first:last]
             middle = ceil((last - first) / size / 2) * size
             order[first:last] = own[np.argsort(rows[own, rows[own].var(axis=0).argmax()], kind="stable")]
@@ -98,6 +98,7 @@ def nearest_vectors(vectors: DataFrame, queries: Column, k: int = 20, shard_rows
     ``vectors`` has ``vec_id`` and ``vector`` (whole numbers as array<double>; exact up to 2^53) and
     ``queries`` says which of its rows are queries.  All other rows with as many components are candidates.
     Ties go to the smaller id.  Rows with a null id or vector take no part and repeated rows count once.
+    Vectors without components are all alike, with score 0.
     """
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "vector", F.coalesce(queries, F.lit(False)).alias("asks")).where(
         "vec_id is not null and vector is not null").dropDuplicates(["vec_id", "vector"])

@@ -36,12 +36,13 @@ def test_held_out_accuracy(spark, data_root):
 
 
 def test_odd_texts_and_empty_tables(spark):
-    texts = ["the cat and the dog", "le chat et le chien", None, "", "123 !?", "THE DOG", "x" * 5000, "日本"]
-    docs = documents(spark, texts, ["en", "fr", "en", None, None, None, "en", None]).withColumnRenamed("source", "score")
+    texts = ["the cat and the dog", "le chat et le chien", None, "", "123 !?", "THE DOG", "x" * 5000, "日本", "\u0301 12 \u0308!"]
+    docs = documents(spark, texts, ["en", "fr", "en", None, None, None, "en", None, None]).withColumnRenamed("source", "score")
     model = fit_languages(docs, tokenizer_file(BYTE_RANKS))
     rows = predict_languages(docs, model).orderBy("doc_id").collect()
     assert [r.lang_pred for r in rows][:6] == ["en", "fr", "und", "und", "und", "en"]
-    assert all(r.lang_pred in ("en", "fr") for r in rows[6:]) and rows[2].score == 0
+    assert all(r.lang_pred in ("en", "fr") for r in rows[6:8]) and rows[2].score == 0
+    assert rows[8].lang_pred == "und"  # marks without a letter
     untrained = fit_languages(docs.limit(0), tokenizer_file(BYTE_RANKS))
     assert {r.lang_pred for r in predict_languages(docs, untrained).collect()} == {"und"}
     assert predict_languages(docs.limit(0), model).count() == 0

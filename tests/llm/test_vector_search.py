@@ -38,3 +38,9 @@ def test_few_and_no_rows(spark):
     rows = nearest_vectors(table, F.col("vec_id") == 0).collect()
     assert [(r.query_id, r.rank, r.vec_id, r.score) for r in sorted(rows)] == [(0, 1, 1, 2), (0, 2, 2, 2)]
     assert nearest_vectors(table.limit(0), F.col("vec_id") == 0).count() == 0
+
+
+def test_vectors_without_components_are_all_alike(spark):
+    table = spark.createDataFrame([(i, []) for i in range(200)] + [(200, [1.0])], "vec_id long, vector array<double>")
+    rows = nearest_vectors(table, F.col("vec_id") == 3, 5).collect()
+    assert [(r.rank, r.vec_id, r.score) for r in sorted(rows)] == [(1, 0, 0), (2, 1, 0), (3, 2, 0), (4, 4, 0), (5, 5, 0)]
