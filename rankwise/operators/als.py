@@ -41,11 +41,12 @@ class AlsParams:
 
 
 def block_count(rows: int) -> int:
-    """Blocks for a number of training rows: small ones up to 64, from then on as many as keep them at 2 million rows.
+    """Blocks for a number of training rows: a power of two up to 64, from then on as many as keep them at 2 million rows.
 
     It depends on the data only, so that a model does not change with the cluster.
     """
-    return max(2, min(64, -(-rows // 50_000)), -(-rows // 2_000_000))
+    few = 1 << max(1, (rows // 50_000).bit_length() - 1)
+    return max(min(64, few), -(-rows // 2_000_000))
 
 
 def fit_als(train: DataFrame, params: AlsParams):

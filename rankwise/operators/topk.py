@@ -6,9 +6,11 @@ users x items rows; here users and items are hashed into blocks instead:
 
 1. each user row is copied once per item block, each item row once per user
    block, and each seen (user, item) pair goes to exactly one block pair;
-2. ``cogroup(...).applyInArrow`` multiplies one user block by one item block
-   with numpy (BLAS), masks the seen pairs and keeps each user's best k of
-   that item block, breaking ties by lower item id;
+2. ``cogroup(...).applyInArrow`` keeps each user's best k unseen items of one
+   item block, breaking ties by lower item id.  Items are taken in falling
+   order of vector length, a few thousand at a time: a score is at most the
+   product of both lengths, so a user whose k-th score is above that is done,
+   and of the others only scores that reach their k-th are looked at;
 3. a ``row_number`` window (planned as a ``WindowGroupLimit``) merges the
    item blocks, leaving each user's best k overall.
 
@@ -41,10 +43,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Rows per block: they set how often factors are copied (items once per user
 # block, users once per item block), not task memory, which the chunk bounds.
 USER_BLOCK_ROWS = 16384
-ITEM_BLOCK_ROWS = 16384
-# Score cells held at once inside a task: rows of the user block are scored in
-# chunks of CHUNK_CELLS // (items in the block), about 32 MB of doubles.
-CHUNK_CELLS = 4 * 1024 * 1024
+ITEM_BLOCK_ROWS = 65536
+# Score cells held at once inside a task, about 8 MB of doubles.
+CHUNK_CELLS = 1024 * 1024
+# Items scored together: few at first, to learn each user's k-th score, then more.
+FIRST_ITEMS, MORE_ITEMS = 1024, 4096
 # Each block pair has a task of its own up to this many; beyond it, up to 16 share one.
 SINGLE_BLOCK_TASKS = 4096
 # The pair generator emits every cell of a block, so its blocks stay small.
@@ -183,8 +186,85 @@ def top_k_rows(scores: np.ndarray, excluded_rows: np.ndarray, excluded_cols: np.
     return rows, cols, positions
 
 
-def _concat(parts: list[np.ndarray], dtype) -> np.ndarray:
-    return np.concatenate(parts) if parts else np.zeros(0, dtype)
+class _Best:
+    """The best ``k`` items of some users so far: higher scores first, ties to the lower id."""
+
+    def __init__(self, users: int, k: int):
+        self.k = k
+        self.scores = np.full((users, k), -np.inf)
+        self.items = np.full((users, k), np.iinfo(np.int64).max)
+
+    def add(self, users: np.ndarray, items: np.ndarray, scores: np.ndarray) -> None:
+        """Take in scored items; ``users`` says, in rising order, whose each is."""
+        some = np.unique(users)
+        owner = np.concatenate([users, np.repeat(some, self.k)])
+        scores = np.concatenate([scores, self.scores[some].ravel()])
+        items = np.concatenate([items, self.items[some].ravel()])
+        order = np.lexsort((items, -scores, owner))
+        owner = owner[order]
+        best = order[np.arange(len(owner)) - np.searchsorted(owner, owner) < self.k].reshape(len(some), self.k)
+        self.scores[some], self.items[some] = scores[best], items[best]
+
+
+def pruned_top_k(users: np.ndarray, items: np.ndarray, item_ids: np.ndarray, seen: tuple[np.ndarray, np.ndarray], k: int,
+                 chunk_cells: int = CHUNK_CELLS, decimals: int | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
+    """Each row's best ``k`` unseen items by inner product, found without scoring items that cannot be among them.
+
+    ``seen`` lists (user row, item row) cells to leave out, by user row.  Values must be finite.
+    Returns user rows, item ids and scores in ranked order, and the share of all cells that were never scored.
+    """
+    reach, length = np.linalg.norm(users, axis=1), np.linalg.norm(items, axis=1)
+    order = np.argsort(-length, kind="stable")
+    place = np.argsort(order)
+    items, item_ids, length = items[order], item_ids[order], length[order]
+    seen_rows, seen_places = seen[0], place[seen[1]]
+    edges = [0, *range(min(FIRST_ITEMS, len(items)), len(items), MORE_ITEMS), len(items)]
+    slack = 1e-9 + (0.0 if decimals is None else 10.0 ** -decimals)  # rounding can lift a score above its bound
+    size = max(1, chunk_cells // min(MORE_ITEMS, len(items)))
+    found, scored = [], 0
+    for start in range(0, len(users), size):
+        chunk = users[start:start + size]
+        best, active = _Best(len(chunk), k), np.arange(len(chunk))
+        cells = slice(*np.searchsorted(seen_rows, [start, start + len(chunk)]))
+        chunk_rows, chunk_places = seen_rows[cells] - start, seen_places[cells]
+        for first, last in zip(edges, edges[1:]):
+            bound = np.nan_to_num(reach[start + active] * length[first], nan=np.inf)
+            active = active[bound * (1 + 1e-9) + slack >= best.scores[active, -1]]
+            if not len(active):
+                break
+            scores = chunk[active] @ items[first:last].T
+            if decimals is not None:
+                scores = np.round(scores, decimals)
+            scores += 0.0
+            scored += scores.size
+            row = np.full(len(chunk), -1)
+            row[active] = np.arange(len(active))
+            here = (chunk_places >= first) & (chunk_places < last) & (row[chunk_rows] >= 0)
+            scores[row[chunk_rows[here]], chunk_places[here] - first] = -np.inf
+            least = best.scores[active, -1]
+            if first == 0 and last > k:
+                least = np.partition(scores, last - k, axis=1)[:, last - k]
+            rows, columns = np.nonzero(scores >= least[:, None])
+            values, ids = scores[rows, columns], item_ids[first + columns]
+            better = (values > -np.inf) & ((values > least[rows]) | (ids < best.items[active[rows], -1]))
+            if better.any():
+                best.add(active[rows[better]], ids[better], values[better])
+        rows, places = np.nonzero(best.scores > -np.inf)
+        found.append((start + rows, best.items[rows, places], best.scores[rows, places]))
+    return *map(np.concatenate, zip(*found)), 1 - scored / (len(users) * len(items))
+
+
+def _dense_top_k(users: np.ndarray, items: np.ndarray, item_ids: np.ndarray, seen: tuple[np.ndarray, np.ndarray], k: int,
+                 chunk_cells: int, decimals: int | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The same for vectors with NaN or infinite values: every score is worked out and ranked."""
+    found, size = [], max(1, chunk_cells // len(items))
+    for start in range(0, len(users), size):
+        scores = users[start:start + size] @ items.T
+        scores = (scores if decimals is None else np.round(scores, decimals)) + 0.0
+        cells = slice(*np.searchsorted(seen[0], [start, start + len(scores)]))
+        rows, columns, _ = top_k_rows(scores, seen[0][cells] - start, seen[1][cells], k)
+        found.append((start + rows, item_ids[columns], scores[rows, columns]))
+    return tuple(map(np.concatenate, zip(*found)))
 
 
 def _block_top_k(k: int, rank: int, chunk_cells: int = CHUNK_CELLS, decimals: int | None = None):
@@ -192,26 +272,14 @@ def _block_top_k(k: int, rank: int, chunk_cells: int = CHUNK_CELLS, decimals: in
         users, seen = _split_left(left)
         user_ids, u_order = _sorted_ids(users, "user_id")
         item_ids, i_order = _sorted_ids(right, "item_id")
-        out_u, out_i, out_p = [], [], []
+        rows, items, scores = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
         if len(user_ids) and len(item_ids):
             U = _matrix(users.column("features"), users.num_rows, rank)[u_order]
-            Vt = np.ascontiguousarray(_matrix(right.column("features"), right.num_rows, rank)[i_order].T)
-            seen_rows, seen_cols = _seen_cells(seen, user_ids, item_ids)
-            chunk_rows = max(1, chunk_cells // len(item_ids))
-            for start in range(0, len(user_ids), chunk_rows):
-                stop = min(start + chunk_rows, len(user_ids))
-                scores = U[start:stop] @ Vt
-                if decimals is not None:
-                    scores = np.round(scores, decimals)
-                scores += 0.0
-                lo, hi = np.searchsorted(seen_rows, start), np.searchsorted(seen_rows, stop)
-                r, c, _ = top_k_rows(scores, seen_rows[lo:hi] - start, seen_cols[lo:hi], k)
-                out_u.append(user_ids[start + r])
-                out_i.append(item_ids[c])
-                out_p.append(scores[r, c])
-        return pa.table({"user_id": pa.array(_concat(out_u, np.int64), pa.int64()),
-                         "item_id": pa.array(_concat(out_i, np.int64), pa.int64()),
-                         "prediction": pa.array(_concat(out_p, np.float64), pa.float64())})
+            V = _matrix(right.column("features"), right.num_rows, rank)[i_order]
+            search = pruned_top_k if np.isfinite(U).all() and np.isfinite(V).all() else _dense_top_k
+            rows, items, scores = search(U, V, item_ids, _seen_cells(seen, user_ids, item_ids), k, chunk_cells, decimals)[:3]
+        return pa.table({"user_id": pa.array(user_ids[rows], pa.int64()), "item_id": pa.array(items, pa.int64()),
+                         "prediction": pa.array(scores, pa.float64())})
     return run
 
 

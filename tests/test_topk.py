@@ -5,7 +5,8 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from rankwise.operators.topk import recommend_top_k, top_k_rows, unseen_pairs
+from rankwise.operators import topk
+from rankwise.operators.topk import pruned_top_k, recommend_top_k, top_k_rows, unseen_pairs
 from rankwise.plans.recommend import similar_items
 
 
@@ -87,6 +88,39 @@ def test_kernel_matches_full_sort():
         assert list(pos[rows == r]) == list(range(1, len(want) + 1))
 
 
+@pytest.mark.parametrize("chunk_cells", [100_000, 300])
+def test_pruning_loses_nothing(monkeypatch, chunk_cells):
+    monkeypatch.setattr(topk, "FIRST_ITEMS", 16)
+    monkeypatch.setattr(topk, "MORE_ITEMS", 40)
+    rng = np.random.default_rng(4)
+    for case in range(60):
+        users = rng.integers(-3, 4, (50, 4)) / 8.0
+        items = rng.integers(-3, 4, (300, 4)) * (2.0 ** -rng.integers(0, 6, 300))[:, None]
+        users[::9] = 0.0  # unknown users tie everywhere
+        items[::11] = 0.0
+        if case % 3 == 0:
+            users, items = np.abs(users), -np.abs(items)  # no score above zero
+        ids = np.sort(rng.choice(5000, 300, replace=False))
+        cells = rng.random((50, 300)) < 0.3
+        cells[3], cells[4, 5:] = True, True  # nothing left, and less than k left
+        k, decimals = int(rng.integers(1, 30)), None if case % 2 else 1
+        rows, found, scores, skipped = pruned_top_k(users, items, ids, np.nonzero(cells), k, chunk_cells, decimals)
+        whole = users @ items.T
+        whole = whole if decimals is None else np.round(whole, decimals)
+        for u in range(50):
+            best = sorted((-whole[u, i], ids[i]) for i in range(300) if not cells[u, i])[:k]
+            assert [(-s, i) for s, i in zip(scores[rows == u], found[rows == u])] == best
+        assert 0 <= skipped < 1
+
+
+def test_short_items_are_never_scored():
+    rng = np.random.default_rng(5)
+    items = rng.normal(size=(20_000, 8)) / np.arange(1, 20_001)[:, None]
+    none = np.zeros(0, np.int64)
+    *_, skipped = pruned_top_k(rng.normal(size=(100, 8)), items, np.arange(20_000), (none, none), 10)
+    assert skipped > 0.9
+
+
 def test_different_lengths_fail(spark):
     uf = spark.createDataFrame([(1, [1.0, 2.0])], "user_id bigint, features array<double>")
     itf = spark.createDataFrame([(9, [1.0, 2.0, 3.0])], "item_id bigint, features array<double>")
