@@ -37,6 +37,7 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--partitions", type=int, default=None, help="repartition the input to this many parts")
     p.add_argument("--checkpoint-dir", default=None, help="checkpoint folder when the session has none")
     p.add_argument("--resume", action="store_true", help="go on with a stopped run in the run folder")
+    p.add_argument("--save-every", type=int, default=None, help="save the training every so many iterations, to go on from there after a stop")
     p.add_argument("--strict", action="store_true", help="fail on the first unparseable line")
     return p
 
@@ -61,7 +62,7 @@ def main(argv: list[str] | None = None) -> None:
     config = ExperimentConfig(implicit=args.implicit, rank=args.rank, iterations=args.iterations,
                               seed=args.seed, ratio=args.ratio, k_min=args.k_min, k_max=args.k_max,
                               reg=args.reg, alpha=args.alpha, split=args.split,
-                              checkpoint_dir=args.checkpoint_dir).check()
+                              checkpoint_dir=args.checkpoint_dir, save_every=args.save_every).check()
     spark = SparkSession.builder.appName("rankwise-experiment").getOrCreate()
     ratings = load_ratings(spark, args.input, args.implicit, args.strict, args.partitions)
     report = run_experiment(spark, ratings, config, args.run_dir, resume=args.resume)

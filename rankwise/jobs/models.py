@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rankwise.jobs import output_dir
 from rankwise.jobs.prepare import hash_split
 from rankwise.operators import prepare as prep
-from rankwise.operators.als import AlsParams, factor_sides, factor_tables, fit_als
+from rankwise.operators.als import AlsParams, factor_sides, train_factors
 from rankwise.sources import models
 from rankwise.sources.tables import item_factors, read_table, table_path, user_factors
 
@@ -33,8 +33,7 @@ def load_factor_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _train_and_write(spark: SparkSession, train: DataFrame, params: AlsParams, out: str) -> DataFrame:
-    model = fit_als(train, params)
-    users, items = factor_tables(model)
+    users, items = train_factors(train, params)
     factor_sides(users, items).write.mode("overwrite").partitionBy("side").parquet(out)
     return spark.read.parquet(out).select("side", "id", "features")
 

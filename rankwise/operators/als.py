@@ -1,19 +1,22 @@
 """Alternating-least-squares training and factor tables.
 
 Training delegates to Spark ML's ``ALS`` (blocked, BLAS-backed normal
-equations, checkpointed every ``checkpoint_interval`` iterations).  Models
-are exposed as two factor tables ``(user_id | item_id, features
+equations, checkpointed every ``checkpoint_interval`` iterations), or to
+``spread_als`` where one user's ratings would overload a block or the
+training must survive a stop.  Models are exposed as two factor tables ``(user_id | item_id, features
 array<double>)`` so that scoring and evaluation accept trained and stored
 models alike.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from math import ceil, log2
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rankwise.operators.spread_als import catalog_fits, spread_als
 from rankwise.session import ensure_checkpoint_dir
 
 
@@ -27,6 +30,7 @@ class AlsParams:
     alpha: float = 0.01
     blocks: int | None = None
     checkpoint_interval: int = 10
+    save_every: int | None = None
 
     def check(self) -> "AlsParams":
         if int(self.rank) < 1:
@@ -37,6 +41,8 @@ class AlsParams:
             raise ValueError(f"regularization must not be negative, got {self.reg}")
         if self.implicit and float(self.alpha) < 0:
             raise ValueError(f"alpha must not be negative, got {self.alpha}")
+        if self.save_every is not None and int(self.save_every) < 1:
+            raise ValueError(f"iterations between saves must be at least 1, got {self.save_every}")
         return self
 
 
@@ -45,10 +51,34 @@ def block_count(rows: int) -> int:
 
     It depends on the data only, so that a model does not change with the cluster.
     """
-    few = 1 << max(1, (rows // 50_000).bit_length() - 1)
+    few = 2 ** max(1, round(log2(max(1, rows / 50_000))))
     return max(min(64, few), -(-rows // 2_000_000))
 
 
+def _observations(train: DataFrame, implicit: bool) -> DataFrame:
+    """user_id, item_id, rating as trained on: implicit strengths of a pair add up."""
+    train = train.select("user_id", "item_id", F.col("rating").cast("double").alias("rating"))
+    return train.groupBy("user_id", "item_id").agg(F.sum("rating").alias("rating")) if implicit else train
+
+
+def train_factors(train: DataFrame, params: AlsParams, folder: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """(user_factors, item_factors) fitted to (user_id, item_id, rating) rows, by the trainer that suits them.
+
+    ``spread_als`` takes over if a single user has more ratings than two blocks should hold, or if
+    ``params.save_every`` asks for saves in ``folder``, from which a stopped training goes on.
+    """
+    params.check()
+    rows = _observations(train, params.implicit)
+    size = rows.groupBy("user_id").count().agg(F.sum("count").alias("rows"), F.max("count").alias("most")).first()
+    blocks = int(params.blocks or block_count(size["rows"] or 0))
+    part_rows = ceil((size["rows"] or 0) / blocks)
+    saves = params.save_every and folder
+    if saves or (size["most"] or 0) > 2 * part_rows and catalog_fits(rows.select("item_id").distinct().count(), int(params.rank)):
+        return spread_als(rows, int(params.rank), int(params.iterations), float(params.reg), int(params.seed), bool(params.implicit),
+                          float(params.alpha), max(1, part_rows), folder if saves else None, int(params.save_every or 1))
+    return factor_tables(fit_als(train, replace(params, blocks=blocks)))
+
+
 def fit_als(train: DataFrame, params: AlsParams):
     """Fit ``pyspark.ml.recommendation.ALS`` on (user_id, item_id, rating) rows.
 
@@ -61,9 +91,7 @@ def fit_als(train: DataFrame, params: AlsParams):
     params.check()
     spark = train.sparkSession
     ensure_checkpoint_dir(spark)
-    train = train.select("user_id", "item_id", F.col("rating").cast("double").alias("rating"))
-    if params.implicit:
-        train = train.groupBy("user_id", "item_id").agg(F.sum("rating").alias("rating"))
+    train = _observations(train, params.implicit)
     b = int(params.blocks or block_count(train.count()))
     als = ALS(
         rank=int(params.rank), maxIter=int(params.iterations), regParam=float(params.reg),

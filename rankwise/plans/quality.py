@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankwise.operators.als import AlsParams, factor_tables, fit_als
+from rankwise.operators.als import AlsParams, train_factors
 from rankwise.operators.prepare import sides, train_test_split
 from rankwise.operators.scoring import join_actual_predicted
 from rankwise.plans.evaluation import catalog_per_user, catalog_report, catalog_users
@@ -28,7 +28,7 @@ def explicit_recovery(rated: DataFrame, params: AlsParams = AlsParams(rank=4, it
                        F.var_pop("rating").alias("rating_variance")).first()
     test_mse = None
     if counts["n_train"]:
-        users, items = factor_tables(fit_als(train, params))
+        users, items = train_factors(train, params)
         labelled = join_actual_predicted(test, users, items)
         err = F.col("rating") - F.col("prediction")
         test_mse = labelled.agg(F.avg(err * err)).first()[0]
@@ -48,7 +48,7 @@ def implicit_recovery(interactions: DataFrame,
     train, test = sides(split)
     counts = split.agg(F.count(F.when(F.col("side") == "train", 1)).alias("n_train"),
                        F.count(F.when(F.col("side") == "test", 1)).alias("n_test")).first()
-    users, items = factor_tables(fit_als(train, params))
+    users, items = train_factors(train, params)
     per_user = catalog_per_user(catalog_users(train, test), users, items, train, test, 1, 10)
     report = {(r["metric"], r["k"]): r["value"] for r in catalog_report(per_user, 1, 10).collect()}
     spark = interactions.sparkSession

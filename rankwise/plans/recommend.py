@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankwise.functions.vectors import dot, usable
-from rankwise.operators.als import AlsParams, factor_tables, fit_als
+from rankwise.operators.als import AlsParams
+from rankwise.operators.als import train_factors as _train_factors
 from rankwise.operators.scoring import score_with_factors
 from rankwise.operators.topk import recommend_top_k
 
@@ -70,8 +71,7 @@ def similar_items(item_factors: DataFrame, k: int = 10) -> DataFrame:
 
 def train_factors(interactions: DataFrame, params: AlsParams) -> tuple[DataFrame, DataFrame]:
     """Fit ALS on all interactions and return its (user_factors, item_factors)."""
-    model = fit_als(interactions.select("user_id", "item_id", "rating"), params)
-    return factor_tables(model)
+    return _train_factors(interactions.select("user_id", "item_id", "rating"), params)
 
 
 def recommend_with_model(interactions: DataFrame, user_factors: DataFrame, item_factors: DataFrame,
