@@ -37,6 +37,38 @@ def test_round_trip_keeps_nulls_and_empties(spark, scratch):
     assert sorted(map(tuple, i.collect()), key=repr) == sorted(map(tuple, items.collect()), key=repr)
 
 
+def test_models_without_rows(spark, scratch):
+    users, items = spark.createDataFrame([], FACTORS), spark.createDataFrame([(1, [0.5])], ITEMS)
+    for case, vectors in (("items", items), ("none", items.limit(0))):
+        summary = save_factor_model(users, vectors, case, scratch).collect()
+        assert {r["side"]: r["rows"] for r in summary} == {"user": 0, "item": vectors.count()}
+        loaded = load_factor_model(spark, model_folder(case, scratch))
+        assert [t.count() for t in loaded] == [0, vectors.count()]
+
+
+def test_failed_save_leaves_the_earlier_model(spark, scratch):
+    users = spark.createDataFrame([(1, [0.5]), (2, [1.5])], FACTORS)
+    items = spark.createDataFrame([(1, [2.0])], ITEMS)
+    folder = model_folder("d", scratch)
+    for factor in (1.0, 2.0, 3.0):  # both places take their turn
+        scaled = users.withColumn("features", F.transform("features", lambda x: x * factor))
+        save_factor_model(scaled, items, "d", scratch)
+        broken = users.withColumn("features", F.when(F.col("user_id") == 2, F.raise_error("lost")).otherwise(F.col("features")))
+        with pytest.raises(PySparkException, match="lost"):
+            save_factor_model(broken, items, "d", scratch)
+        kept, _ = load_factor_model(spark, folder)
+        assert {r.user_id: r.features for r in kept.collect()} == {1: [0.5 * factor], 2: [1.5 * factor]}
+
+
+def test_lost_vectors_are_noticed(spark, scratch):
+    users = spark.createDataFrame([(1, [0.5]), (2, [1.5])], FACTORS)
+    save_factor_model(users, spark.createDataFrame([(1, [2.0])], ITEMS), "d", scratch)
+    folder = model_folder("d", scratch)
+    users.where("user_id = 1").select(F.col("user_id").alias("id"), "features").write.mode("overwrite").parquet(f"{folder}/a/factors/side=user")
+    with pytest.raises(ValueError, match="1 of 2 user vectors"):
+        load_factor_rows(spark, folder)
+
+
 def test_missing_folder_fails(spark, scratch):
     with pytest.raises(PySparkException):
         load_factor_rows(spark, os.path.join(scratch, "nothing-here")).collect()
