@@ -68,7 +68,7 @@ def _split(lengths: np.ndarray, values: pa.Array) -> pa.Array:
 
 
 def _by_bucket(buckets: int):
-    """Deal the words of each shard into buckets: one row per bucket and shard."""
+    """Deal the words of each shard into buckets: one row per bucket and shard, its words joined by spaces."""
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for shard, words in zip(batch.column("shard"), batch.column("words")):
@@ -78,9 +78,10 @@ def _by_bucket(buckets: int):
                 bucket = Words(data, edges[:-1], edges[1:], np.zeros(1)).hashes() % np.uint64(buckets)
                 order = np.argsort(bucket, kind="stable")
                 names, sizes = np.unique(bucket, return_counts=True)
+                joined = pc.binary_join(_split(sizes, words.take(pa.array(order))), pa.scalar(" ", words.type))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(names.astype(np.int64)), pa.array([shard.as_py()] * len(names), pa.int64()), _split(sizes, pa.array(order.astype(np.int32))),
-                     _split(sizes, words.take(pa.array(order)).cast(pa.string()))], names=["bucket", "shard", "at", "words"])
+                     joined.cast(pa.string())], names=["bucket", "shard", "at", "words"])
     return deal
 
 
@@ -88,7 +89,7 @@ def _numbered(buckets: int):
     """Number the words of one bucket, in order of shards, so that a repeated task gives the same numbers."""
     def number(bucket: pa.Table) -> pa.Table:
         bucket = bucket.sort_by("shard").combine_chunks()
-        words = bucket["words"].chunk(0)
+        words = pc.split_pattern(bucket["words"].chunk(0), " ")
         terms = words.flatten().dictionary_encode().indices.to_numpy().astype(np.int64) * buckets + bucket["bucket"][0].as_py()
         return bucket.select(["shard", "at"]).append_column("terms", _split(words.value_lengths().to_numpy(), pa.array(terms)))
     return number
@@ -117,7 +118,7 @@ def term_matrix(docs: DataFrame, path: str, text: str = "text") -> DataFrame:
              .add("terms", numbers).add("counts", numbers).add("words", ArrayType(StringType())).add("n_words", LongType()))
     shards = stored(rows.mapInArrow(_local_shards, local), path)
     buckets = max(1, ceil((shards.agg(F.sum("n_words")).first()[0] or 0) / BUCKET_WORDS))
-    words = shards.select("shard", "words").mapInArrow(_by_bucket(buckets), "bucket long, shard long, at array<int>, words array<string>")
+    words = shards.select("shard", "words").mapInArrow(_by_bucket(buckets), "bucket long, shard long, at array<int>, words string")
     numbered = words.groupBy("bucket").applyInArrow(_numbered(buckets), "shard long, at array<int>, terms array<long>")
     return numbered.groupBy("shard").cogroup(shards.drop("words", "n_words").groupBy("shard")).applyInArrow(
         _renumbered, StructType([shards.schema["rows"]]).add("starts", numbers).add("terms", ArrayType(LongType())).add("counts", numbers))

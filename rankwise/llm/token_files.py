@@ -6,6 +6,7 @@ sizes, the position of the run within its part, and their token ids as coded by
 
 from __future__ import annotations
 
+import os
 import uuid
 from collections.abc import Iterator
 from itertools import chain
@@ -24,8 +25,8 @@ from rankwise.session import workspace
 from rankwise.sources.tables import read_table
 
 END_ID = 1
-PORTION_BYTES = 2 << 20
-WORDS_AT_ONCE = 4096
+PORTION_BYTES = 4 << 20
+WORDS_AT_ONCE = 16384
 BROADCAST_PARTS = 1_000_000
 SCHEMA = "part int, start long, doc_ids array<long>, sizes array<long>, ids binary"
 
@@ -54,6 +55,7 @@ def _write(tokenizer_json: str, end_id: int):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from tokenizers import Tokenizer
 
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one thread per task: all cores have tasks
         tokenizer, part, start = Tokenizer.from_str(tokenizer_json), TaskContext.get().partitionId(), 0
         for batch in batches:
             for first, texts in portions(batch.column(1), PORTION_BYTES):
