@@ -14,6 +14,7 @@ from rankwise.operators import prepare as prep
 from rankwise.operators.als import validate_factor_tables as _validate_factors
 from rankwise.session import stored, workspace
 from rankwise.sources.lines import quarantine_rating_lines
+from rankwise.sources.ratings_table import create_ratings_table, merge_into_ratings_table
 from rankwise.sources.tables import item_factors, read_table, user_factors
 
 
@@ -119,16 +120,16 @@ def merge_rating_lines_into_ratings(spark: SparkSession, data_dir: str) -> DataF
     """Upsert the parsed good lines of the raw file into the deduplicated ratings table.
 
     Lines are written once partitioned by status (bad ones are the quarantine);
-    the merged table is written, replacing the previous one, and merging the
-    same file again gives the same table.
+    the merge rewrites only the parts of the table that the new rows change, and
+    merging the same file again changes nothing.
     """
     out = output_dir(spark, "merge_rating_lines_into_ratings", data_dir)
     lines = quarantine_rating_lines(read_table(spark, data_dir, "rating_lines"))
     incoming = (stored(lines, f"{out}/lines", "status").where(F.col("status") == "ok")
                 .select("user_id", "item_id", "rating", "rated_at"))
     existing = valid_ratings(spark, data_dir).select("user_id", "item_id", "rating", "rated_at")
-    merged = prep.merge_ratings(existing, incoming)
-    return stored(merged, f"{out}/ratings")
+    create_ratings_table(existing, f"{out}/table")
+    return merge_into_ratings_table(incoming, f"{out}/table")
 
 
 MERGE_RATING_LINES_INTO_RATINGS_SQL = f"""
