@@ -1,13 +1,12 @@
 """Find passages that stand more than once in a corpus and cut them out.
 
-Every document is parsed into factors against an index of the whole corpus, as in relative
-Lempel-Ziv parsing.  The index is cut at *anchors*: of each run of ``min_words`` words, the
-position whose short word sequence has the smallest hash.  Runs with the same words have the same
-anchor, so an anchor leads straight to the only blocks of the index in which a match can lie.
+Runs of ``min_words`` words are matched across the corpus by their *anchors*: the position in a run
+whose short word sequence has the smallest hash.  Runs with the same words have the same
+anchor, so an anchor leads straight to the only places where a match can lie.
 
 * All runs around one anchor form a phrase.  If every occurrence of the anchor has
-  the same phrase, the factor goes through it and all of its words are repeated.
-* Otherwise a factor begins or ends near the anchor.  At such boundaries each run is
+  the same phrase, all of its words are repeated.
+* Otherwise a repeated passage begins or ends near the anchor.  There each run is
   looked up by itself.
 """
 
