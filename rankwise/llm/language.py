@@ -7,108 +7,126 @@ the product over its words.  Piece probabilities are fitted by expectation maxim
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankwise.llm.tables import settled, with_results
 from rankwise.llm.vocabulary import BYTE_RANKS, distinct_words, in_portions, read_byte_ranks, sums_per_text, tokenizer_file
+from rankwise.llm.words import portions
 from rankwise.sources.tables import read_table
 
 UNDETERMINED = "und"
-PIECE_BYTES = 8
-CHUNK_BYTES = 24
 DOCS_PER_LANGUAGE = 2000
 FIT_ROUNDS = 3
 SMOOTHING = 0.05
 PORTION_BYTES = 16 << 20
-WORDS_AT_ONCE = 50_000
+LATTICE_BYTES = 1 << 19
+
+
+class Pieces:
+    """A vocabulary as a tree of bytes; an edge is the number of its upper node times 256 plus its byte."""
+
+    def __init__(self, pieces: list[bytes]):
+        nodes = {b"": 0}
+        for piece in pieces:
+            for end in range(1, len(piece) + 1):
+                nodes.setdefault(piece[:end], len(nodes))
+        edges = np.array([nodes[n[:-1]] << 8 | n[-1] for n in nodes if n], dtype=np.int64)
+        order = np.argsort(edges)
+        self.edges, self.below = edges[order], order + 1
+        self.piece = np.full(len(nodes), -1)
+        self.piece[[nodes[p] for p in pieces]] = np.arange(len(pieces))
+        self.size = len(pieces)
+
+
+def read_pieces(path: str) -> Pieces:
+    """All pieces of a file of byte ranks that can stand in a lower-case word, and every single byte."""
+    letters = re.compile(rb" ?[a-z\x80-\xff]+")
+    return Pieces(sorted({bytes([i]) for i in range(256)} | {p for p in read_byte_ranks(path) if letters.fullmatch(p)}))
 
 
 @dataclass
 class LanguageModel:
-    """Probabilities of pieces (rows; sorted, packed into integers) by language (columns)."""
+    """Probabilities of pieces (rows) by language (columns)."""
 
     languages: list[str]
-    pieces: np.ndarray
+    pieces: Pieces
     probabilities: np.ndarray
 
     def word_scores(self, words: pa.Array) -> np.ndarray:
-        """Log-likelihood of each word in each language; words longer than a chunk are scored in chunks."""
-        chunks, owner = _chunks(words)
-        scores = np.zeros((len(words), len(self.languages)))
-        for first in range(0, len(chunks), WORDS_AT_ONCE):
-            part, of = chunks[first:first + WORDS_AT_ONCE], owner[first:first + WORDS_AT_ONCE]
-            order = np.argsort(-_lengths(part), kind="stable")
-            np.add.at(scores, of[order], np.log(_Lattice(part[order], self.pieces).forward(self.probabilities)[1]))
-        return scores
-
+        """Log-likelihood of each word in each language."""
+        logs = np.log(self.probabilities)
+        return np.concatenate([np.zeros((0, len(self.languages)))] + [
+            _Lattice(part, self.pieces).word_scores(logs) for _, part in portions(words, LATTICE_BYTES)])
 
-def read_piece_keys(path: str) -> np.ndarray:
-    """Pieces of up to 8 bytes, packed into sorted 64-bit integers; single bytes are always among them."""
-    pieces = {bytes([i]) for i in range(1, 256)} | {p for p in read_byte_ranks(path) if len(p) <= PIECE_BYTES and 0 not in p}
-    return np.array(sorted(int.from_bytes(p, "big") for p in pieces), dtype=np.uint64)
-
-
-def _lengths(chunks: np.ndarray) -> np.ndarray:
-    return (chunks != 0).sum(axis=1)
 
+class _Lattice:
+    """All pieces in a set of words, each with a space before it.
 
-def _chunks(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Words with a leading space as rows of bytes, filled up with zeros, and the word of each row."""
-    size = pc.binary_length(words.cast(pa.large_string())).to_numpy(zero_copy_only=False).astype(np.int64) + 1
-    data = np.frombuffer(b" " + b" ".join(w.encode() for w in words.to_pylist()), dtype=np.uint8)
-    start = np.cumsum(size) - size
-    parts = -(-size // CHUNK_BYTES)
-    owner = np.repeat(np.arange(len(size)), parts)
-    shift = (np.arange(len(owner)) - np.repeat(np.cumsum(parts) - parts, parts)) * CHUNK_BYTES
-    column = np.arange(CHUNK_BYTES)
-    inside = shift[:, None] + column < size[owner][:, None]
-    at = np.where(inside, (start[owner] + shift)[:, None] + column, 0)
-    return np.where(inside, data[at], 0).astype(np.uint8) if len(data) else np.zeros((0, CHUNK_BYTES), np.uint8), owner
+    Places between bytes are numbered by depth, the number of bytes before them in their word, and then by word, the longest first.
+    """
 
+    def __init__(self, words: pa.Array, pieces: Pieces):
+        encoded = [b" " + w.encode() for w in words.to_pylist()]
+        size = np.array([len(w) for w in encoded], dtype=np.int64)
+        data = np.frombuffer(b"".join(encoded), dtype=np.uint8)
+        self.order = np.argsort(-size, kind="stable")
+        length, first = size[self.order], (np.cumsum(size) - size)[self.order]
+        reaching = np.searchsorted(-length, -np.arange(length[0] + 1), "right")  # words with at least so many bytes
+        self.level = np.append(0, np.cumsum(reaching))
+        self.whole = self.level[length] + np.arange(len(length))
+        depth = np.repeat(np.arange(length[0]), reaching[1:])
+        word = np.arange(len(depth)) - np.repeat(np.cumsum(reaching[1:]) - reaching[1:], reaching[1:])
+        node, starts, ends, found, taken = np.zeros(len(depth), dtype=np.int64), [], [], [], 0
+        while len(node):
+            edge = node << 8 | data[first[word] + depth + taken]
+            at = np.minimum(np.searchsorted(pieces.edges, edge), len(pieces.edges) - 1)
+            on = pieces.edges[at] == edge
+            node, depth, word, taken = pieces.below[at[on]], depth[on], word[on], taken + 1
+            piece = pieces.piece[node]
+            real = piece >= 0
+            starts.append(self.level[depth[real]] + word[real])
+            ends.append(self.level[depth[real] + taken] + word[real])
+            found.append(piece[real])
+            more = depth + taken < length[word]
+            node, depth, word = node[more], depth[more], word[more]
+        end = np.concatenate(ends)
+        by_end = np.argsort(end, kind="stable")
+        self.start, self.end, self.piece = np.concatenate(starts)[by_end], end[by_end], np.concatenate(found)[by_end]
+        self.arriving = np.searchsorted(self.end, np.arange(self.level[-1] + 1))
+
+    def _steps(self) -> Iterator[tuple[slice, slice]]:
+        """For each depth from 1 its places and the pieces that end there."""
+        for low, high in zip(self.level[1:-1], self.level[2:]):
+            yield slice(low, high), slice(self.arriving[low], self.arriving[high])
+
+    def forward(self, logs: np.ndarray) -> np.ndarray:
+        """Logarithm of the sum over all segmentations up to each place; single bytes are pieces, so every place is reached."""
+        sums = np.zeros((self.level[-1], logs.shape[1]))
+        for places, here in self._steps():
+            sums[places] = np.logaddexp.reduceat(sums[self.start[here]] + logs[self.piece[here]], self.arriving[places] - here.start, axis=0)
+        return sums
+
+    def word_scores(self, logs: np.ndarray) -> np.ndarray:
+        scores = np.empty((len(self.order), logs.shape[1]))
+        scores[self.order] = self.forward(logs)[self.whole]
+        return scores
 
-class _Lattice:
-    """All pieces in a set of chunks, which are sorted by falling length."""
-
-    def __init__(self, chunks: np.ndarray, pieces: np.ndarray):
-        self.length = _lengths(chunks)
-        self.steps = []
-        for start in range(CHUNK_BYTES):
-            key = np.zeros(len(chunks), dtype=np.uint64)
-            for end in range(start + 1, min(start + PIECE_BYTES, CHUNK_BYTES) + 1):
-                active = int(np.searchsorted(-self.length, -end, "right"))
-                if not active:
-                    break
-                key = (key[:active] << np.uint64(8)) | chunks[:active, end - 1]
-                piece = np.minimum(np.searchsorted(pieces, key), len(pieces) - 1)
-                rows = np.flatnonzero(pieces[piece] == key)
-                self.steps.append((start, end, rows, piece[rows]))
-
-    def forward(self, probabilities: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Sums over all segmentations up to each byte, and for the whole chunks."""
-        sums = np.zeros((CHUNK_BYTES + 1, len(self.length), probabilities.shape[1]))
-        sums[0] = 1
-        for start, end, rows, piece in self.steps:
-            sums[end, rows] += sums[start, rows] * probabilities[piece]
-        return sums, sums[self.length, np.arange(len(self.length))]
-
-    def expected(self, probabilities: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """Expected number of uses of each piece, when chunk i stands counts[i] times (one column per language)."""
-        before, whole = self.forward(probabilities)
-        after = np.zeros_like(before)
-        after[self.length, np.arange(len(self.length))] = 1
-        uses = np.zeros_like(probabilities)
-        for start, end, rows, piece in reversed(self.steps):
-            step = probabilities[piece] * after[end, rows]
-            after[start, rows] += step
-            np.add.at(uses, piece, before[start, rows] * step * (counts[rows] / whole[rows]))
-        return uses
+    def expected(self, logs: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Expected number of uses of each piece, when word i stands counts[i] times (one column per language)."""
+        sums, passing = self.forward(logs), np.zeros((self.level[-1], logs.shape[1]))
+        passing[self.whole] = counts[self.order]
+        uses = np.exp(sums[self.start] + logs[self.piece] - sums[self.end])  # the share of each piece in what reaches its end
+        for _, here in reversed(list(self._steps())):
+            uses[here] *= passing[self.end[here]]
+            passing[self.start[here]] += uses[here]  # pieces with the same end have different starts
+        return np.stack([np.bincount(self.piece, column, len(logs)) for column in uses.T], axis=1)
 
 
 def _letters(text: str):
@@ -125,14 +143,14 @@ def fit_languages(docs: DataFrame, vocabulary: str, text: str = "text", lang: st
     labelled = docs.select(F.col(lang).alias("lang"), F.col(text).alias("text"), F.xxhash64(id_col).alias("draw")).where("lang is not null and text is not null")
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     languages = sorted(sizes)
-    pieces = read_piece_keys(vocabulary)
+    pieces = read_pieces(vocabulary)
     if not languages:
-        return LanguageModel([], pieces, np.zeros((len(pieces), 0)))
+        return LanguageModel([], pieces, np.zeros((pieces.size, 0)))
     share = F.create_map(*[F.lit(x) for name in languages for x in (name, min(1.0, docs_per_language / sizes[name]))])
     sample = labelled.where(F.pmod("draw", F.lit(1_000_003)) < share[F.col("lang")] * 1_000_003)
     words = settled(sample.select("lang", F.explode(F.split(_letters("text"), " ")).alias("word")).where("word != ''")
                     .groupBy("word", "lang").count())
-    probabilities = np.full((len(pieces), len(languages)), 1 / len(pieces))
+    probabilities = np.full((pieces.size, len(languages)), 1 / pieces.size)
     for _ in range(FIT_ROUNDS):
         uses = np.full(probabilities.shape, SMOOTHING)
         for r in words.mapInArrow(_uses(languages, pieces, probabilities), "lang int, piece int, n double").groupBy(
@@ -142,16 +160,17 @@ def fit_languages(docs: DataFrame, vocabulary: str, text: str = "text", lang: st
     return LanguageModel(languages, pieces, probabilities)
 
 
-def _uses(languages: list[str], pieces: np.ndarray, probabilities: np.ndarray):
+def _uses(languages: list[str], pieces: Pieces, probabilities: np.ndarray):
     """Expected piece counts of (word, lang, count) rows, summed per batch."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        logs = np.log(probabilities)
         for batch in batches:
-            chunks, owner = _chunks(batch.column(0))
-            spoken = np.array([languages.index(x) for x in batch.column(1).to_pylist()], dtype=np.int64)[owner]
-            counts = np.zeros((len(owner), len(languages)))
-            counts[np.arange(len(owner)), spoken] = batch.column(2).to_numpy()[owner]
-            order = np.argsort(-_lengths(chunks), kind="stable")
-            uses = _Lattice(chunks[order], pieces).expected(probabilities, counts[order])
+            spoken = np.array([languages.index(x) for x in batch.column(1).to_pylist()], dtype=np.int64)
+            counts = np.zeros((len(batch), len(languages)))
+            counts[np.arange(len(batch)), spoken] = batch.column(2).to_numpy()
+            uses = np.zeros(probabilities.shape)
+            for first, words in portions(batch.column(0), LATTICE_BYTES):
+                uses += _Lattice(words, pieces).expected(logs, counts[first:first + len(words)])
             piece, of = np.nonzero(uses)
             yield pa.RecordBatch.from_arrays([pa.array(of.astype(np.int32)), pa.array(piece.astype(np.int32)), pa.array(uses[piece, of])],
                                              names=["lang", "piece", "n"])

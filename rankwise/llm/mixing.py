@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankwise.llm.tables import with_results
+from rankwise.llm.tables import settled, with_results
 from rankwise.sources.tables import read_table
 
 LARGEST_MEAN = 200.0
 EXPONENT = 0.7
+BROADCAST_SOURCES = 2000  # each takes up to 4 kB
 
 
 def balanced_weights(docs: DataFrame, exponent: float = EXPONENT, source: str = "source") -> DataFrame:
@@ -34,13 +35,18 @@ def mix_sources(docs: DataFrame, weights: DataFrame, size: float = 1.0, seed: in
     packed = docs.select(F.struct("*").alias("doc"), F.col(source).alias("source"), F.col(id_col).alias("id"))
     counted = packed.groupBy("source").agg(F.count("*").alias("n"))
     wanted = weights.select(F.col("source").alias("named"), F.col("weight").cast("double").alias("weight")).where("weight > 0")
-    every = counted.join(wanted, F.col("source").eqNullSafe(F.col("named")), "left")
-    totals = every.agg(F.sum("weight").alias("weights"), F.sum("n").alias("rows")).first()
+    every = settled(counted.join(wanted, F.col("source").eqNullSafe(F.col("named")), "left"))
+    totals = every.agg(F.sum("weight").alias("weights"), F.sum("n").alias("rows"), F.count("*").alias("sources")).first()
     mean = F.col("weight") / F.lit(totals["weights"] or 1.0) * F.lit(float(totals["rows"] or 0) * size) / F.col("n")
     # A large mean is split into equal parts, whose counts add up to the same distribution.
-    rates = every.where("weight > 0").select("source", mean.alias("mean")).withColumn("parts", F.greatest(F.lit(1), F.ceil(F.col("mean") / LARGEST_MEAN)).cast("int"))
-    rates = rates.withColumn("mean", F.col("mean") / F.col("parts")).select(F.col("source").alias("named"), "parts", _distribution("mean").alias("below"))
-    drawn = packed.join(rates, F.col("source").eqNullSafe(F.col("named")))
+    rates = every.where("weight > 0").select("source", "n", mean.alias("mean")).withColumn("parts", F.greatest(F.lit(1), F.ceil(F.col("mean") / LARGEST_MEAN)).cast("int"))
+    rates = rates.withColumn("mean", F.col("mean") / F.col("parts")).select(F.col("source").alias("named"), "n", "parts", _distribution("mean").alias("below"))
+    same = F.col("source").eqNullSafe(F.col("named"))
+    if totals["sources"] <= BROADCAST_SOURCES:
+        drawn = packed.join(F.broadcast(rates), same)
+    else:  # fewer than BROADCAST_SOURCES sources can have more than that part of all rows; the others have too few to fill a task
+        large = F.col("n") * BROADCAST_SOURCES > totals["rows"]
+        drawn = packed.join(F.broadcast(rates.where(large)), same).union(packed.join(rates.where(~large), same))
     count = F.aggregate(F.sequence(F.lit(1), F.col("parts")), F.lit(0), lambda total, part: total + F.size(
         F.filter("below", lambda p: p <= _hash_uniform(F.lit(seed), part, F.col("id")))))
     copies = drawn.select("doc", "id", count.alias("copies")).where("copies > 0").select(

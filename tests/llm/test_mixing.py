@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 from math import exp, factorial
 
+from rankwise.llm import mixing
 from rankwise.llm.mixing import balanced_weights, mix_sources
 
 
@@ -38,3 +39,11 @@ def test_large_rates_and_odd_rows(spark):
     assert abs(len(rows) - 3000) < 400 and rows[0].asDict().keys() == {"doc_id", "text", "source", "place"}
     assert mix_sources(docs.limit(0), balanced_weights(docs)).count() == 0
     assert mix_sources(docs, balanced_weights(docs).limit(0)).count() == 0
+
+
+def test_more_sources_than_are_broadcast(spark, monkeypatch):
+    docs = corpus(spark, 3000)
+    few = mix_sources(docs, balanced_weights(docs), 1.3).collect()
+    for limit in (1, 2):
+        monkeypatch.setattr(mixing, "BROADCAST_SOURCES", limit)
+        assert mix_sources(docs, balanced_weights(docs), 1.3).collect() == few
