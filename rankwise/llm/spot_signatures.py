@@ -20,9 +20,14 @@ COMMON_WORDS = (
 ).split()
 
 
+# Thai and Lao; Burmese; Khmer; kana; Chinese characters.  These are written without spaces between words.
+UNSPACED = r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}]"
+
+
 def _plain(text: Column) -> Column:
-    """Lower-case text with one space for whatever is not a letter, mark or digit."""
-    return F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r" *+[^\p{L}\p{M}\p{N} ]++[^\p{L}\p{M}\p{N}]*+|  ++", " ")
+    """Lower-case text with one space for whatever is not a letter, mark or digit; characters of unspaced scripts stand as words."""
+    spaced = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), UNSPACED, " $0 ")
+    return F.regexp_replace(spaced, r" *+[^\p{L}\p{M}\p{N} ]++[^\p{L}\p{M}\p{N}]*+|  ++", " ")
 
 
 def spots(text: Column) -> Column:

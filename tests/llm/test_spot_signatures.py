@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 from pyspark.sql import functions as F
 
 from rankwise.llm.spot_signatures import fingerprint, likeness, spot_set, spots
@@ -28,3 +30,12 @@ def test_likeness_is_jaccard_similarity(spark):
         exact = len(set(x) & set(y)) / len(set(x) | set(y)) if x or y else 1.0
         assert near == exact and pruned == (exact if exact >= 0.9 else 0.0) and same == (x == y)
     assert rows[0, 1][4] == rows[4, 5][4] == 1.0 and rows[0, 2][4] > 0.8 and rows[0, 3][4] == 0.0
+
+
+def test_texts_without_spaces_stay_alike_after_a_small_edit(spark):
+    rng = random.Random(8)
+    for first, last in ((0x4E00, 0x5E00), (0x3041, 0x3096), (0x0E01, 0x0E30)):  # made-up strings of Chinese, Japanese and Thai characters
+        text = "".join(chr(rng.randrange(first, last)) for _ in range(600))
+        other = "".join(chr(rng.randrange(first, last)) for _ in range(600))
+        a, b, c = (r.s for r in documents(spark, [text, text[:-5] + other[:5], other]).orderBy("doc_id").select(spot_set(F.col("text")).alias("s")).collect())
+        assert len(set(a) & set(b)) > 0.8 * len(set(a) | set(b)) and len(set(a) & set(c)) < 0.1 * len(set(a))
