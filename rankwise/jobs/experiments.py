@@ -16,12 +16,13 @@ from rankwise.jobs.lines import quarantine_lines, rating_lines
 from rankwise.jobs.models import model_root, save_factor_model
 from rankwise.jobs.prepare import valid_ratings, written_sides
 from rankwise.jobs.sql import (CATALOG_REPORT, COUNTS_AND_ERRORS, HELDOUT_CTES, HELDOUT_REPORT, JAP_CTES,
-                               SCORE_CTES, SPLIT_CTES, catalog_ctes, with_ks)
+                               SCORE_CTES, SPLIT, SPLIT_CTES, catalog_ctes, scored_catalog_ctes, with_ks)
 from rankwise.operators import prepare as prep
 from rankwise.plans.backtest import yearly_backtest as _yearly_backtest
 from rankwise.plans.evaluation import whole_test_report
 from rankwise.plans.experiment import ExperimentConfig, interactions, parameter_grid, read_run, run_experiment
-from rankwise.plans.report import ReportSpec, baseline_report, compare_reports, evaluation_report
+from rankwise.plans.publish import retrain_and_publish as _retrain_and_publish
+from rankwise.plans.report import ReportSpec, baseline_report, compare_reports, evaluation_report, neighbour_report
 from rankwise.session import stored
 from rankwise.sources import lines as raw
 from rankwise.sources import models
@@ -204,3 +205,38 @@ def experiment_report_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def yearly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each year, the explicit model trained on everything before it and judged on that year's ratings."""
     return _yearly_backtest(spark, read_table(spark, data_dir, "ratings"), _new_folder(spark, "yearly_backtest", data_dir))
+
+
+def item_neighbour_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well 'users who took this also took that' recommends under the implicit experiment's protocol."""
+    out = output_dir(spark, "item_neighbour_experiment", data_dir)
+    train, test = written_sides(spark, interactions(read_table(spark, data_dir, "ratings"), implicit=True))
+    return stored(neighbour_report(train, test, f"{out}/likenesses"), f"{out}/report")
+
+
+ITEM_NEIGHBOUR_EXPERIMENT_SQL = f"""
+with taken as (select user_id, item_id, 5.0::double as rating, rated_at from ratings where item_id is not null),
+split as ({SPLIT.format(src="taken")}),
+train as (select * from split where side = 'train'), test as (select * from split where side = 'test'),
+seen as (select distinct user_id, item_id from train),
+sizes as (select item_id, count(*) as n from seen group by item_id),
+likeness as (
+  select a.item_id, b.item_id as other_id, count(*) / sqrt(any_value(x.n)::double * any_value(y.n)) as likeness
+  from seen a join seen b on a.user_id = b.user_id and a.item_id <> b.item_id
+  join sizes x on x.item_id = a.item_id join sizes y on y.item_id = b.item_id group by a.item_id, b.item_id),
+scores as (select user_id, other_id as item_id, round(sum(likeness), 9) as prediction
+           from seen join likeness using (item_id) group by user_id, other_id),
+cu as (select distinct user_id from train where user_id in (select user_id from test)),
+cand as (select cu.user_id, sizes.item_id, coalesce(scores.prediction, 0) as prediction
+         from cu cross join sizes left join scores using (user_id, item_id) anti join seen using (user_id, item_id)),
+{with_ks()}, {scored_catalog_ctes()}
+{CATALOG_REPORT}
+"""
+
+
+def retrain_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retrain the explicit model and let it replace the given, serving one if it ranks the catalog better."""
+    run_dir = _new_folder(spark, "retrain_and_publish", data_dir)
+    dataset, root = table_path(data_dir, "ratings"), f"{output_dir(spark, 'retrain_and_publish', data_dir)}/{models.DEFAULT_ROOT}"
+    models.save_factor_model(user_factors(spark, data_dir), item_factors(spark, data_dir), dataset, root)
+    return _retrain_and_publish(spark, read_table(spark, data_dir, "ratings"), EXPLICIT, run_dir, dataset, root)

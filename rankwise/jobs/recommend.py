@@ -9,8 +9,10 @@ from rankwise.jobs import output_dir
 from rankwise.jobs.prepare import valid_ratings
 from rankwise.operators import prepare as prep
 from rankwise.operators.als import AlsParams, factor_sides
+from rankwise.operators.explain import explain_recommendations as _explain
 from rankwise.operators.fold_in import predict_with_new_users
 from rankwise.plans import recommend as rec
+from rankwise.plans.audit import audit_recommendations, best_supplied
 from rankwise.session import stored
 from rankwise.sources.tables import item_factors, read_table, user_factors
 
@@ -110,3 +112,58 @@ def fold_in_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict all requested pairs; users who joined after training get a vector fitted to their own ratings."""
     return predict_with_new_users(read_table(spark, data_dir, "qualifying_pairs"), read_table(spark, data_dir, "ratings"),
                                   user_factors(spark, data_dir), item_factors(spark, data_dir))
+
+
+def _nightly_lists(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
+    recs = rec.batch_recommendations(read_table(spark, data_dir, "ratings"), user_factors(spark, data_dir),
+                                     item_factors(spark, data_dir), 10)
+    return _write(recs, f"{output_dir(spark, job, data_dir)}/lists")
+
+
+def explain_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every nightly recommendation, the three of the user's own ratings that speak most for it."""
+    lists = _nightly_lists(spark, data_dir, "explain_recommendations")
+    return _explain(lists, read_table(spark, data_dir, "ratings"), item_factors(spark, data_dir))
+
+
+def recommendation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coverage, concentration, popularity and variety of the stored model's lists and an outside recommender's."""
+    items = item_factors(spark, data_dir)
+    outside = best_supplied(read_table(spark, data_dir, "external_lists"), items, 10)
+    lists = {"stored": _nightly_lists(spark, data_dir, "recommendation_audit"),
+             "outside": _write(outside, f"{output_dir(spark, 'recommendation_audit', data_dir)}/outside")}
+    return audit_recommendations(lists, read_table(spark, data_dir, "ratings"), items)
+
+
+RECOMMENDATION_AUDIT_SQL = f"""
+with nightly as ({BATCH_RECOMMENDATIONS_SQL}),
+entries as (select user_id, unnest(items) as entry from external_lists),
+best as (select user_id, entry.item_id as item_id, max(entry.prediction) as prediction from entries
+         where entry.item_id in (select item_id from item_vectors) and not isnan(entry.prediction) group by all),
+lists as (
+  select 'stored' as source, user_id, item_id from nightly
+  union all
+  select 'outside', user_id, item_id from best
+  qualify row_number() over (partition by user_id order by prediction desc, item_id) <= 10),
+sources as (select unnest(['stored', 'outside']) as source),
+catalog as (select distinct item_id from item_vectors),
+uses as (select s.source, c.item_id, count(l.user_id) as x from sources s cross join catalog c
+         left join lists l on l.source = s.source and l.item_id = c.item_id group by all),
+ranked as (select *, row_number() over (partition by source order by x) as i, count(*) over (partition by source) as n from uses),
+spread as (select source, count_if(x > 0) / count(*) as coverage,
+                  sum((2 * i - n - 1) * x) / nullif(any_value(n) * sum(x), 0) as gini from ranked group by source),
+raters as (select item_id, count(distinct user_id) as users from ratings group by item_id),
+seen as (select source, count(distinct user_id) as n_lists, avg(coalesce(users, 0)) as popularity
+         from lists left join raters using (item_id) group by source),
+vectors as (
+  select item_id, features, sqrt(list_sum(list_transform(features, lambda x: x * x))) as length from item_vectors
+  where len(features) > 0 and len(list_filter(features, lambda x: x is null or isnan(x) or isinf(x))) = 0),
+listed as (select l.*, v.features, v.length from lists l join vectors v using (item_id) where v.length > 0),
+apart as (
+  select a.source, a.user_id, avg(1 - round(list_sum(list_transform(list_zip(a.features, b.features), lambda x: x[1] * x[2]))
+                                            / (a.length * b.length), 9)) as variety
+  from listed a join listed b on a.source = b.source and a.user_id = b.user_id and a.item_id < b.item_id group by all)
+select source, coalesce(n_lists, 0) as n_lists, coverage, gini, popularity,
+       (select avg(variety) from apart where apart.source = sources.source) as variety
+from sources left join spread using (source) left join seen using (source)
+"""

@@ -71,7 +71,7 @@ select 'precision', 'held_out', ks.k,
 
 # Catalog per (user, k): users in train and test, candidates = catalog minus train,
 # prediction = dot product or 0.0, gain = deduplicated test rating or 0.0.
-CATALOG_CTES = """
+CATALOG_CANDIDATES = """
 cu as (select distinct user_id from train where user_id in (select user_id from test)),
 cat as (select item_id, features from item_vectors),
 seen as (select distinct user_id, item_id from train),
@@ -84,6 +84,10 @@ cand as (
   left join user_vectors u on u.user_id = cu.user_id
   left join seen s on s.user_id = cu.user_id and s.item_id = cat.item_id
   where s.user_id is null),
+"""
+
+# The same values from candidates that are already scored, in cand.
+SCORED_CATALOG_CTES = """
 tt as ({deduped_test}),
 lab as (select c.user_id, c.item_id, c.prediction, coalesce(tt.rating, 0.0) as gain
         from cand c left join tt using (user_id, item_id)),
@@ -154,7 +158,11 @@ def with_ks(lo: int = 1, hi: int = 20) -> str:
 
 
 def catalog_ctes(hi: int = 20, test: str = "test", ideal: str = "lab") -> str:
-    return CATALOG_CTES.format(hi=hi, deduped_test=DEDUPED.format(src=test), ideal=ideal)
+    return CATALOG_CANDIDATES + scored_catalog_ctes(hi, test, ideal)
+
+
+def scored_catalog_ctes(hi: int = 20, test: str = "test", ideal: str = "lab") -> str:
+    return SCORED_CATALOG_CTES.format(hi=hi, deduped_test=DEDUPED.format(src=test), ideal=ideal)
 
 
 def supplied_ctes(scores: str = "external_scores", with_valid: bool = True) -> str:

@@ -7,30 +7,67 @@ ratings, and no other user's ratings take part.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankwise.functions.vectors import dot, usable
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])  # executors need not have this package
+
 STORED, FITTED, NONE = "stored", "fitted", "none"
 
 
-def _solver(rank: int, reg: float):
-    """Column function: the vector that solves each row's sums (upper triangle, right side, number of ratings)."""
+def equations(sums: pa.Array, rank: int, reg: float) -> tuple[np.ndarray, np.ndarray]:
+    """Left and right sides of the systems that ``rating_sums`` added up, one per row."""
     upper = np.triu_indices(rank)
+    rows = sums.flatten().to_numpy(zero_copy_only=False).reshape(len(sums), -1)
+    left = np.zeros((len(rows), rank, rank))
+    left[:, upper[0], upper[1]] = left[:, upper[1], upper[0]] = rows[:, :len(upper[0])]
+    left[:, range(rank), range(rank)] += reg * rows[:, -1:]
+    return left, rows[:, len(upper[0]):-1]
 
+
+def _solver(rank: int, reg: float):
+    """Column function: the vector that solves each row's sums."""
     def solve(sums: pa.Array) -> pa.Array:
-        rows = sums.flatten().to_numpy(zero_copy_only=False).reshape(len(sums), -1)
-        left = np.zeros((len(rows), rank, rank))
-        left[:, upper[0], upper[1]] = left[:, upper[1], upper[0]] = rows[:, :len(upper[0])]
-        left[:, range(rank), range(rank)] += reg * rows[:, -1:]
-        found = np.linalg.solve(left, rows[:, len(upper[0]):-1, None])
-        return pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * rank, found.ravel())
+        left, right = equations(sums, rank, reg)
+        found = np.linalg.solve(left, right[:, :, None])
+        return pa.ListArray.from_arrays(np.arange(len(left) + 1, dtype=np.int32) * rank, found.ravel())
     return F.arrow_udf(solve, "array<double>")
 
 
+def usable_items(item_factors: DataFrame) -> tuple[DataFrame, int | None]:
+    """Items with a vector and the length of all vectors (None without items); different lengths fail."""
+    items = item_factors.where(usable("features")).select("item_id", "features")
+    low, high = items.agg(F.min(F.size("features")), F.max(F.size("features"))).first()
+    if low != high:
+        raise ValueError(f"item vectors differ in length: {low} and {high}")
+    return items, low
+
+
+def finite_ratings(ratings: DataFrame, *more: Column) -> DataFrame:
+    """``user_id, item_id, rating`` and ``more`` of the rows whose rating is a finite number."""
+    rating = F.col("rating").cast("double")
+    return ratings.where(rating.isNotNull() & ~F.isnan(rating) & (F.abs(rating) < float("inf"))).select(
+        "user_id", "item_id", rating.alias("rating"), *more)
+
+
+def rating_sums(rated: DataFrame, rank: int) -> DataFrame:
+    """``user_id, sums``: upper triangle, right side and number of ratings of each user's linear system.
+
+    ``rated`` has one row per user and item, or several: ``features``, the number of ratings ``n`` and their sum ``rating``.
+    """
+    v = [F.col("features")[i] for i in range(rank)]
+    sums = [F.sum(F.col("n") * v[i] * v[j]) for i in range(rank) for j in range(i, rank)]
+    sums += [F.sum(F.col("rating") * x) for x in v]
+    return rated.groupBy("user_id").agg(F.array(*sums, F.sum("n").cast("double")).alias("sums"))
+
+
 def fit_users(ratings: DataFrame, item_factors: DataFrame, reg: float = 0.01) -> DataFrame:
     """``user_id, features`` minimizing the squared error of each user's ratings plus ``reg * n * |features|^2``.
 
@@ -39,19 +76,11 @@ def fit_users(ratings: DataFrame, item_factors: DataFrame, reg: float = 0.01) ->
     """
     if not reg > 0:
         raise ValueError(f"regularization must be above 0, got {reg}")
-    items = item_factors.where(usable("features")).select("item_id", "features")
-    low, high = items.agg(F.min(F.size("features")), F.max(F.size("features"))).first()
-    if low != high:
-        raise ValueError(f"item vectors differ in length: {low} and {high}")
-    rating = F.col("rating").cast("double")
-    rated = ratings.where(rating.isNotNull() & ~F.isnan(rating) & (F.abs(rating) < float("inf"))).select(
-        "user_id", "item_id", rating.alias("rating")).join(items, "item_id")
-    if low is None:
+    items, rank = usable_items(item_factors)
+    rated = finite_ratings(ratings).join(items, "item_id")
+    if rank is None:
         return rated.select("user_id", "features")
-    v = [F.col("features")[i] for i in range(low)]
-    sums = [F.sum(v[i] * v[j]) for i in range(low) for j in range(i, low)] + [F.sum(F.col("rating") * x) for x in v]
-    return rated.groupBy("user_id").agg(F.array(*sums, F.count("*").cast("double")).alias("sums")).select(
-        "user_id", _solver(low, reg)("sums").alias("features"))
+    return rating_sums(rated.withColumn("n", F.lit(1)), rank).select("user_id", _solver(rank, reg)("sums").alias("features"))
 
 
 def predict_with_new_users(pairs: DataFrame, ratings: DataFrame, user_factors: DataFrame, item_factors: DataFrame,

@@ -63,7 +63,7 @@ def _with_long_ids(table: DataFrame) -> DataFrame:
     return table.withColumns({c: F.col(c).cast("bigint") for c in ("user_id", "item_id") if c in table.columns})
 
 
-def _block(col: str, n: int):
+def block_of(col: str, n: int):
     return F.pmod(F.xxhash64(F.col(col)), F.lit(n)).cast("int")
 
 
@@ -85,7 +85,7 @@ def _profile(user_rows: DataFrame, item_rows: DataFrame) -> tuple[int, int, int]
     return int(rows[0]), int(rows[1]), int(lo or 0)
 
 
-def _block_counts(spark, n_users: int, n_items: int, user_rows: int, item_rows: int) -> tuple[int, int]:
+def block_counts(spark, n_users: int, n_items: int, user_rows: int, item_rows: int) -> tuple[int, int]:
     n_ub = max(1, math.ceil(n_users / user_rows))
     n_ib = max(1, math.ceil(n_items / item_rows))
     # Give every core at least two blocks when the problem is small.
@@ -300,11 +300,11 @@ def _left_side(users: DataFrame, seen: DataFrame, n_ub: int, n_ib: int, with_fea
     feats = [F.col("features")] if with_features else []
     null_feats = [F.lit(None).cast("array<double>").alias("features")] if with_features else []
     user_rows = users.select(
-        _block("user_id", n_ub).alias("ub"), F.explode(F.sequence(F.lit(0), F.lit(n_ib - 1))).alias("ib"),
+        block_of("user_id", n_ub).alias("ub"), F.explode(F.sequence(F.lit(0), F.lit(n_ib - 1))).alias("ib"),
         "user_id", *feats,
         F.lit(None).cast("bigint").alias("seen_user"), F.lit(None).cast("bigint").alias("seen_item"))
     seen_rows = (seen.select("user_id", "item_id").distinct()
-                 .select(_block("user_id", n_ub).alias("ub"), _block("item_id", n_ib).alias("ib"),
+                 .select(block_of("user_id", n_ub).alias("ub"), block_of("item_id", n_ib).alias("ib"),
                          F.col("user_id"), *null_feats,
                          F.col("user_id").alias("seen_user"), F.col("item_id").alias("seen_item")))
     return user_rows.unionByName(seen_rows)
@@ -313,11 +313,11 @@ def _left_side(users: DataFrame, seen: DataFrame, n_ub: int, n_ib: int, with_fea
 def _right_side(items: DataFrame, n_ub: int, n_ib: int, with_features: bool) -> DataFrame:
     feats = [F.col("features")] if with_features else []
     return items.select(
-        F.explode(F.sequence(F.lit(0), F.lit(n_ub - 1))).alias("ub"), _block("item_id", n_ib).alias("ib"),
+        F.explode(F.sequence(F.lit(0), F.lit(n_ub - 1))).alias("ub"), block_of("item_id", n_ib).alias("ib"),
         "item_id", *feats)
 
 
-def _co_partition(left: DataFrame, right: DataFrame, n_blocks: int) -> tuple[DataFrame, DataFrame]:
+def co_partition(left: DataFrame, right: DataFrame, n_blocks: int) -> tuple[DataFrame, DataFrame]:
     """Hash both sides by block pair into a fixed partition count.
 
     The block inputs are small in bytes but heavy in compute, so AQE would
@@ -349,8 +349,8 @@ def recommend_top_k(users: DataFrame, user_factors: DataFrame, items: DataFrame,
                     .join(user_factors.select("user_id", F.col("features").cast("array<double>")
                                               .alias("features")), "user_id", "left"))
     n_users, n_items, rank = _profile(user_rows_df, item_rows_df)
-    n_ub, n_ib = _block_counts(spark, n_users, n_items, user_rows, item_rows)
-    left, right = _co_partition(_left_side(user_rows_df, seen, n_ub, n_ib, True),
+    n_ub, n_ib = block_counts(spark, n_users, n_items, user_rows, item_rows)
+    left, right = co_partition(_left_side(user_rows_df, seen, n_ub, n_ib, True),
                                 _right_side(item_rows_df, n_ub, n_ib, True), n_ub * n_ib)
     per_block = (left.groupBy("ub", "ib").cogroup(right.groupBy("ub", "ib"))
                  .applyInArrow(_block_top_k(int(k), rank, int(chunk_cells), decimals), _RESULT_SCHEMA))
@@ -370,8 +370,8 @@ def unseen_pairs(users: DataFrame, items: DataFrame, seen: DataFrame,
     users, items, seen = (_with_long_ids(t) for t in (users, items, seen))
     u = users.select("user_id").distinct()
     i = items.select("item_id").distinct()
-    n_ub, n_ib = _block_counts(spark, u.count(), i.count(), user_rows, item_rows)
-    left, right = _co_partition(_left_side(u, seen, n_ub, n_ib, False),
+    n_ub, n_ib = block_counts(spark, u.count(), i.count(), user_rows, item_rows)
+    left, right = co_partition(_left_side(u, seen, n_ub, n_ib, False),
                                 _right_side(i, n_ub, n_ib, False), n_ub * n_ib)
     return (left.groupBy("ub", "ib").cogroup(right.groupBy("ub", "ib"))
             .applyInArrow(_block_pairs(), _PAIR_SCHEMA))

@@ -82,7 +82,7 @@ def _sorted_desc(values: Column) -> Column:
     return F.reverse(F.sort_array(values))
 
 
-def catalog_per_user(users: DataFrame, user_factors: DataFrame, catalog: DataFrame,
+def catalog_per_user(users: DataFrame, user_factors: DataFrame | None, catalog: DataFrame,
                      train: DataFrame, test: DataFrame, k_min: int = 1, k_max: int = 20,
                      threshold: float = CATALOG_THRESHOLD, recommendations: DataFrame | None = None,
                      outside: DataFrame | None = None) -> DataFrame:
@@ -90,7 +90,7 @@ def catalog_per_user(users: DataFrame, user_factors: DataFrame, catalog: DataFra
 
     ``users``: the catalog users; ``catalog``: (item_id, features), every row a
     candidate, unusable vectors scoring 0.0; ``train``: seen pairs; ``test``:
-    truth rows.  ``recommendations`` may pass a precomputed top-``k_max``.  Rows of ``outside``
+    truth rows.  ``recommendations`` may pass a precomputed top-``k_max``, for which no vectors are needed.  Rows of ``outside``
     (see ``outside_truth``) cannot be recommended but count in the ideal ranking.
     """
     lo, hi = k_range(k_min, k_max)

@@ -42,7 +42,7 @@ def batch_recommendations(ratings: DataFrame, user_factors: DataFrame, item_fact
     return recommend_top_k(users, users, items, rated_pairs(ratings), k).select(*REC_COLUMNS)
 
 
-def _directions(item_factors: DataFrame) -> DataFrame:
+def directions(item_factors: DataFrame) -> DataFrame:
     """Items whose vector has a direction, with that vector at length 1."""
     def scaled(length: Column) -> Column:
         return F.transform("features", lambda x: x / length)
@@ -61,7 +61,7 @@ def similar_items(item_factors: DataFrame, k: int = 10) -> DataFrame:
     Similarities are rounded to 9 decimals, so that equal angles tie; ties go to the lower id.  Items whose
     vector is null, empty, all zero or not finite take no part.  Vectors of different lengths fail.
     """
-    items = _directions(item_factors)
+    items = directions(item_factors)
     queries = items.withColumnRenamed("item_id", "user_id")
     itself = items.select(F.col("item_id").alias("user_id"), "item_id")
     return recommend_top_k(queries, queries, items, itself, k, decimals=9).select(

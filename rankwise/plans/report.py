@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankwise.operators.metrics import count_report, error_report
+from rankwise.operators.neighbours import item_likenesses, recommend_by_neighbours
 from rankwise.operators.prepare import dataset_stats
 from rankwise.operators.ranking import k_range
 from rankwise.operators.scoring import join_actual_predicted
 from rankwise.plans.evaluation import catalog_per_user, catalog_report, catalog_users, heldout_report
+from rankwise.session import stored
 
 
 @dataclass(frozen=True)
@@ -61,6 +63,14 @@ def baseline_report(train: DataFrame, test: DataFrame, spec: ReportSpec = Report
     return popular.where(F.col("protocol").isNotNull()).unionByName(mean)
 
 
+def neighbour_report(train: DataFrame, test: DataFrame, path: str, spec: ReportSpec = ReportSpec()) -> DataFrame:
+    """Catalog sweeps of recommendations by item likeness; the likenesses of the training rows are written to ``path``."""
+    lo, hi = k_range(spec.k_min, spec.k_max)
+    users, catalog = catalog_users(train, test), train.select("item_id").distinct()
+    best = recommend_by_neighbours(users, train, stored(item_likenesses(train), path), hi)
+    return catalog_report(catalog_per_user(users, None, catalog, train, test, lo, hi, recommendations=best), lo, hi)
+
+
 def evaluation_report(ratings: DataFrame, train: DataFrame, test: DataFrame, user_factors: DataFrame,
                       item_factors: DataFrame, spec: ReportSpec = ReportSpec()) -> DataFrame:
     """Counts over ``ratings``, then the ``quality_report``."""

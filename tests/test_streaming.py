@@ -11,6 +11,7 @@ from rankwise.operators import prepare as prep
 from rankwise.sources.lines import quarantine_rating_lines
 from rankwise.sources.tables import read_table
 from rankwise.streaming.ingest import read_ingested, start_ingest
+from rankwise.streaming.monitor import read_monitor, start_monitor
 from rankwise.streaming.profile import read_profile, start_profile
 from rankwise.streaming.upsert import read_upserted, start_upsert, write_snapshot
 
@@ -84,3 +85,19 @@ def test_profile_does_not_double_count(spark, data_root, scratch):
     want = prep.dataset_stats(prep.valid_ratings(ratings)).first()
     got = read_profile(spark, out).first()
     assert (got["n_users"], got["n_items"], got["n_ratings"]) == tuple(want)
+
+
+def test_monitor_does_not_depend_on_batches_or_restarts(spark, data_root, scratch):
+    folder = os.path.join(data_root, "sf0.001")
+    ratings, users, items = (read_table(spark, folder, t) for t in ("ratings", "user_vectors", "item_vectors"))
+    paths = _arrivals(ratings, "loaded_at", 3, os.path.join(scratch, "staged"))
+
+    def run(name, *steps):
+        source, out, ckpt = (os.path.join(scratch, name, n) for n in ("source", "out", "ckpt"))
+        for new in steps:
+            _publish(new, source)
+            start_monitor(spark, source, ratings.schema, users, items, out, ckpt, max_files_per_trigger=1).awaitTermination()
+        return [tuple(round(x, 9) if isinstance(x, float) else x for x in r) for r in _sorted(read_monitor(spark, out))]
+
+    parts = run("parts", paths[:1], paths[1:], [])
+    assert parts == run("whole", paths) and len(parts) > 1
