@@ -12,6 +12,8 @@ import sys
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -62,10 +64,11 @@ def rating_sums(rated: DataFrame, rank: int) -> DataFrame:
 
     ``rated`` has one row per user and item, or several: ``features``, the number of ratings ``n`` and their sum ``rating``.
     """
-    v = [F.col("features")[i] for i in range(rank)]
-    sums = [F.sum(F.col("n") * v[i] * v[j]) for i in range(rank) for j in range(i, rank)]
-    sums += [F.sum(F.col("rating") * x) for x in v]
-    return rated.groupBy("user_id").agg(F.array(*sums, F.sum("n").cast("double")).alias("sums"))
+    v = F.transform("features", lambda x: F.coalesce(x.cast("double"), F.lit(0.0)))
+    upper = F.flatten(F.transform(v, lambda x, i: F.transform(F.slice(v, i + 1, rank), lambda y: F.col("n") * x * y)))
+    right = F.transform(v, lambda x: F.col("rating") * x)
+    parts = rated.select("user_id", array_to_vector(F.concat(upper, right, F.array(F.col("n").cast("double")))).alias("parts"))
+    return parts.groupBy("user_id").agg(vector_to_array(Summarizer.sum(F.col("parts"))).alias("sums"))
 
 
 def fit_users(ratings: DataFrame, item_factors: DataFrame, reg: float = 0.01) -> DataFrame:

@@ -48,3 +48,13 @@ def test_stored_users_keep_their_predictions(spark, data_root):
         assert got[r.user_id, r.item_id].origin == "stored"
         assert got[r.user_id, r.item_id].prediction == r.prediction
     assert {r.origin for r in got.values()} >= {"stored", "fitted"}
+
+
+def test_long_vectors(spark):
+    rng = np.random.default_rng(5)
+    vectors = rng.normal(size=(30, 120))
+    items = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "item_id long, features array<double>")
+    ratings = rng.integers(1, 6, 30).astype(float)
+    rows = spark.createDataFrame([(7, i, float(r)) for i, r in enumerate(ratings)], "user_id long, item_id long, rating double")
+    want = np.linalg.solve(vectors.T @ vectors + 0.01 * 30 * np.eye(120), vectors.T @ ratings)
+    assert np.allclose(fit_users(rows, items).first().features, want)
