@@ -26,12 +26,14 @@ def create_ratings_table(ratings: DataFrame, path: str, rows_per_part: int = ROW
     """Write the latest rating of each pair as a new table and return it; replaces a table at ``path``."""
     spark = ratings.sparkSession
     latest = dedupe_ratings(ratings.select(*_COLUMNS))
-    size = ratings.agg(F.count("*").alias("rows"), F.min("user_id").alias("low"), F.max("user_id").alias("high")).first()
-    low, high = size["low"] or 0, size["high"] or 0
-    width = ceil((high - low + 1) / max(1, ceil(size["rows"] / rows_per_part)))
-    stored(spark.createDataFrame([(low, width)], "low bigint, width bigint"), f"{path}/layout")
+    # Parts end at quantiles: ids need not be spread evenly, and a few far-off ones would leave all others in one part.
+    parts = max(1, ceil(ratings.count() / rows_per_part))
+    shares = [i / parts for i in range(1, parts)]
+    ends = ratings.agg(F.percentile_approx("user_id", shares, 100 * parts)).first()[0] if shares else []
+    ends = sorted(set(ends or []))
+    stored(spark.createDataFrame([(ends,)], "ends array<bigint>"), f"{path}/layout")
     stored(spark.createDataFrame([], _SCHEMA), f"{path}/pending")
-    _by_part(latest.withColumn("part", _part(low, width))).write.mode("overwrite").partitionBy("part").parquet(f"{path}/ratings")
+    _by_part(latest.withColumn("part", _part(ends))).write.mode("overwrite").partitionBy("part").parquet(f"{path}/ratings")
     return read_ratings_table(spark, path)
 
 
@@ -47,20 +49,22 @@ def merge_into_ratings_table(incoming: DataFrame, path: str) -> DataFrame:
     """
     spark = incoming.sparkSession
     _put_in_place(spark, path)
-    layout = spark.read.parquet(f"{path}/layout").first()
-    new = dedupe_ratings(incoming.select(*_COLUMNS)).withColumn("part", _part(layout["low"], layout["width"]))
+    ends = spark.read.parquet(f"{path}/layout").first()["ends"]
+    new = dedupe_ratings(incoming.select(*_COLUMNS)).withColumn("part", _part(ends))
     known = _parts(spark, path).where(F.col("part").isin(_numbers(new)))
     both = new.alias("new").join(known.alias("old"), ["part", "user_id", "item_id"], "left")
     changed = _numbers(both.where(F.col("old.rating").isNull() | (_age("new") > _age("old"))))
     if changed:
         merged = merge_ratings(known.where(F.col("part").isin(changed)), new.where(F.col("part").isin(changed)))
-        stored(merged.withColumn("part", _part(layout["low"], layout["width"])), f"{path}/pending")
+        stored(merged.withColumn("part", _part(ends)), f"{path}/pending")
         _put_in_place(spark, path)
     return read_ratings_table(spark, path)
 
 
-def _part(low: int, width: int) -> Column:
-    return F.floor((F.col("user_id") - F.lit(low)) / F.lit(width)).cast("bigint")
+def _part(ends: list[int]) -> Column:
+    """How many parts end before a user's id."""
+    before = F.filter(F.lit(ends).cast("array<bigint>"), lambda end: end < F.col("user_id"))
+    return F.when(F.col("user_id").isNotNull(), F.size(before).cast("bigint"))
 
 
 def _age(side: str) -> Column:

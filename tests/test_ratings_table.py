@@ -74,3 +74,11 @@ def test_empty_tables(spark, scratch):
     one = spark.createDataFrame([(1, 2, 3.0, None)], RATINGS)
     assert table.merge_into_ratings_table(none, scratch).count() == 0
     assert values(table.merge_into_ratings_table(one, scratch)) == values(one)
+
+
+def test_a_far_off_id_leaves_the_parts_even(spark, scratch):
+    rows = [(u, i, 3.0, day(1)) for u in [*range(99), 2_100_000_001] for i in range(4)]
+    made = table.create_ratings_table(spark.createDataFrame(rows, RATINGS), f"{scratch}/table", rows_per_part=100)
+    assert values(made) == sorted(rows, key=repr)
+    sizes = [r["count"] for r in spark.read.parquet(f"{scratch}/table/ratings").groupBy("part").count().collect()]
+    assert len(sizes) == 4 and max(sizes) <= 110
