@@ -17,7 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankwise.operators.spread_als import catalog_fits, spread_als
-from rankwise.session import ensure_checkpoint_dir
+from rankwise.session import default_parallelism, ensure_checkpoint_dir
+
+
+# Spark ML sends each user's vector to every block with one of their ratings, in each iteration; from this many ratings on,
+# that is more than the equations of a catalog that fits.
+SPREAD_ROWS = 1_000_000
+BLOCK_ROWS = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -64,7 +70,7 @@ def _observations(train: DataFrame, implicit: bool) -> DataFrame:
 def train_factors(train: DataFrame, params: AlsParams, folder: str | None = None) -> tuple[DataFrame, DataFrame]:
     """(user_factors, item_factors) fitted to (user_id, item_id, rating) rows, by the trainer that suits them.
 
-    ``spread_als`` takes over if a single user has more ratings than two blocks should hold, or if
+    ``spread_als`` takes over from ``SPREAD_ROWS`` ratings on, if a single user has more ratings than two blocks should hold, or if
     ``params.save_every`` asks for saves in ``folder``, from which a stopped training goes on.
     """
     params.check()
@@ -73,7 +79,12 @@ def train_factors(train: DataFrame, params: AlsParams, folder: str | None = None
     blocks = int(params.blocks or block_count(size["rows"] or 0))
     part_rows = ceil((size["rows"] or 0) / blocks)
     saves = params.save_every and folder
-    if saves or (size["most"] or 0) > 2 * part_rows and catalog_fits(rows.select("item_id").distinct().count(), int(params.rank)):
+    many = (size["rows"] or 0) >= SPREAD_ROWS
+    if many:  # few large blocks, as many for each core
+        cores = default_parallelism(train.sparkSession)
+        part_rows = ceil(size["rows"] / (cores * ceil(size["rows"] / (cores * BLOCK_ROWS))))
+    spread = many or (size["most"] or 0) > 2 * part_rows
+    if saves or spread and catalog_fits(rows.select("item_id").distinct().count(), int(params.rank)):
         return spread_als(rows, int(params.rank), int(params.iterations), float(params.reg), int(params.seed), bool(params.implicit),
                           float(params.alpha), max(1, part_rows), folder if saves else None, int(params.save_every or 1))
     return factor_tables(fit_als(train, replace(params, blocks=blocks)))

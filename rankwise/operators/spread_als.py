@@ -27,14 +27,15 @@ from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankwise.session import ensure_checkpoint_dir, stored, written_folders
+from rankwise.session import default_parallelism, ensure_checkpoint_dir, stored, written_folders
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 CATALOG_BYTES = 256 << 20  # equations of all items, held by a task
 ITEMS_AT_ONCE = 512
+TASK_ROWS = 20_000_000  # ratings that one task holds
 _ROWS_AT_ONCE = 8192
-_BLOCK = "user_ids array<long>, starts array<int>, items array<int>, ratings array<double>, heavy boolean, first boolean"
+_BLOCK = "user_ids array<long>, starts array<int>, items array<int>, ratings array<double>, by_item array<int>, heavy boolean, first boolean, task int"
 
 
 def _width(rank: int) -> int:
@@ -46,6 +47,26 @@ def catalog_fits(n_items: int, rank: int) -> bool:
     return n_items * _width(rank) * 8 <= CATALOG_BYTES
 
 
+def _alike(starts: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Runs of similar size as matrices: which runs, the place of each of their entries, and 1.0 for entries, 0.0 for filling.
+
+    Runs are filled up by at most half of their size; a very long run comes in several pieces.
+    """
+    long = np.flatnonzero(sizes > _ROWS_AT_ONCE)
+    for run in long:
+        for first in range(starts[run], starts[run] + sizes[run], _ROWS_AT_ONCE):
+            at = np.arange(first, min(first + _ROWS_AT_ONCE, starts[run] + sizes[run]))[None, :]
+            yield np.array([run]), at, np.ones(at.shape)
+    below, width = 0, 1
+    while below < _ROWS_AT_ONCE:
+        group = np.flatnonzero((sizes > below) & (sizes <= min(width, _ROWS_AT_ONCE)))
+        for first in range(0, len(group), max(1, _ROWS_AT_ONCE // width)):
+            some = group[first:first + max(1, _ROWS_AT_ONCE // width)]
+            own = np.arange(width) < sizes[some][:, None]
+            yield some, starts[some][:, None] + np.arange(width) * own, own * 1.0
+        below, width = width, width + max(1, width // 2)
+
+
 class Equations:
     """Adds up and solves normal equations with fixed options."""
 
@@ -53,17 +74,55 @@ class Equations:
         self.rank, self.reg, self.implicit, self.alpha = rank, reg, implicit, alpha
         self.half = np.triu_indices(rank)
 
+    def _parts(self, ratings: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each rating its weight in the matrix, its share of the right-hand side and whether it counts as a rating."""
+        if not self.implicit:
+            return np.ones_like(ratings), ratings, np.ones_like(ratings)
+        weight, liked = self.alpha * np.abs(ratings), (ratings > 0) * 1.0
+        return weight, (1 + weight) * liked, liked
+
     def add(self, sums: np.ndarray, owners: np.ndarray, vectors: np.ndarray, rows: np.ndarray, ratings: np.ndarray) -> None:
         """Add each rating of ``owners`` (in rising order), with the vector of the other side in ``vectors[rows]``."""
-        for at in range(0, len(owners), _ROWS_AT_ONCE):
-            part = slice(at, at + _ROWS_AT_ONCE)
-            v, r = vectors[rows[part]], ratings[part, None]
-            weight = self.alpha * np.abs(r) if self.implicit else 1.0
-            liked = (r > 0) * 1.0 if self.implicit else np.ones_like(r)
-            target = (1 + weight) * liked if self.implicit else r
-            first = np.flatnonzero(np.diff(owners[part], prepend=-1))
-            terms = np.concatenate([v[:, self.half[0]] * v[:, self.half[1]] * weight, v * target, liked], axis=1)
-            sums[owners[part][first]] += np.add.reduceat(terms, first)
+        starts = np.flatnonzero(np.diff(owners, prepend=-1))
+        n = len(self.half[0])
+        for some, at, own in _alike(starts, np.diff(np.append(starts, len(owners)))):
+            v = vectors[rows[at]]
+            weight, target, liked = (part * own for part in self._parts(ratings[at]))
+            matrix = v.transpose(0, 2, 1) @ (v * weight[:, :, None])
+            owner = owners[starts[some]]
+            sums[owner, :n] += matrix[:, self.half[0], self.half[1]]
+            sums[owner, n:-1] += (target[:, None, :] @ v)[:, 0]
+            sums[owner, -1] += liked.sum(axis=1)
+
+    def fit(self, starts: np.ndarray, vectors: np.ndarray, rows: np.ndarray, ratings: np.ndarray) -> np.ndarray:
+        """The vectors of owners whose ratings begin at ``starts`` (which ends with the number of ratings).
+
+        Owners with fewer ratings than a vector has numbers are solved by a system of the size of their ratings: with A for the shared
+        matrix and the regularization, V for the vectors, W for the weights and t for the targets, ``(A + V'WV)^-1 V't`` equals
+        ``A^-1 V' (1 + W V A^-1 V')^-1 t``.
+        """
+        out, sizes, shared = np.zeros((len(starts) - 1, self.rank)), np.diff(starts), self.shared(vectors)
+        few = sizes < (self.rank if self.reg >= 1e-6 and (not self.implicit or (ratings > 0).all()) else 0)
+        for size in np.unique(sizes[few]):
+            inverse = np.linalg.inv(shared + self.reg * size * np.eye(self.rank))
+            turned, same = vectors @ inverse, np.flatnonzero(sizes == size)
+            for first in range(0, len(same), max(1, _ROWS_AT_ONCE // size)):
+                some = same[first:first + max(1, _ROWS_AT_ONCE // size)]
+                at = starts[some][:, None] + np.arange(size)
+                weight, target, _ = self._parts(ratings[at])
+                v, u = vectors[rows[at]], turned[rows[at]]
+                system = weight[:, :, None] * (u @ v.transpose(0, 2, 1))
+                system[:, range(size), range(size)] += 1
+                out[some] = (np.linalg.solve(system, target[:, :, None]).transpose(0, 2, 1) @ u)[:, 0]
+        many = np.flatnonzero(~few)
+        for first in range(0, len(many), _ROWS_AT_ONCE):
+            some = many[first:first + _ROWS_AT_ONCE]
+            lengths = sizes[some]
+            at = np.arange(lengths.sum()) + np.repeat(starts[some] - np.cumsum(lengths) + lengths, lengths)
+            sums = np.zeros((len(some), _width(self.rank)))
+            self.add(sums, np.repeat(np.arange(len(some)), lengths), vectors, rows[at], ratings[at])
+            out[some] = self.solve(sums, shared)
+        return out
 
     def solve(self, sums: np.ndarray, shared: np.ndarray) -> np.ndarray:
         """The vectors that ``sums`` describe; ``shared`` is the matrix common to all (zero for explicit ratings)."""
@@ -83,7 +142,7 @@ class Equations:
 
 
 def _lists(table: pa.RecordBatch, row: int) -> list[np.ndarray]:
-    return [table.column(c)[row].values.to_numpy() for c in ("user_ids", "starts", "items", "ratings")]
+    return [table.column(c)[row].values.to_numpy() for c in ("user_ids", "starts", "items", "ratings", "by_item")]
 
 
 def _block(item_ids: np.ndarray):
@@ -91,9 +150,12 @@ def _block(item_ids: np.ndarray):
     def pack(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("user_id", "ascending"), ("item_id", "ascending"), ("rating", "ascending")])
         users, starts = np.unique(rows["user_id"].to_numpy(), return_index=True)
+        items = np.searchsorted(item_ids, rows["item_id"].to_numpy()).astype(np.int32)
         return pa.table({"user_ids": [users], "starts": [np.append(starts, len(rows)).astype(np.int32)],
-                         "items": [np.searchsorted(item_ids, rows["item_id"].to_numpy()).astype(np.int32)],
-                         "ratings": [rows["rating"].to_numpy()], "heavy": [rows["parts"][0].as_py() > 1], "first": [rows["parts"][0].as_py() == 1 or rows["part"][0].as_py() == 0]})
+                         "items": [items], "ratings": [rows["rating"].to_numpy()],
+                         "by_item": [np.argsort(items, kind="stable").astype(np.int32)],
+                         "heavy": [rows["parts"][0].as_py() > 1], "first": [rows["parts"][0].as_py() == 1 or rows["part"][0].as_py() == 0],
+                         "task": rows["task"][:1]})
     return pack
 
 
@@ -101,14 +163,18 @@ def rating_blocks(train: DataFrame, item_ids: np.ndarray, part_rows: int) -> Dat
     """Deal ratings into blocks of about ``part_rows``: whole users, or parts of one user with more than that."""
     counts = train.groupBy("user_id").count()
     heavy = counts.where(F.col("count") > part_rows).select("user_id", F.ceil(F.col("count") / part_rows).cast("int").alias("parts"))
-    blocks = max(1, ceil(train.count() / part_rows))
+    rows = train.count()
+    blocks = max(1, ceil(rows / part_rows))
     # At most one user in part_rows ratings is heavy, so the table of them is small.
     dealt = train.join(F.broadcast(heavy), "user_id", "left").fillna(1, ["parts"])
     part = F.when(F.col("parts") > 1, F.pmod(F.xxhash64("item_id"), F.col("parts"))).otherwise(F.pmod(F.xxhash64("user_id"), F.lit(blocks)))
     owner = F.when(F.col("parts") > 1, F.col("user_id"))
-    packed = dealt.withColumns({"part": part, "owner": owner}).groupBy("owner", "part").applyInArrow(_block(item_ids), _BLOCK)
-    # The blocks are few bytes but much work: without a fixed number of partitions, several would share a task.
-    return packed.repartition(2 * blocks)
+    # Each task brings equations for the whole catalog, so there are no more tasks than run at once or hold TASK_ROWS each.
+    tasks = min(2 * blocks, max(default_parallelism(train.sparkSession), ceil(rows / TASK_ROWS)))
+    task = F.pmod(F.col("part") + F.coalesce("owner", F.lit(0)), F.lit(tasks)).cast("int")
+    packed = dealt.withColumns({"part": part, "owner": owner}).withColumn("task", task).groupBy("owner", "part").applyInArrow(_block(item_ids), _BLOCK)
+    # The blocks are few bytes but much work: they are dealt out one by one, so that every task gets as many.
+    return packed.repartitionById(tasks, "task")
 
 
 def _owners(starts: np.ndarray) -> np.ndarray:
@@ -117,12 +183,10 @@ def _owners(starts: np.ndarray) -> np.ndarray:
 
 def _user_vectors(eq: Equations, items: np.ndarray, known: dict[int, np.ndarray], block: list[np.ndarray]) -> np.ndarray:
     """The vectors of a block's users: solved here, or ``known`` for a heavy user."""
-    users, starts, rated, ratings = block
+    users, starts, rated, ratings, _ = block
     if int(users[0]) in known:
         return known[int(users[0])][None, :]
-    sums = np.zeros((len(users), _width(eq.rank)))
-    eq.add(sums, _owners(starts), items, rated, ratings)
-    return eq.solve(sums, eq.shared(items))
+    return eq.fit(starts, items, rated, ratings)
 
 
 def _heavy_sums(eq: Equations, items: np.ndarray):
@@ -130,7 +194,7 @@ def _heavy_sums(eq: Equations, items: np.ndarray):
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(len(batch)):
-                users, starts, rated, ratings = _lists(batch, row)
+                users, starts, rated, ratings, _ = _lists(batch, row)
                 sums = np.zeros((1, _width(eq.rank)))
                 eq.add(sums, _owners(starts), items, rated, ratings)
                 yield pa.RecordBatch.from_pydict({"user_id": users[:1], "sums": [sums[0]]})
@@ -140,7 +204,7 @@ def _heavy_sums(eq: Equations, items: np.ndarray):
 def _item_shares(eq: Equations, items: np.ndarray, known: dict[int, np.ndarray]):
     """Solve the users of each block and add up what they bring to the equations of items: one row per group of items."""
     schema = pa.schema([("group", pa.int32()), ("task", pa.int32()), ("items", pa.list_(pa.int32())),
-                        ("sums", pa.list_(pa.float32())), ("shared", pa.list_(pa.float64()))])
+                        ("sums", pa.binary()), ("shared", pa.list_(pa.float64()))])
 
     def share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums, shared = np.zeros((len(items), _width(eq.rank))), np.zeros((eq.rank, eq.rank))
@@ -148,7 +212,7 @@ def _item_shares(eq: Equations, items: np.ndarray, known: dict[int, np.ndarray])
             for row in range(len(batch)):
                 block = _lists(batch, row)
                 vectors = _user_vectors(eq, items, known, block)
-                order = np.argsort(block[2], kind="stable")
+                order = block[4]
                 eq.add(sums, block[2][order], vectors, _owners(block[1])[order], block[3][order])
                 if batch.column("first")[row].as_py():
                     shared += eq.shared(vectors)
@@ -157,7 +221,7 @@ def _item_shares(eq: Equations, items: np.ndarray, known: dict[int, np.ndarray])
             own = np.flatnonzero(touched[group * ITEMS_AT_ONCE:(group + 1) * ITEMS_AT_ONCE])
             yield pa.RecordBatch.from_pydict({
                 "group": [group], "task": [TaskContext.get().partitionId()], "items": [own.astype(np.int32)],
-                "sums": [sums[group * ITEMS_AT_ONCE + own].astype(np.float32).ravel()], "shared": [shared.ravel()]}, schema)
+                "sums": [sums[group * ITEMS_AT_ONCE + own].astype(np.float32).tobytes()], "shared": [shared.ravel()]}, schema)
     return share
 
 
@@ -169,7 +233,7 @@ def _solved_items(eq: Equations, n_items: int):
         sums = np.zeros((min(ITEMS_AT_ONCE, n_items - group * ITEMS_AT_ONCE), _width(eq.rank)))
         shared = np.zeros(eq.rank * eq.rank)
         for items, part, more in zip(shares["items"], shares["sums"], shares["shared"]):
-            sums[items.values.to_numpy()] += part.values.to_numpy().reshape(-1, sums.shape[1])
+            sums[items.values.to_numpy()] += np.frombuffer(part.as_py(), np.float32).reshape(-1, sums.shape[1])
             shared += more.values.to_numpy()
         vectors = eq.solve(sums, shared.reshape(eq.rank, eq.rank))
         return pa.table({"group": pa.array([group], pa.int32()), "vectors": [vectors.ravel()]})
@@ -232,7 +296,7 @@ def spread_als(train: DataFrame, rank: int = 20, iterations: int = 100, reg: flo
         return dict(zip(sums, eq.solve(np.array(list(sums.values())), eq.shared(vectors)))) if sums else {}
 
     for iteration in range(done + 1, iterations + 1 if n_items else 0):
-        shares = blocks.mapInArrow(_item_shares(eq, vectors, heavy_users()), "group int, task int, items array<int>, sums array<float>, shared array<double>")
+        shares = blocks.mapInArrow(_item_shares(eq, vectors, heavy_users()), "group int, task int, items array<int>, sums binary, shared array<double>")
         solved = shares.groupBy("group").applyInArrow(_solved_items(eq, n_items), "group int, vectors array<double>").toArrow().sort_by("group")
         vectors = solved["vectors"].combine_chunks().flatten().to_numpy().reshape(n_items, rank)
         if folder and iteration % save_every == 0:

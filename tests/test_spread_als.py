@@ -98,3 +98,32 @@ def test_stopped_training_goes_on_to_the_same_report(spark, data_root, scratch,
 def test_no_ratings(spark):
     users, items = spread.spread_als(spark.createDataFrame([], "user_id int, item_id int, rating double"), 3, 2)
     assert users.count() == items.count() == 0
+
+
+def test_every_task_gets_as_many_blocks(spark):
+    rows = [(u, i, 3.0) for u in range(400) for i in range(u % 7, 40, 8)]
+    table = spark.createDataFrame(rows, "user_id long, item_id long, rating double")
+    blocks = spread.rating_blocks(table, np.arange(40), len(rows) // 8 + 1)
+    assert [r[0] for r in blocks.groupBy(F.spark_partition_id()).count().select("count").collect()] == [2] * 4
+
+
+def test_many_ratings_choose_training_in_parts(spark, monkeypatch):
+    rows = spark.createDataFrame([(u, i, 1.0 + (u * i) % 5) for u in range(50) for i in range(u % 3, 30, 3)], "user_id int, item_id int, rating double")
+    monkeypatch.setattr(als, "SPREAD_ROWS", 400)
+    monkeypatch.setattr(als, "fit_als", None)
+    users, items = train_factors(rows, AlsParams(3, 2))
+    assert (users.count(), items.count()) == (50, 30)
+
+
+@pytest.mark.parametrize("implicit", [False, True])
+def test_vectors_of_few_and_of_many_ratings(implicit):
+    rng = np.random.default_rng(5)
+    sizes = np.array([1, 2, 3, 4, 5, 9, 40, 9000])
+    starts = np.append(0, np.cumsum(sizes))
+    vectors, rows, ratings = rng.random((50, 4)), rng.integers(0, 50, starts[-1]), rng.integers(1, 6, starts[-1]) * 1.0
+    got = spread.Equations(4, 0.05, implicit, 0.5).fit(starts, vectors, rows, ratings)
+    for n, found, first in zip(sizes, got, starts):
+        v, r = vectors[rows[first:first + n]], ratings[first:first + n, None]
+        weight = 0.5 * r if implicit else np.ones_like(r)
+        matrix = (vectors.T @ vectors if implicit else 0) + v.T @ (weight * v) + 0.05 * n * np.eye(4)
+        assert found == pytest.approx(np.linalg.solve(matrix, v.T @ (1 + weight if implicit else r))[:, 0], abs=1e-9)
