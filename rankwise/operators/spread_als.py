@@ -27,7 +27,7 @@ from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankwise.session import default_parallelism, ensure_checkpoint_dir, stored, written_folders
+from rankwise.session import default_parallelism, ensure_checkpoint_dir, shuffles_freed, stored, written_folders
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -343,7 +343,8 @@ def spread_als(train: DataFrame, rank: int = 20, iterations: int = 100, reg: flo
 
     for iteration in range(done + 1, iterations + 1 if n_items else 0):
         shares = blocks.mapInArrow(_item_shares(eq, vectors, heavy_users()), "group int, task int, items array<int>, sums binary, shared array<double>")
-        solved = shares.groupBy("group").applyInArrow(_solved_items(eq, n_items), "group int, vectors array<double>").toArrow().sort_by("group")
+        with shuffles_freed(spark):
+            solved = shares.groupBy("group").applyInArrow(_solved_items(eq, n_items), "group int, vectors array<double>").toArrow().sort_by("group")
         vectors = solved["vectors"].combine_chunks().flatten().to_numpy().reshape(n_items, rank)
         if folder and iteration % save_every == 0:
             stored(_item_table(spark, item_ids, vectors), f"{folder}/iteration-{iteration}")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -127,3 +129,19 @@ def test_vectors_of_few_and_of_many_ratings(implicit):
         weight = 0.5 * r if implicit else np.ones_like(r)
         matrix = (vectors.T @ vectors if implicit else 0) + v.T @ (weight * v) + 0.05 * n * np.eye(4)
         assert found == pytest.approx(np.linalg.solve(matrix, v.T @ (1 + weight if implicit else r))[:, 0], abs=1e-9)
+
+
+def test_iterations_leave_no_shuffle_files(spark):
+    rows = spark.createDataFrame(skewed(), "user_id long, item_id long, rating double")
+
+    def shuffle_files() -> int:
+        blocks = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllBlocks()
+        return sum("shuffle_" in str(blocks.apply(i)) for i in range(blocks.size()))
+
+    def left(iterations: int) -> int:
+        before = shuffle_files()
+        spread.spread_als(rows, 3, iterations, part_rows=60)
+        time.sleep(1)  # files are deleted in the background
+        return shuffle_files() - before
+
+    assert left(8) <= left(1) + 2
