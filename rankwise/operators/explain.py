@@ -6,33 +6,51 @@ they rated.  Its score for a recommended item therefore splits into one contribu
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankwise.functions.vectors import dot
-from rankwise.operators.fold_in import equations, finite_ratings, rating_sums, usable_items
+from rankwise.operators.fold_in import finite_ratings, usable_items
 from rankwise.operators.ranking import check_k
 
 _COLUMNS = ("user_id bigint, item_id bigint, position int, reason int, rated_id bigint, "
             "contribution double, explained double")
 
 
-def _weights(rank: int, reg: float):
-    """Column function: what a rating of 1 for each direction adds to the score of every recommended item."""
-    def solve(sums: pa.Array, wanted: pa.Array) -> pa.Array:
-        left, _ = equations(sums, rank, reg)
-        sizes = wanted.value_lengths().to_numpy(zero_copy_only=False)
-        ends = np.concatenate([[0], np.cumsum(sizes)])
-        owner = np.repeat(np.arange(len(sizes)), sizes)
-        place = np.arange(ends[-1]) - ends[owner]
-        right = np.zeros((len(left), rank, sizes.max(initial=0)))
-        right[owner, :, place] = wanted.flatten().flatten().to_numpy(zero_copy_only=False).reshape(-1, rank)
-        found = np.linalg.solve(left, right)[owner, :, place]
-        vectors = pa.ListArray.from_arrays(np.arange(len(found) + 1, dtype=np.int32) * rank, found.ravel())
-        return pa.ListArray.from_arrays(ends.astype(np.int32), vectors)
-    return F.arrow_udf(solve, "array<array<double>>")
+def _reasons(rank: int, reg: float, reasons: int):
+    """Explain the ``list`` of each user, one per row, by the items that they ``rated``."""
+    def explain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def entries(lists: pa.ListArray, *names: str) -> list[np.ndarray]:
+            """Where the entries of each row begin and end, their vectors and other fields."""
+            ends = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False))])
+            fields = dict(zip((f.name for f in lists.type.value_type), lists.flatten().flatten()))
+            vectors = pc.fill_null(fields["features"].flatten(), 0.0).to_numpy(zero_copy_only=False).reshape(-1, rank)
+            return [ends, vectors, *(fields[name].to_numpy(zero_copy_only=False) for name in names)]
+
+        for batch in batches:
+            starts, vectors, rated_ids, ratings, counts = entries(batch.column("rated"), "item_id", "rating", "n")
+            firsts, wanted, item_ids, positions = entries(batch.column("list"), "item_id", "position")
+            found = []
+            for row, user_id in enumerate(batch.column("user_id").to_numpy()):
+                own, to = slice(*starts[row:row + 2]), slice(*firsts[row:row + 2])
+                v, n = vectors[own], counts[own]
+                # What a rating of 1 for each direction adds to the score of every recommended item.
+                weights = np.linalg.solve(v.T @ (v * n[:, None]) + reg * n.sum() * np.eye(rank), wanted[to].T)
+                parts = np.round(ratings[own][:, None] * (v @ weights), 9).T + 0.0
+                best = np.argsort(-parts, axis=1, kind="stable")[:, :reasons]
+                each = np.repeat(np.arange(len(best)), best.shape[1])
+                found.append((np.full(len(each), user_id), item_ids[to][each], positions[to][each], np.tile(np.arange(best.shape[1]) + 1, len(best)),
+                              rated_ids[own][best.ravel()], parts[each, best.ravel()], (ratings[own] @ v @ weights)[each]))
+            if found:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate(column), kind) for column, kind in zip(zip(*found), (
+                        pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.float64(), pa.float64()))],
+                    ["user_id", "item_id", "position", "reason", "rated_id", "contribution", "explained"])
+    return explain
 
 
 def explain_recommendations(recommendations: DataFrame, ratings: DataFrame, item_factors: DataFrame,
@@ -51,17 +69,9 @@ def explain_recommendations(recommendations: DataFrame, ratings: DataFrame, item
         return recommendations.sparkSession.createDataFrame([], _COLUMNS)
     lists = recommendations.join(items, "item_id").groupBy("user_id").agg(
         F.sort_array(F.collect_list(F.struct("position", "item_id", "features"))).alias("list"))
-    # One row per user and item, so that no user has more rows than the catalog has items.
-    rated = (finite_ratings(ratings).groupBy("user_id", "item_id")
-             .agg(F.sum("rating").alias("rating"), F.count(F.lit(1)).alias("n")).join(items, "item_id"))
-    solved = rating_sums(rated, rank).join(lists, "user_id").select(
-        "user_id", F.slice("sums", rank * (rank + 1) // 2 + 1, rank).alias("total"),
-        F.arrays_zip("list", _weights(rank, reg)("sums", F.col("list.features")).alias("weights")).alias("list"))
-    parts = (rated.withColumnRenamed("item_id", "rated_id").join(solved, "user_id")
-             .select("user_id", "rated_id", "rating", "features", "total", F.explode("list").alias("to"))
-             .select("user_id", F.col("to.list.item_id").alias("item_id"), F.col("to.list.position").cast("int").alias("position"),
-                     "rated_id", (F.round(F.col("rating") * dot("features", F.col("to.weights")), 9) + 0.0).alias("contribution"),
-                     dot("total", F.col("to.weights")).alias("explained")))
-    best = Window.partitionBy("user_id", "item_id").orderBy(F.desc("contribution"), "rated_id")
-    return parts.withColumn("reason", F.row_number().over(best)).where(F.col("reason") <= reasons).select(
-        "user_id", "item_id", "position", "reason", "rated_id", "contribution", "explained")
+    # One row per user and item, so that no user has more entries than the catalog has items.
+    rated = finite_ratings(ratings).groupBy("user_id", "item_id").agg(F.sum("rating").alias("rating"), F.count(F.lit(1)).alias("n"))
+    # Ratings are brought together before they get their vectors, which are many times as long.
+    rated = rated.repartition("user_id").join(items, "item_id").groupBy("user_id").agg(
+        F.sort_array(F.collect_list(F.struct("item_id", "rating", "n", "features"))).alias("rated"))
+    return rated.join(lists, "user_id").mapInArrow(_reasons(rank, reg, reasons), _COLUMNS)

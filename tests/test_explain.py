@@ -50,3 +50,10 @@ def test_nothing_to_explain(spark):
     some = spark.createDataFrame([(1, 4, 1)], recs.schema)
     assert explain_recommendations(some, ratings, items.limit(0)).columns == explain_recommendations(some, ratings, items).columns
     assert explain_recommendations(some, ratings.limit(0), items).count() == 0
+
+
+def test_ratings_are_not_copied_for_each_recommendation(spark):
+    ratings, items = _tables(spark)
+    recs = spark.createDataFrame([(1, 4, 1), (1, 5, 2)], "user_id long, item_id long, position int")
+    plan = explain_recommendations(recs, ratings, items)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate" not in plan and "Window" not in plan
