@@ -44,10 +44,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # block, users once per item block), not task memory, which the chunk bounds.
 USER_BLOCK_ROWS = 16384
 ITEM_BLOCK_ROWS = 65536
-# Score cells held at once inside a task, about 8 MB of doubles.
-CHUNK_CELLS = 1024 * 1024
+# Score cells held at once inside a task: about 2 MB of doubles, so that they stay in a core's cache.
+CHUNK_CELLS = 256 * 1024
 # Items scored together: few at first, to learn each user's k-th score, then more.
-FIRST_ITEMS, MORE_ITEMS = 1024, 4096
+FIRST_ITEMS, MORE_ITEMS = 1024, 2048
 # Each block pair has a task of its own up to this many; beyond it, up to 16 share one.
 SINGLE_BLOCK_TASKS = 4096
 # The pair generator emits every cell of a block, so its blocks stay small.
@@ -235,7 +235,6 @@ def pruned_top_k(users: np.ndarray, items: np.ndarray, item_ids: np.ndarray, see
             scores = chunk[active] @ items[first:last].T
             if decimals is not None:
                 scores = np.round(scores, decimals)
-            scores += 0.0
             scored += scores.size
             row = np.full(len(chunk), -1)
             row[active] = np.arange(len(active))
@@ -244,8 +243,9 @@ def pruned_top_k(users: np.ndarray, items: np.ndarray, item_ids: np.ndarray, see
             least = best.scores[active, -1]
             if first == 0 and last > k:
                 least = np.partition(scores, last - k, axis=1)[:, last - k]
-            rows, columns = np.nonzero(scores >= least[:, None])
-            values, ids = scores[rows, columns], item_ids[first + columns]
+            # Few cells are left, and numpy finds them many times faster in a flat array.
+            rows, columns = np.divmod(np.flatnonzero(scores >= least[:, None]), last - first)
+            values, ids = scores[rows, columns] + 0.0, item_ids[first + columns]
             better = (values > -np.inf) & ((values > least[rows]) | (ids < best.items[active[rows], -1]))
             if better.any():
                 best.add(active[rows[better]], ids[better], values[better])
@@ -296,16 +296,20 @@ def _block_pairs():
 
 
 def _left_side(users: DataFrame, seen: DataFrame, n_ub: int, n_ib: int, with_features: bool) -> DataFrame:
-    """User rows copied to every item block, plus each distinct seen pair in its own block pair."""
-    feats = [F.col("features")] if with_features else []
-    null_feats = [F.lit(None).cast("array<double>").alias("features")] if with_features else []
+    """User rows copied to every item block, plus each distinct seen pair in its own block pair.
+
+    Missing vectors are empty, not null: handing a row to Python takes longer the more null arrays stand before it.
+    """
+    none = F.array().cast("array<double>")
+    feats = [F.coalesce("features", none).alias("features")] if with_features else []
+    no_feats = [none.alias("features")] if with_features else []
     user_rows = users.select(
         block_of("user_id", n_ub).alias("ub"), F.explode(F.sequence(F.lit(0), F.lit(n_ib - 1))).alias("ib"),
         "user_id", *feats,
         F.lit(None).cast("bigint").alias("seen_user"), F.lit(None).cast("bigint").alias("seen_item"))
     seen_rows = (seen.select("user_id", "item_id").distinct()
                  .select(block_of("user_id", n_ub).alias("ub"), block_of("item_id", n_ib).alias("ib"),
-                         F.col("user_id"), *null_feats,
+                         F.col("user_id"), *no_feats,
                          F.col("user_id").alias("seen_user"), F.col("item_id").alias("seen_item")))
     return user_rows.unionByName(seen_rows)
 

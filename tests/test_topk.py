@@ -136,3 +136,10 @@ def test_similar_items_ignore_length_and_unusable_vectors(spark):
     assert sorted(map(tuple, got)) == [
         (1, 1, 2, 1.0), (1, 2, 3, half), (2, 1, 1, 1.0), (2, 2, 3, half),
         (3, 1, 1, half), (3, 2, 2, half), (4, 1, 3, half), (4, 2, 1, 0.0)]
+
+
+def test_no_null_vectors_are_handed_to_the_blocks(spark):
+    users = spark.createDataFrame([(1, [1.0]), (2, None)], "user_id long, features array<double>")
+    seen = spark.createDataFrame([(1, 5), (2, 6)], "user_id long, item_id long")
+    left = topk._left_side(users, seen, 2, 2, True)
+    assert left.count() == 6 and left.where("features is null").count() == 0
