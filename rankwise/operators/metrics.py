@@ -15,18 +15,26 @@ how undefined users enter the mean (see ``plans.evaluation``).
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankwise.operators.ranking import ideal_order, k_range, predicted_order, rank_within_user
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])  # executors need not have this package
+
 REPORT_COLUMNS = ["metric", "protocol", "k", "value"]
 REPORT_SCHEMA = "metric string, protocol string, k int, value double"
 
 
 def _gains(positioned: Column) -> Column:
     """Gains of a sorted array of (position, gain) structs."""
-    return F.transform(F.sort_array(positioned), lambda x: x["gain"])
+    return F.sort_array(positioned)["gain"]
 
 
 def gain_lists(df: DataFrame, k_max: int, gain: str = "rating",
@@ -91,6 +99,63 @@ def sweep_rows(lists: DataFrame, k_min: int, k_max: int, threshold: float,
     )
 
 
+def _padded(lists: pa.ListArray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Lists as rows of ``width`` numbers: the numbers (0.0 where there is none), which entries exist and which are NULL."""
+    sizes, flat = lists.value_lengths().to_numpy(), lists.flatten()
+    own = np.arange(width) < sizes[:, None]
+    kept = np.arange(len(flat)) - np.repeat(np.cumsum(sizes) - sizes, sizes) < width
+    values, null = np.zeros(own.shape), np.zeros(own.shape, bool)
+    values[own] = flat.fill_null(0.0).to_numpy()[kept]
+    null[own] = flat.is_null().to_numpy(zero_copy_only=False)[kept]
+    return values, own, null
+
+
+def _batch_sweep(k_min: int, k_max: int, threshold: float, precision_over_k: bool):
+    """The values of every k for a batch of users at a time, from running sums along each user's gains."""
+    ks = np.arange(k_min, k_max + 1)
+    discount = np.log2(np.arange(k_max) + 2)
+
+    def sums(values: np.ndarray) -> np.ndarray:
+        return np.cumsum(values, axis=1)[:, k_min - 1:]
+
+    def discounted(gains: np.ndarray, null: np.ndarray) -> np.ndarray:
+        return np.where(sums(null) > 0, 0.0, sums(gains / discount) + 0.0)  # 0.0 from a NULL gain on
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            gains, own, null = _padded(batch.column("gains"), k_max)
+            best, _, best_null = _padded(batch.column("ideal"), k_max)
+            dcg, ideal = discounted(gains, null), discounted(best, best_null)
+            # NaN counts as larger than any number, as in Spark.
+            hits, shown = sums(own & ~null & ~(gains < threshold)), sums(own)
+            count = np.broadcast_to(ks, hits.shape) if precision_over_k else shown
+            with np.errstate(divide="ignore", invalid="ignore"):
+                ndcg = dcg / ideal
+            yield pa.RecordBatch.from_arrays([
+                batch.column("user_id").take(pa.array(np.repeat(np.arange(len(batch)), len(ks)))),
+                pa.array(np.tile(ks, len(batch)), pa.int32()),
+                pa.array(dcg.ravel()), pa.array(ideal.ravel()),
+                pa.array(hits.ravel(), pa.int32()), pa.array(shown.ravel(), pa.int32()),
+                pa.array(ndcg.ravel(), mask=(ideal == 0).ravel(), from_pandas=False),
+                pa.array((hits / np.maximum(count, 1)).ravel())],
+                ["user_id", "k", "dcg", "ideal_dcg", "hits", "shown", "ndcg", "precision"])
+    return rows
+
+
+def sweep_batches(lists: DataFrame, k_min: int, k_max: int, threshold: float,
+                  precision_over_k: bool) -> DataFrame:
+    """The rows of ``sweep_rows``, worked out in Python for a batch of users at a time.
+
+    This takes a fraction of the time, and suits rankings that are made in Python anyway; the others stay within Spark's own expressions.
+    """
+    lo, hi = k_range(k_min, k_max)
+    gains, ideal = (F.coalesce(F.col(c).cast("array<double>"), F.array().cast("array<double>")).alias(c) for c in ("gains", "ideal"))
+    user_id = lists.schema["user_id"].dataType.simpleString()
+    return lists.select("user_id", gains, ideal).mapInArrow(
+        _batch_sweep(lo, hi, float(threshold), precision_over_k),
+        f"user_id {user_id}, k int, dcg double, ideal_dcg double, hits int, shown int, ndcg double, precision double")
+
+
 def k_frame(spark: SparkSession, k_min: int, k_max: int) -> DataFrame:
     lo, hi = k_range(k_min, k_max)
     return spark.range(lo, hi + 1).select(F.col("id").cast("int").alias("k"))

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rankwise.operators.metrics import gain_lists, mean_report, sweep_rows
+from rankwise.operators.metrics import gain_lists, mean_report, sweep_batches, sweep_rows
 from rankwise.operators.prepare import dedupe_ratings
 from rankwise.operators.ranking import k_range, rank_within_user
 from rankwise.operators.scoring import label_scores, usable_scores
@@ -105,8 +105,7 @@ def catalog_per_user(users: DataFrame, user_factors: DataFrame | None, catalog:
     pred = (recommendations.join(truth, ["user_id", "item_id"], "left")
             .select("user_id", "position", F.coalesce("rating", F.lit(0.0)).alias("gain")))
     pred_lists = pred.groupBy("user_id").agg(
-        F.transform(F.sort_array(F.collect_list(F.struct("position", "gain"))),
-                    lambda x: x["gain"]).alias("gains"))
+        F.sort_array(F.collect_list(F.struct("position", "gain")))["gain"].alias("gains"))
 
     n_catalog = catalog.select("item_id").distinct().count()
     trained = (train.select("user_id", "item_id").distinct()
@@ -138,7 +137,7 @@ def catalog_per_user(users: DataFrame, user_factors: DataFrame | None, catalog:
                              F.array_repeat(F.lit(0.0), F.greatest(F.lit(0), F.least(zeros, F.lit(hi))).cast("int")),
                              F.coalesce("_neg", empty)), 1, hi)
     lists = lists.select("user_id", "gains", ideal.alias("ideal"))
-    return sweep_rows(lists, lo, hi, threshold, precision_over_k=True)
+    return sweep_batches(lists, lo, hi, threshold, precision_over_k=True)
 
 
 def catalog_report(per_user: DataFrame, k_min: int = 1, k_max: int = 20) -> DataFrame:

@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 from rankwise.jobs import heldout, prepare, supplied
+from rankwise.operators.metrics import sweep_batches, sweep_rows
+from rankwise.plans.evaluation import catalog_per_user
 
 
 def _plan(df) -> str:
@@ -57,3 +61,16 @@ def test_no_pair_explosion_in_catalog_plans(spark, data_root):
         df = job(spark, sf_dir)
         plan = df._jdf.queryExecution().optimizedPlan().toString() + _plan(df)
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, job.__name__
+
+
+def test_catalog_metrics_of_every_k_are_worked_out_for_many_users_at_a_time(spark):
+    nan = float("nan")
+    lists = spark.createDataFrame([(1, [4.0, nan, 0.0, 5.0], [5.0, 4.0]), (2, None, []), (3, [3.0, None, 4.0], [-1.0]), (4, [-0.0, 5.0], [5.0, 0.0])],
+                                  "user_id int, gains array<double>, ideal array<double>")
+    for over_k in (True, False):
+        plain, batches = (sweep(lists, 2, 4, 4.0, over_k) for sweep in (sweep_rows, sweep_batches))
+        assert batches.dtypes == plain.dtypes
+        assert sorted(map(str, batches.collect())) == sorted(map(str, plain.collect()))
+    users, ratings = spark.createDataFrame([(1,)], "user_id long"), spark.createDataFrame([(1, 2, 4.0)], "user_id long, item_id long, rating double")
+    best = ratings.select("user_id", "item_id", F.lit(1).alias("position"))
+    assert "MapInArrow" in _plan(catalog_per_user(users, None, ratings.select("item_id"), ratings, ratings, recommendations=best))
